@@ -30,29 +30,49 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _once(value: Column, body) -> Column:
+    """Evaluate ``value`` once and apply ``body`` to it.
+
+    The optimizer copies a reused expression into every place that uses it
+    (filters pushed below projections, both sides of a range check), so an
+    expensive parse would run several times per row. A one-element array
+    and ``transform`` bind the value to a lambda variable instead.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _whole_seconds(t: Column) -> Column:
+    # '' when the text does not match, which try_cast turns into null.
+    return F.regexp_extract(t, _EPOCH_PATTERN, 1).try_cast("bigint")
+
+
 def epoch_seconds(text) -> Column:
     """Whole seconds of an epoch text (fraction truncated), or null.
 
     Null for anything that is not an optional sign, digits and an optional
     fraction, and for values outside years 1-9999.
     """
-    t = _col(text)
-    digits = F.regexp_extract(t, _EPOCH_PATTERN, 1)
-    n = F.when(t.rlike(_EPOCH_PATTERN), digits.try_cast("bigint"))
-    return F.when((n >= _MIN_SECONDS) & (n <= _MAX_SECONDS), n)
+    return _once(_whole_seconds(_col(text)),
+                 lambda n: F.when((n >= _MIN_SECONDS) & (n <= _MAX_SECONDS), n))
+
+
+_MIN_DAY = _MIN_SECONDS // _SECONDS_PER_DAY  # 0001-01-01
+_MAX_DAY = _MAX_SECONDS // _SECONDS_PER_DAY  # 9999-12-31
 
 
 def epoch_text_to_date(text, zone: str = "UTC") -> Column:
-    """Calendar day (DateType) of an epoch text in the given zone."""
-    n = epoch_seconds(text)
+    """Calendar day (DateType) of an epoch text in the given zone, or null."""
+    n = _whole_seconds(_col(text))
     if zone.upper() == "UTC":
-        days = (n - F.pmod(n, F.lit(_SECONDS_PER_DAY))).cast("bigint")
-        return F.date_from_unix_date((days / _SECONDS_PER_DAY).cast("int"))
-    local = F.convert_timezone(
-        F.lit("UTC"), F.lit(zone),
-        F.timestamp_add("SECOND", n, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")),
-    )
-    return local.cast("date")
+        # floor of an exact division: correct for negative seconds too.
+        return _once(F.floor(n / _SECONDS_PER_DAY), lambda d: F.date_from_unix_date(
+            F.when((d >= _MIN_DAY) & (d <= _MAX_DAY), d).cast("int")))
+
+    def local_day(s: Column) -> Column:
+        ts = F.timestamp_add("SECOND", s, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts).cast("date")
+
+    return _once(n, lambda s: F.when((s >= _MIN_SECONDS) & (s <= _MAX_SECONDS), local_day(s)))
 
 
 def epoch_text_to_day(text, zone: str = "UTC") -> Column:

@@ -2,19 +2,33 @@
 
 Rows are hash-partitioned on all their columns into a fixed number of
 buckets and sorted inside each bucket, so a row's bucket and place depend
-only on the row itself. A first pass counts rows per bucket (a tiny table of
-one row per bucket); a running sum over it gives each bucket's offset, which
-is broadcast back: key = offset + place in bucket + 1. A rerun with the same
-bucket count gives every row the same key; only identical rows can trade
-keys. Keys are checked to fit ``int``.
+only on the row itself. One aggregation pass counts rows per bucket (a
+small table of one row per bucket, brought to the driver); a running sum
+over it gives each bucket's offset, which is broadcast back: key = offset +
+place in bucket + 1. A rerun with the same bucket count gives every row the
+same key; only identical rows can trade keys. Checks on the values (widths,
+ranges) can ride along in the same pass, so a table is validated before
+anything is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PLACE_BITS = 33  # monotonically_increasing_id keeps the row's place in the low 33 bits
+INT_MAX = 2**31 - 1
+
+
+@dataclass
+class KeyedRows:
+    """Rows with their key column, the row count and the values of the ride-along checks."""
+
+    rows: DataFrame
+    count: int
+    checks: dict = field(default_factory=dict)
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -23,30 +37,45 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def assign_surrogate_keys(df: DataFrame, key: str, buckets: int | None = None,
-                          int_keys: bool = True) -> DataFrame:
+def key_rows(df: DataFrame, key: str, buckets: int | None = None, int_keys: bool = True,
+             checks: dict[str, Column] | None = None) -> KeyedRows:
     """Prepend a dense key column ``key`` (1..N) to ``df``.
 
-    ``df`` is evaluated twice (count pass and key pass), so pass a written
-    table or a cheap plan. ``buckets`` defaults to the session's shuffle
-    partition count.
+    ``checks`` maps names to aggregate expressions evaluated over ``df`` in
+    the counting pass (summed over buckets for counts, or max/min as
+    written); their values are returned with the count. Raises before any
+    key is assigned when ``int_keys`` and N does not fit ``int``.
     """
     n = _buckets(df, buckets)
     cols = df.columns
     placed = df.repartition(n, *cols).sortWithinPartitions(*cols)
-    counts = placed.select(F.spark_partition_id().alias("_bucket")).groupBy("_bucket").count()
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset"))
-    numbered = placed.select(
-        F.spark_partition_id().alias("_bucket"),
-        F.monotonically_increasing_id().alias("_mid"),
-        *cols,
-    )
+    checks = checks or {}
+    aggs = [F.count(F.lit(1)).alias("_n")] + [expr.alias(f"_c{i}") for i, expr in enumerate(checks.values())]
+    stats = placed.groupBy(F.spark_partition_id().alias("_bucket")).agg(*aggs).collect()
+    stats.sort(key=lambda r: r["_bucket"])
+    offsets, running = [], 0
+    for r in stats:
+        offsets.append((r["_bucket"], running))
+        running += r["_n"]
+    if int_keys and running > INT_MAX:
+        raise ValueError(f"{key}: {running} rows do not fit int keys")
+    check_values = {}
+    for i, name in enumerate(checks):
+        vals = [r[f"_c{i}"] for r in stats if r[f"_c{i}"] is not None]
+        check_values[name] = max(vals) if vals else None
+    spark = df.sparkSession
+    # One row per bucket: the broadcast is bounded by the bucket count.
+    off = spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset bigint")
+    numbered = placed.select(F.spark_partition_id().alias("_bucket"),
+                             F.monotonically_increasing_id().alias("_mid"), *cols)
     place = F.col("_mid") - F.shiftleft(F.col("_bucket").cast("bigint"), _PLACE_BITS)
     k = F.col("_offset") + place + 1
-    if int_keys:
-        k = F.when(k > 2**31 - 1, F.raise_error(F.lit(f"{key}: surrogate key overflows int"))) \
-            .otherwise(k).cast("int")
-    # offsets has one row per bucket: its size is bounded by the bucket count.
-    return numbered.join(F.broadcast(offsets), "_bucket").select(k.alias(key), *cols)
+    k = k.cast("int") if int_keys else k
+    keyed = numbered.join(F.broadcast(off), "_bucket").select(k.alias(key), *cols)
+    return KeyedRows(keyed, running, check_values)
+
+
+def assign_surrogate_keys(df: DataFrame, key: str, buckets: int | None = None,
+                          int_keys: bool = True) -> DataFrame:
+    """``df`` with a dense key column ``key`` (1..N) in front."""
+    return key_rows(df, key, buckets, int_keys).rows

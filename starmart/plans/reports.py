@@ -1,9 +1,12 @@
 """The six warehouse reports and their SQL views.
 
-Each report joins the fact to its dimensions on surrogate keys (inner) and
-counts distinct applications or adverts. Dimensions are joined by key on
-both sides, so the planner may broadcast the small ones; the fact is never
-broadcast.
+Every fact row has its own applicantid (the load assigns dense unique keys
+and ``check_key_uniqueness`` verifies it), so a count of distinct
+applications is a count of fact rows. The fact is therefore first
+aggregated on the dimension key a report joins on (a partial, map-side
+aggregation, so a hot company or advert costs nothing extra), and only those
+small aggregates meet the dimensions. Distinct advert counts keep a distinct
+aggregation, over the pre-aggregated pairs.
 """
 
 from __future__ import annotations
@@ -15,19 +18,21 @@ from starmart.functions.dates import age_band, zero_pad
 from starmart.plans.warehouse import Warehouse
 
 
-def _fact(wh: Warehouse, *cols: str) -> DataFrame:
-    return wh.table("ft_applicants").select(*cols)
+def fact_counts(wh: Warehouse, *keys: str, where=None) -> DataFrame:
+    """Fact rows per combination of ``keys``, as column ``n``."""
+    f = wh.table("ft_applicants")
+    if where is not None:
+        f = f.where(where)
+    return f.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def company_activity(wh: Warehouse) -> DataFrame:
     """Per company name: distinct applications and distinct adverts applied to."""
-    f = _fact(wh, "applicantid", "companyid", "advertid")
-    j = (f.join(wh.table("dt_company").select("companyid", "company"), "companyid")
-          .join(wh.table("dt_advert").select("advertid"), "advertid"))
+    pairs = fact_counts(wh, "companyid", "advertid")
+    j = (pairs.join(wh.table("dt_company").select("companyid", "company"), "companyid")
+         .join(wh.table("dt_advert").select("advertid"), "advertid"))
     return j.groupBy("company").agg(
-        F.count_distinct("applicantid").alias("applications"),
-        F.count_distinct("advertid").alias("jobs"),
-    )
+        F.sum("n").alias("applications"), F.count_distinct("advertid").alias("jobs"))
 
 
 def _padded_day(year="year", month="month", day="day") -> list:
@@ -37,42 +42,36 @@ def _padded_day(year="year", month="month", day="day") -> list:
 
 def daily_applications(wh: Warehouse) -> DataFrame:
     """Distinct applications per application day (unknown days drop out)."""
-    j = _fact(wh, "applicantid", "dateid").join(
-        wh.table("dt_date").select("dateid", "year", "month", "day"), "dateid")
-    g = j.groupBy("year", "month", "day").agg(F.count_distinct("applicantid").alias("applications"))
-    return g.select(*_padded_day(), "applications")
+    j = fact_counts(wh, "dateid").join(wh.table("dt_date").select("dateid", "year", "month", "day"), "dateid")
+    return j.select(*_padded_day(), F.col("n").alias("applications"))
 
 
 def sector_applications(wh: Warehouse) -> DataFrame:
     """Distinct applications per company sector."""
-    j = _fact(wh, "applicantid", "companyid").join(
-        wh.table("dt_company").select("companyid", "sector"), "companyid")
-    return j.groupBy("sector").agg(F.count_distinct("applicantid").alias("applications"))
+    j = fact_counts(wh, "companyid").join(wh.table("dt_company").select("companyid", "sector"), "companyid")
+    return j.groupBy("sector").agg(F.sum("n").alias("applications"))
 
 
 def age_bands(wh: Warehouse) -> DataFrame:
     """Distinct applications per decade of positive age."""
-    f = _fact(wh, "applicantid", "age").where(F.col("age") > 0)
-    g = f.groupBy(F.floor(F.col("age") / 10).alias("_band")).agg(
-        F.count_distinct("applicantid").alias("applications"))
+    g = wh.table("ft_applicants").where(F.col("age") > 0).groupBy(
+        F.floor(F.col("age") / 10).alias("_band")).agg(F.count(F.lit(1)).alias("applications"))
     return g.select(age_band(F.col("_band") * 10).alias("age_range"), "applications")
 
 
 def title_applications(wh: Warehouse) -> DataFrame:
     """Distinct applications per job title."""
-    j = _fact(wh, "applicantid", "advertid").join(
-        wh.table("dt_advert").select("advertid", "title"), "advertid")
-    return j.groupBy(F.col("title").alias("job")).agg(
-        F.count_distinct("applicantid").alias("applications"))
+    j = fact_counts(wh, "advertid").join(wh.table("dt_advert").select("advertid", "title"), "advertid")
+    return j.groupBy(F.col("title").alias("job")).agg(F.sum("n").alias("applications"))
 
 
 def company_daily_jobs(wh: Warehouse) -> DataFrame:
     """Distinct adverts with applications per company name and publication day."""
-    f = _fact(wh, "companyid", "advertid")
-    j = (f.join(wh.table("dt_company").select("companyid", "company"), "companyid")
-          .join(wh.table("dt_advert").select("advertid", "dateadvertid"), "advertid")
-          .join(wh.table("dt_date_advert").select("dateadvertid", "year", "month", "day"),
-                "dateadvertid"))
+    pairs = wh.table("ft_applicants").select("companyid", "advertid").distinct()
+    j = (pairs.join(wh.table("dt_company").select("companyid", "company"), "companyid")
+         .join(wh.table("dt_advert").select("advertid", "dateadvertid"), "advertid")
+         .join(F.broadcast(wh.table("dt_date_advert").select("dateadvertid", "year", "month", "day")),
+               "dateadvertid"))
     g = j.groupBy("company", "year", "month", "day").agg(
         F.count_distinct("advertid").alias("jobs_posted"))
     return g.select("company", *_padded_day(), "jobs_posted")

@@ -9,19 +9,29 @@ are logged to a small manifest beside the tables.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart import workspace
+from starmart.functions.dates import CALENDAR_END, CALENDAR_START
 from starmart.operators.calendar import calendar, role_copy
-from starmart.operators.surrogate import assign_surrogate_keys
+from starmart.operators.surrogate import assign_surrogate_keys, key_rows
 from starmart.plans import model
 from starmart.schemas import DEV_NAMES, LOAD_ORDER
-from starmart.sources.tables import check_fits, conform, overwrite_parquet, read_source
+from starmart.sources.tables import (
+    check_fits,
+    conform,
+    fit_checks,
+    overwrite_parquet,
+    raise_unfit,
+    read_source,
+)
 
 log = logging.getLogger(__name__)
 
@@ -46,38 +56,50 @@ class Warehouse:
     def counts(self) -> dict[str, int]:
         return {t: self.table(t).count() for t in LOAD_ORDER}
 
-    def write(self, table: str, df: DataFrame) -> int:
-        """Check, conform and write one table, replacing its content; return its row count."""
-        typed = conform(df, table)
-        check_fits(df, table)
-        overwrite_parquet(typed, self.path(table))
-        rows = self.table(table).count()
+    def write(self, table: str, df: DataFrame, checked_rows: int | None = None) -> int:
+        """Check, conform and write one table, replacing its content; return its row count.
+
+        ``checked_rows`` says the values were already checked in a counting
+        pass that found that many rows; otherwise a check pass runs first.
+        """
+        if checked_rows is None:
+            check_fits(df, table)
+        overwrite_parquet(conform(df, table), self.path(table))
+        rows = checked_rows if checked_rows is not None else self.table(table).count()
         log.info("loaded %s: %d rows", self.names.get(table, table), rows)
         return rows
 
+    def write_keyed(self, table: str, unkeyed: DataFrame, key: str) -> int:
+        """Key, check and write a dimension or fact in two passes over ``unkeyed``:
+        one counting rows per bucket and checking value widths, one writing."""
+        keyed = key_rows(unkeyed, key, self.buckets, checks=fit_checks(table, unkeyed.columns))
+        raise_unfit(table, keyed.checks)
+        return self.write(table, keyed.rows, checked_rows=keyed.count)
+
     def staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}"
 
 
 def load_calendars(wh: Warehouse, max_days: int | None = None) -> dict[str, int]:
+    """Write both calendar roles. Generated days always fit the declared types."""
     cal = calendar(wh.spark)
+    days = (CALENDAR_END - CALENDAR_START).days + 1
     if max_days is not None:
         cal = cal.where(F.col("dateid") <= max_days)
+        days = min(days, max_days)
     return {
-        "dt_date": wh.write("dt_date", cal),
-        "dt_date_advert": wh.write("dt_date_advert", role_copy(cal, "dateadvertid")),
+        "dt_date": wh.write("dt_date", cal, checked_rows=days),
+        "dt_date_advert": wh.write("dt_date_advert", role_copy(cal, "dateadvertid"), checked_rows=days),
     }
 
 
 def load_dim_company(wh: Warehouse, postings: DataFrame) -> int:
-    keyed = assign_surrogate_keys(model.company_rows(postings), "companyid", wh.buckets)
-    return wh.write("dt_company", keyed)
+    return wh.write_keyed("dt_company", model.company_rows(postings), "companyid")
 
 
 def load_dim_advert(wh: Warehouse, postings: DataFrame, calendar_advert: DataFrame) -> int:
     shaped = model.shape_adverts(model.advert_versions(postings), calendar_advert)
-    keyed = assign_surrogate_keys(shaped, "advertid", wh.buckets)
-    return wh.write("dt_advert", keyed)
+    return wh.write_keyed("dt_advert", shaped, "advertid")
 
 
 def load_fact(wh: Warehouse, postings: DataFrame, calendar_dates: DataFrame,
@@ -92,8 +114,7 @@ def load_fact(wh: Warehouse, postings: DataFrame, calendar_dates: DataFrame,
     staged_path = wh.staging("ft_applicants_unkeyed")
     overwrite_parquet(rows, staged_path)
     staged = wh.spark.read.parquet(staged_path)
-    keyed = assign_surrogate_keys(staged, "applicantid", wh.buckets)
-    n = wh.write("ft_applicants", keyed)
+    n = wh.write_keyed("ft_applicants", staged, "applicantid")
     log.info("fact rows: %d", n)
     return n
 
@@ -122,13 +143,31 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], names: dict[str, s
 
 # ---------------------------------------------------------------- managed warehouse
 
-def _fingerprint(postings: DataFrame) -> str:
-    return json.dumps({"files": sorted(postings.inputFiles()), "rows": postings.count()})
+def _code_version() -> str:
+    """Digest of the library's modules, so a changed build reloads the warehouse."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+_CODE_VERSION = _code_version()
+
+
+def _fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Input files and row count of the postings (a footer-only count for Parquet),
+    and the library build."""
+    raw = spark.read.parquet(f"{source_dir.rstrip('/')}/postings.parquet")
+    return json.dumps({"files": sorted(raw.inputFiles()), "rows": raw.count(), "code": _CODE_VERSION})
+
+
+_MANIFEST_SCHEMA = "fingerprint string, counts string, buckets bigint"
 
 
 def _read_manifest(spark: SparkSession, root: str) -> dict | None:
     try:
-        row = spark.read.json(f"{root}/_manifest").first()
+        row = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_manifest").first()
     except AnalysisException:
         return None
     return row.asDict() if row else None
@@ -154,17 +193,16 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
         buckets = int(manifest["buckets"]) if manifest and manifest.get("buckets") else None
     wh = Warehouse(spark, root, buckets=buckets)
     counts = refresh(wh, postings)
-    _write_manifest(wh, _fingerprint(postings), counts)
+    _write_manifest(wh, _fingerprint(spark, source_dir), counts)
     return wh, counts
 
 
 def current_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The written warehouse of ``source_dir``, loading it first if it is missing or stale."""
     root = warehouse_root(spark, source_dir)
-    postings = read_source(spark, source_dir, "postings")
     manifest = _read_manifest(spark, root)
     if (manifest is None or not manifest.get("buckets")
-            or manifest.get("fingerprint") != _fingerprint(postings)):
+            or manifest.get("fingerprint") != _fingerprint(spark, source_dir)):
         wh, _ = full_refresh(spark, source_dir, root)
         return wh
     return Warehouse(spark, root, buckets=int(manifest["buckets"]))
@@ -268,3 +306,23 @@ def key_maps(companies: DataFrame, adverts: DataFrame) -> DataFrame:
         F.lit("advert").alias("dimension"), F.col("advertid").cast("bigint").alias("surrogate"),
         F.col("id").cast("string").alias("natural"),
     ))
+
+
+def typed_columns(wh: Warehouse) -> DataFrame:
+    """(table_name, position, column_name, data_type) of the stored tables, read back."""
+    rows = []
+    for t in LOAD_ORDER:
+        for i, f in enumerate(wh.table(t).schema.fields, start=1):
+            rows.append((wh.names.get(t, t), i, f.name, f.dataType.simpleString()))
+    return wh.spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+def write_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the five tables with their declared types (failing on values that do not
+    fit) to the typed export folder; the stored column types, read back."""
+    source = current_warehouse(spark, source_dir)
+    target = Warehouse(spark, workspace.area(spark, "typed", workspace.source_tag(source_dir)),
+                       buckets=source.buckets)
+    for t in LOAD_ORDER:
+        target.write(t, source.table(t))
+    return typed_columns(target)

@@ -16,92 +16,112 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import normalize_token
 from starmart.operators.lookup import maybe_broadcast
+from starmart.plans.reports import fact_counts
 from starmart.plans.warehouse import Warehouse, current_warehouse
 from starmart import workspace
 
 
-def _fact_company_advert(wh: Warehouse, fact_cols: list[str], company_cols: list[str],
-                         advert_cols: list[str]) -> DataFrame:
-    f = wh.table("ft_applicants").select(*set(fact_cols + ["companyid", "advertid"]))
-    j = f.join(wh.table("dt_company").select("companyid", *company_cols), "companyid")
+def _pairs(wh: Warehouse, company_cols: list[str], advert_cols: list[str], *extra: str,
+           where=None) -> DataFrame:
+    """Fact row counts ``n`` per (company, advert, extra keys), joined to the dimension columns."""
+    c = fact_counts(wh, "companyid", "advertid", *extra, where=where)
+    j = c.join(wh.table("dt_company").select("companyid", *company_cols), "companyid")
     return j.join(wh.table("dt_advert").select("advertid", *advert_cols), "advertid")
 
 
 def top_titles_per_sector(wh: Warehouse, k: int = 5) -> DataFrame:
-    j = _fact_company_advert(wh, [], ["sector"], ["title"])
-    g = j.groupBy("sector", "title").agg(F.count(F.lit(1)).alias("applications"))
+    g = _pairs(wh, ["sector"], ["title"]).groupBy("sector", "title").agg(F.sum("n").alias("applications"))
+    # One row per (sector, title): the window holds a sector's titles, not its fact rows.
     w = Window.partitionBy("sector").orderBy(F.col("applications").desc(), F.col("title").asc())
     return g.select("sector", F.row_number().over(w).alias("rank"), "title", "applications") \
         .where(F.col("rank") <= k)
 
 
 def applications_monthly_rollup(wh: Warehouse) -> DataFrame:
-    f = wh.table("ft_applicants").select("companyid", "dateid")
-    j = f.join(wh.table("dt_company").select("companyid", "sector"), "companyid") \
-        .join(wh.table("dt_date").select("dateid", "year", "month"), "dateid")
+    c = fact_counts(wh, "companyid", "dateid")
+    j = c.join(wh.table("dt_company").select("companyid", "sector"), "companyid") \
+        .join(F.broadcast(wh.table("dt_date").select("dateid", "year", "month")), "dateid")
     g = j.rollup("sector", "year", "month").agg(
-        F.count(F.lit(1)).alias("applications"), F.grouping_id().alias("_gid"))
+        F.sum("n").alias("applications"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year")
              .when(F.col("_gid") == 3, "sector").otherwise("all"))
     return g.select(level.alias("level"), "sector", "year", "month", "applications")
 
 
 def sector_status_pivot(wh: Warehouse) -> DataFrame:
-    j = _fact_company_advert(wh, [], ["sector"], ["status"])
+    j = _pairs(wh, ["sector"], ["status"])
     s = normalize_token(F.col("status"))
     bucket = F.when(s == "active", "active").when(s == "inactive", "inactive").otherwise("other")
     p = j.withColumn("_bucket", bucket).groupBy("sector").pivot(
-        "_bucket", ["active", "inactive", "other"]).agg(F.count(F.lit(1)))
+        "_bucket", ["active", "inactive", "other"]).agg(F.sum("n"))
     p = p.fillna(0, ["active", "inactive", "other"])
     return p.select("sector", *[F.col(c).cast("bigint").alias(c) for c in ("active", "inactive", "other")],
                     (F.col("active") + F.col("inactive") + F.col("other")).cast("bigint").alias("total"))
 
 
-def _dated_applications(wh: Warehouse, company_cols: list[str], advert_cols: list[str]) -> DataFrame:
-    """Fact rows with a known day, with application and publication days as dates."""
-    f = wh.table("ft_applicants").select("companyid", "advertid", "dateid").where(F.col("dateid") != 0)
-    j = f.join(wh.table("dt_company").select("companyid", *company_cols), "companyid") \
-        .join(wh.table("dt_advert").select("advertid", "dateadvertid", *advert_cols), "advertid") \
-        .join(F.broadcast(wh.table("dt_date").select("dateid", F.col("day_date").alias("_app"))), "dateid") \
+def _dated_pairs(wh: Warehouse, company_cols: list[str], advert_cols: list[str]) -> DataFrame:
+    """Counts per (company, advert, application day) for known days, with both days as dates."""
+    j = _pairs(wh, company_cols, ["dateadvertid", *advert_cols], "dateid", where=F.col("dateid") != 0)
+    j = j.join(F.broadcast(wh.table("dt_date").select("dateid", F.col("day_date").alias("_app"))), "dateid") \
         .join(F.broadcast(wh.table("dt_date_advert").select(
             "dateadvertid", F.col("day_date").alias("_pub"))), "dateadvertid")
     return j.withColumn("app_day", F.to_date("_app")).withColumn("pub_day", F.to_date("_pub"))
 
 
 def time_to_apply_stats(wh: Warehouse) -> DataFrame:
-    j = _dated_applications(wh, ["sector"], [])
+    j = _dated_pairs(wh, ["sector"], [])
     d = F.datediff("app_day", "pub_day")
-    return j.select("sector", d.alias("days")).groupBy("sector").agg(
-        F.count(F.lit(1)).alias("applications"), F.min("days").alias("min_days"),
-        F.max("days").alias("max_days"), F.avg("days").alias("avg_days"),
-        F.count_if(F.col("days") < 0).alias("early"))
+    g = j.select("sector", "n", d.alias("days")).groupBy("sector").agg(
+        F.sum("n").alias("applications"), F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"), F.sum(F.col("days") * F.col("n")).alias("_sum"),
+        F.sum(F.when(F.col("days") < 0, F.col("n")).otherwise(0)).alias("early"))
+    return g.select("sector", "applications", "min_days", "max_days",
+                    (F.col("_sum") / F.col("applications")).alias("avg_days"), "early")
 
 
 def applications_outside_active_window(wh: Warehouse) -> DataFrame:
-    j = _dated_applications(wh, ["company"], ["activedays"])
+    j = _dated_pairs(wh, ["company"], ["activedays"])
     active = F.col("activedays").try_cast("int")
     early = F.col("app_day") < F.col("pub_day")
     late = active.isNotNull() & (F.col("app_day") > F.date_add("pub_day", active))
-    g = j.groupBy("company").agg(F.count_if(early).alias("early"), F.count_if(late).alias("late"))
+    g = j.groupBy("company").agg(F.sum(F.when(early, F.col("n")).otherwise(0)).alias("early"),
+                                 F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late"))
     return g.where((F.col("early") + F.col("late")) > 0)
 
 
 def applicant_age_stats(wh: Warehouse) -> DataFrame:
-    f = wh.table("ft_applicants").select("companyid", "age").where(F.col("age") > 0)
-    j = f.join(wh.table("dt_company").select("companyid", "sector"), "companyid")
-    return j.groupBy("sector").agg(
-        F.count(F.lit(1)).alias("applications"), F.min("age").alias("min_age"),
-        F.max("age").alias("max_age"), F.avg("age").alias("avg_age"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY age)").cast("int").alias("median_age"))
+    """Age profile per sector; the median comes from cumulative counts over distinct ages."""
+    c = fact_counts(wh, "companyid", "age", where=F.col("age") > 0)
+    per_age = c.join(wh.table("dt_company").select("companyid", "sector"), "companyid") \
+        .groupBy("sector", "age").agg(F.sum("n").alias("n"))
+    # One row per (sector, distinct age): bounded by the age range.
+    w = Window.partitionBy("sector").orderBy("age")
+    ranked = per_age.select("sector", "age", "n",
+                            F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+                            F.sum("n").over(Window.partitionBy("sector")).alias("_total"))
+    return ranked.groupBy("sector").agg(
+        F.sum("n").alias("applications"), F.min("age").cast("int").alias("min_age"),
+        F.max("age").cast("int").alias("max_age"),
+        (F.sum(F.col("age") * F.col("n")) / F.sum("n")).alias("avg_age"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("age"))).cast("int").alias("median_age"))
 
 
 def company_kpis(wh: Warehouse) -> DataFrame:
-    j = _fact_company_advert(wh, ["dateid"], ["company", "city", "sector"], ["id"])
-    j = j.join(F.broadcast(wh.table("dt_date").select("dateid", "day_date")), "dateid", "left")
+    f = wh.table("ft_applicants")
+    known = F.when(F.col("dateid") != 0, F.col("dateid"))
+    c = f.groupBy("companyid", "advertid").agg(
+        F.count(F.lit(1)).alias("n"), F.min(known).alias("_first"), F.max(known).alias("_last"))
+    j = c.join(wh.table("dt_company").select("companyid", "company", "city", "sector"), "companyid") \
+        .join(wh.table("dt_advert").select("advertid", "id"), "advertid")
     g = j.groupBy("company").agg(
         F.count_distinct("city").alias("cities"), F.count_distinct("sector").alias("sectors"),
-        F.count_distinct("id").alias("adverts"), F.count(F.lit(1)).alias("applications"),
-        F.min("day_date").alias("first_day"), F.max("day_date").alias("last_day"))
+        F.count_distinct("id").alias("adverts"), F.sum("n").alias("applications"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    cal = wh.table("dt_date").select("dateid", "day_date")
+    g = g.join(F.broadcast(cal.withColumnRenamed("dateid", "_first").withColumnRenamed("day_date", "first_day")),
+               "_first", "left") \
+        .join(F.broadcast(cal.withColumnRenamed("dateid", "_last").withColumnRenamed("day_date", "last_day")),
+              "_last", "left")
     return g.select("company", "cities", "sectors", "adverts", "applications",
                     (F.col("applications") / F.col("adverts")).alias("per_advert"),
                     "first_day", "last_day")
@@ -114,9 +134,8 @@ def advert_popularity_rank(wh: Warehouse) -> DataFrame:
     (sector, applications) -> adverts, whose size is bounded by the distinct
     application counts, instead of a window over every advert of a sector.
     """
-    j = _fact_company_advert(wh, [], ["sector"], ["id"])
-    per_advert = j.groupBy("sector", F.col("id").alias("advert_id")).agg(
-        F.count(F.lit(1)).alias("applications"))
+    per_advert = _pairs(wh, ["sector"], ["id"]).groupBy("sector", F.col("id").alias("advert_id")).agg(
+        F.sum("n").alias("applications"))
     hist = per_advert.groupBy("sector", "applications").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.partitionBy("sector").orderBy(F.col("applications").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -133,15 +152,13 @@ def advert_popularity_rank(wh: Warehouse) -> DataFrame:
 
 
 def _company_day_counts(wh: Warehouse) -> DataFrame:
-    f = wh.table("ft_applicants").select("companyid", "dateid")
-    j = f.join(wh.table("dt_company").select("companyid", "company"), "companyid") \
+    c = fact_counts(wh, "companyid", "dateid")
+    return c.join(wh.table("dt_company").select("companyid", "company"), "companyid") \
         .join(F.broadcast(wh.table("dt_date").select("dateid", "day_date", "year", "month")), "dateid")
-    return j
 
 
 def daily_applications_running_total(wh: Warehouse) -> DataFrame:
-    g = _company_day_counts(wh).groupBy("company", "day_date").agg(
-        F.count(F.lit(1)).alias("applications"))
+    g = _company_day_counts(wh).groupBy("company", "day_date").agg(F.sum("n").alias("applications"))
     # At most one row per company and calendar day: the window is bounded by the calendar.
     w = Window.partitionBy("company").orderBy("day_date").rowsBetween(Window.unboundedPreceding, 0)
     return g.select("company", "day_date", "applications",
@@ -169,8 +186,7 @@ def applications_7day_moving_avg(wh: Warehouse, window_days: int = 7) -> DataFra
 
 
 def company_month_over_month(wh: Warehouse) -> DataFrame:
-    g = _company_day_counts(wh).groupBy("company", "year", "month").agg(
-        F.count(F.lit(1)).alias("applications"))
+    g = _company_day_counts(wh).groupBy("company", "year", "month").agg(F.sum("n").alias("applications"))
     g = g.withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
     prev = g.select("company", (F.col("_m") + 1).alias("_m"), F.col("applications").alias("previous"))
     out = g.join(prev, ["company", "_m"], "left")
@@ -246,13 +262,12 @@ def applications_forecast(wh: Warehouse, horizon_days: int = 28, history_weeks:
     the same weekday over the last ``history_weeks`` weeks of history (days
     without applications counting 0).
     """
-    f = wh.table("ft_applicants").select("companyid", "dateid").where(F.col("dateid") != 0)
-    j = f.join(wh.table("dt_company").select("companyid", "sector"), "companyid")
-    last = f.agg(F.max("dateid")).scalar()
+    c = fact_counts(wh, "companyid", "dateid", where=F.col("dateid") != 0)
+    j = c.join(wh.table("dt_company").select("companyid", "sector"), "companyid")
+    last = c.agg(F.max("dateid")).scalar()
     first_hist = last - history_weeks * 7 + 1
     recent = j.where(F.col("dateid") >= first_hist).groupBy(
-        "sector", F.pmod(F.col("dateid"), F.lit(7)).alias("_dow")).agg(
-        F.count(F.lit(1)).alias("_n"))
+        "sector", F.pmod(F.col("dateid"), F.lit(7)).alias("_dow")).agg(F.sum("n").alias("_n"))
     sectors = j.select("sector").distinct()
     future = sectors.select("sector", F.explode(F.sequence(last + 1, last + horizon_days)).alias("_d"))
     future = future.withColumn("_dow", F.pmod(F.col("_d"), F.lit(7)))

@@ -10,9 +10,33 @@ from starmart.schemas import TABLES, text_width
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
+# Nested record tables whose rows fan out (unnest, parsing), with the columns
+# used to spread them when they are scanned in too few splits.
+WIDE_TABLES = {
+    "postings": ["id", "adverts.id", "company"],
+    "posting_feed": ["delivery_id"],
+    "posting_lines": ["file_name", "line_number"],
+}
+
+
+def spread(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Hash-spread ``df`` over the cluster when its scan has fewer splits than cores.
+
+    A large table is already scanned in many splits and is returned as is;
+    a small file stored as one row group would otherwise keep every
+    downstream step (unnest, parsing, broadcast joins) in a single task.
+    Hashing a few columns needs no sort, unlike a round-robin spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in columns]))
+    return df
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spread(df, WIDE_TABLES[name]) if name in WIDE_TABLES else df
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -48,21 +72,33 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def fit_checks(table: str, columns: list[str]) -> dict:
+    """Aggregates flagging (1) values of ``columns`` that do not fit ``table``'s types."""
+    types = dict(TABLES[table])
+    checks = {}
+    for name in columns:
+        if name not in types:
+            continue
+        if types[name] == "int":
+            bad = (F.col(name) < INT_MIN) | (F.col(name) > INT_MAX)
+        else:
+            bad = F.length(F.col(name).cast("string")) > text_width(table, name)
+        checks[name] = F.max(bad.cast("int"))
+    return checks
+
+
+def raise_unfit(table: str, values: dict) -> None:
+    bad_cols = [n for n, v in values.items() if v == 1]
+    if bad_cols:
+        raise ValueError(f"{table}: values do not fit declared types in {bad_cols}")
+
+
 def check_fits(df: DataFrame, table: str) -> None:
     """Fail before writing anything if a value of ``df`` does not fit ``table``.
 
     One aggregate pass: the widest text per string column and the range of
     every integer column.
     """
-    aggs = []
-    for name, typ in TABLES[table]:
-        if typ == "int":
-            bad = (F.col(name) < INT_MIN) | (F.col(name) > INT_MAX)
-            aggs.append(F.max(bad.cast("int")).alias(name))
-        else:
-            aggs.append(F.max((F.length(F.col(name).cast("string")) > text_width(table, name))
-                              .cast("int")).alias(name))
-    row = df.agg(*aggs).first()
-    bad_cols = [n for n, _ in TABLES[table] if row[n] == 1]
-    if bad_cols:
-        raise ValueError(f"{table}: values do not fit declared types in {bad_cols}")
+    checks = fit_checks(table, df.columns)
+    row = df.agg(*[c.alias(n) for n, c in checks.items()]).first()
+    raise_unfit(table, row.asDict())
