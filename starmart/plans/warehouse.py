@@ -26,6 +26,7 @@ from starmart.plans import model
 from starmart.schemas import DEV_NAMES, LOAD_ORDER
 from starmart.sources.tables import (
     check_fits,
+    is_narrow,
     conform,
     fit_checks,
     overwrite_parquet,
@@ -185,14 +186,26 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 
 def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                  buckets: int | None = None) -> tuple[Warehouse, dict[str, int]]:
-    """Rebuild the warehouse of ``source_dir``'s postings and record a manifest."""
+    """Rebuild the warehouse of ``source_dir``'s postings and record a manifest.
+
+    The postings are read by three builders; when they come from a small,
+    narrowly scanned file they are spread once and kept for the load.
+    """
+    raw = spark.read.parquet(f"{source_dir.rstrip('/')}/postings.parquet")
+    small = is_narrow(raw)
     postings = read_source(spark, source_dir, "postings")
+    if small:
+        postings = postings.persist()
     root = root or warehouse_root(spark, source_dir)
     if buckets is None:
         manifest = _read_manifest(spark, root)
         buckets = int(manifest["buckets"]) if manifest and manifest.get("buckets") else None
     wh = Warehouse(spark, root, buckets=buckets)
-    counts = refresh(wh, postings)
+    try:
+        counts = refresh(wh, postings)
+    finally:
+        if small:
+            postings.unpersist()
     _write_manifest(wh, _fingerprint(spark, source_dir), counts)
     return wh, counts
 

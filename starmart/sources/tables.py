@@ -19,6 +19,11 @@ WIDE_TABLES = {
 }
 
 
+def is_narrow(df: DataFrame) -> bool:
+    """True when ``df`` is scanned in fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame, columns: list[str]) -> DataFrame:
     """Hash-spread ``df`` over the cluster when its scan has fewer splits than cores.
 
@@ -27,8 +32,8 @@ def spread(df: DataFrame, columns: list[str]) -> DataFrame:
     downstream step (unnest, parsing, broadcast joins) in a single task.
     Hashing a few columns needs no sort, unlike a round-robin spread.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if is_narrow(df):
+        cores = df.sparkSession.sparkContext.defaultParallelism
         return df.repartition(cores, F.xxhash64(*[F.col(c) for c in columns]))
     return df
 
