@@ -1,8 +1,11 @@
-"""Key lookups against dimensions, with a size-checked broadcast.
+"""Key lookups against dimensions, with a size-checked broadcast and hot-key split.
 
 A dimension is broadcast only when its row count is known to be under a
-limit; otherwise the join shuffles both sides and adaptive execution splits
-skewed keys (a hot company holding a large share of the fact).
+limit. Otherwise the join shuffles both sides; keys that hold a large share
+of the fact (a firm with a tenth of all postings, the placeholder of
+postings without an advert) are found from a sample and joined separately
+against a broadcast of just their dimension rows, so no task receives a hot
+key whole.
 """
 
 from __future__ import annotations
@@ -12,6 +15,10 @@ from pyspark.sql import functions as F
 
 # Largest dimension (rows) that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+# A key is hot when it holds at least this share of a sample of the fact.
+HOT_SHARE = 0.001
+SAMPLE_FRACTION = 0.01
+MAX_HOT_KEYS = 1000
 
 
 def maybe_broadcast(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -21,18 +28,39 @@ def maybe_broadcast(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROW
     return dim
 
 
-def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-           dim_rows: int | None = None, default=None, value_cols: list[str] | None = None
-           ) -> DataFrame:
-    """Join ``fact`` to ``dim`` on one equality, keeping ``value_cols`` of the dimension.
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION,
+             limit: int = MAX_HOT_KEYS, seed: int = 17) -> list:
+    """Keys holding at least ``share`` of a sample of ``df`` (at most ``limit`` of them)."""
+    sample = df.select(key).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.count()
+    if total == 0:
+        return []
+    hot = counts.where((F.col("_n") >= max(2, share * total)) & F.col(key).isNotNull()) \
+        .orderBy(F.col("_n").desc()).limit(limit)
+    return [r[0] for r in hot.collect()]
 
-    ``how='inner'`` drops fact rows without a match (and repeats those with
-    several); ``how='left'`` keeps them, filling ``default`` into the values.
+
+def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
+                   dim_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``fact`` to ``dim`` on ``fact_key == dim_key``; all dimension columns are kept.
+
+    Broadcasts a dimension of checked size; otherwise splits hot fact keys off
+    into a broadcast join against their own dimension rows and shuffles the rest.
     """
-    value_cols = value_cols or [c for c in dim.columns if c != dim_key]
-    right = dim.select(F.col(dim_key).alias("_lk"), *value_cols)
-    right = maybe_broadcast(right, dim_rows)
-    joined = fact.join(right, fact[fact_key] == right["_lk"], how).drop("_lk")
-    if default is not None and how == "left":
-        joined = joined.fillna({c: default for c in value_cols})
-    return joined
+    def cond(f: DataFrame, d: DataFrame):
+        return f[fact_key] == d[dim_key]
+
+    if dim_rows is not None and dim_rows <= limit:
+        d = F.broadcast(dim)
+        return fact.join(d, cond(fact, d), how)
+    hot = hot_keys(fact, fact_key)
+    if not hot:
+        return fact.join(dim, cond(fact, dim), how)
+    is_hot = F.col(fact_key).isin(hot)
+    hot_dim = F.broadcast(dim.where(F.col(dim_key).isin(hot)))
+    cold_dim = dim.where(~F.col(dim_key).isin(hot))
+    hot_fact = fact.where(is_hot)
+    cold_fact = fact.where(~is_hot | F.col(fact_key).isNull())
+    return hot_fact.join(hot_dim, cond(hot_fact, hot_dim), how).unionByName(
+        cold_fact.join(cold_dim, cond(cold_fact, cold_dim), how))

@@ -113,7 +113,7 @@ FACT_VALUE_COLUMNS = ["applicationdate", "age", "postingid", "firstname", "lastn
 
 def fact_rows(staged: DataFrame, advert_map: DataFrame, company_map: DataFrame,
               calendar: DataFrame, advert_rows: int | None = None,
-              company_rows_count: int | None = None) -> DataFrame:
+              company_rows_count: int | None = None, broadcast_limit: int | None = None) -> DataFrame:
     """Resolve advert (inner), company (inner) and day (left, default 0) keys.
 
     ``advert_map`` is (advertid, id) and ``company_map`` (companyid,
@@ -121,16 +121,15 @@ def fact_rows(staged: DataFrame, advert_map: DataFrame, company_map: DataFrame,
     with no advert or no company match is dropped; several matches repeat
     it. Output columns: companyid, advertid, dateid and the staged values.
     """
-    from starmart.operators.lookup import maybe_broadcast
+    from starmart.operators.lookup import BROADCAST_ROW_LIMIT, join_dimension
 
-    adverts = maybe_broadcast(
-        advert_map.select("advertid", F.col("id").alias("_advert_id")), advert_rows)
-    companies = maybe_broadcast(
-        company_map.select("companyid", F.col("firmidcrc32").cast("bigint").alias("_crc")),
-        company_rows_count)
+    limit = BROADCAST_ROW_LIMIT if broadcast_limit is None else broadcast_limit
+    adverts = advert_map.select("advertid", F.col("id").alias("_advert_id"))
+    companies = company_map.select("companyid", F.col("firmidcrc32").cast("bigint").alias("_crc"))
+    # The calendar is fixed in size (11,324 days), so broadcasting it is bounded.
     cal = F.broadcast(calendar.select("dateid", F.col("day_date").alias("_day")))
-    j = staged.join(adverts, staged["advert_id"] == adverts["_advert_id"], "inner")
-    j = j.join(companies, j["firmidcrc32"] == companies["_crc"], "inner")
+    j = join_dimension(staged, adverts, "advert_id", "_advert_id", "inner", advert_rows, limit)
+    j = join_dimension(j, companies, "firmidcrc32", "_crc", "inner", company_rows_count, limit)
     j = j.join(cal, j["application_day"] == cal["_day"], "left")
     return j.select(
         "companyid", "advertid", F.coalesce(F.col("dateid"), F.lit(0)).alias("dateid"),

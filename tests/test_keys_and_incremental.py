@@ -131,3 +131,20 @@ def test_append_once_whatever_the_runs(spark, scratch):
     assert len(got) == 3
     firsts = {r[1]: r[6] for r in got}
     assert firsts == {"F1": 1, "F2": 2, None: 3}
+
+
+def test_hot_key_split_join_equals_plain_join(spark, data_dir):
+    from starmart.plans import model
+    from starmart.operators.calendar import calendar
+    from starmart.plans.warehouse import current_warehouse
+    from starmart.sources.tables import read_source
+
+    source = os.path.join(data_dir, "sf0.01")
+    wh = current_warehouse(spark, source)
+    staged = model.stage_applications(read_source(spark, source, "postings"))
+    args = (staged, wh.table("dt_advert").select("advertid", "id"),
+            wh.table("dt_company").select("companyid", "firmidcrc32"), calendar(spark))
+    broadcast = model.fact_rows(*args, advert_rows=10, company_rows_count=10)
+    split = model.fact_rows(*args, advert_rows=10, company_rows_count=10, broadcast_limit=0)
+    assert broadcast.exceptAll(split).count() == 0 and split.exceptAll(broadcast).count() == 0
+    assert split.count() == wh.table("ft_applicants").count()
