@@ -31,6 +31,11 @@ def reference_sql(name: str) -> str:
     return body
 
 
+def with_warehouse_tables(select: str) -> str:
+    """A query over the warehouse tables of the postings (as common table expressions)."""
+    return f"WITH {_read('warehouse_tables').strip()}\n{select}"
+
+
 def available() -> list[str]:
     """Names of all reference queries."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()

@@ -177,9 +177,9 @@ def applications_7day_moving_avg(wh: Warehouse, window_days: int = 7) -> DataFra
         "dateid", "applications", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("_k")
     ).select((F.col("dateid") + F.col("_k")).alias("dateid"), "applications")
     sums = spread.groupBy("dateid").agg(F.sum("applications").alias("_sum"))
-    bounds = per_day.agg(F.min("dateid").alias("lo"), F.max("dateid").alias("hi"))
-    cal = wh.table("dt_date").select("dateid", "day_date")
-    days = cal.join(F.broadcast(bounds), (cal["dateid"] >= bounds["lo"]) & (cal["dateid"] <= bounds["hi"]))
+    lo = per_day.agg(F.min("dateid")).scalar()
+    hi = per_day.agg(F.max("dateid")).scalar()
+    days = wh.table("dt_date").select("dateid", "day_date").where(F.col("dateid").between(lo, hi))
     out = days.join(per_day, "dateid", "left").join(sums, "dateid", "left")
     return out.select("day_date", F.coalesce("applications", F.lit(0)).cast("bigint").alias("applications"),
                       (F.coalesce("_sum", F.lit(0)) / window_days).alias("avg_7d"))
