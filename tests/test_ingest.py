@@ -19,6 +19,8 @@ LINES = [
     ("b.json", 1, '  {"id":"P5","company":"Caf\\u00e9","adverts":{"id":"A5","publicationDateTime":" 1600000000 "}}  '),
     ("b.json", 2, "42"),
     ("b.json", 3, '{"id":"P6","adverts":{"id":7,"publicationDateTime":"1600000000"}}'),
+    ("b.json", 4, '[{"id":"P7","adverts":{"id":"A7","publicationDateTime":"1600000000"}}]'),
+    ("b.json", 5, '[]'),
     ("b.json", 1, '  {"id":"P5","company":"Caf\\u00e9","adverts":{"id":"A5","publicationDateTime":" 1600000000 "}}  '),
 ]
 
@@ -29,8 +31,8 @@ def _lines(spark):
 
 def test_lenient_parse(spark):
     rows = ingest_posting_lines(_lines(spark)).collect()
-    # 10 lines: 2 blank give nothing, the array gives two records.
-    assert len(rows) == 9
+    # 12 lines: 2 blank and one empty array give nothing, one array gives two records.
+    assert len(rows) == 10
     by_id = {}
     for r in rows:
         by_id.setdefault(r.id, []).append(r)
@@ -57,6 +59,8 @@ def test_quarantine_reasons(spark):
         ("b.json", 1): None,
         ("b.json", 2): "not_object",
         ("b.json", 3): "missing_advert_id",
+        ("b.json", 4): None,
+        ("b.json", 5): None,
     }
 
 
