@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START, epoch_seconds, epoch_text_to_date
 from starmart.functions.keys import NO_DATA
 from starmart.operators.checks import key_violations, orphan_count, union_all
+from starmart.operators.lookup import join_dimension
 from starmart.plans import model
 from starmart.plans.warehouse import Warehouse, current_warehouse
 from starmart.sources.tables import read_source
@@ -63,7 +64,8 @@ def dropped_applications(wh: Warehouse, staged: DataFrame) -> DataFrame:
     crcs = wh.table("dt_company").select(F.col("firmidcrc32").cast("bigint").alias("_crc")).distinct() \
         .withColumn("_has_company", F.lit(True))
     s = staged.select("advert_id", "firmidcrc32")
-    s = s.join(ids, s["advert_id"] == ids["_id"], "left").join(crcs, s["firmidcrc32"] == crcs["_crc"], "left")
+    s = join_dimension(s, ids, "advert_id", "_id", "left")
+    s = join_dimension(s, crcs, "firmidcrc32", "_crc", "left")
     reason = (F.when((F.col("advert_id") == NO_DATA) & F.col("_has_advert").isNull(), "no_advert_id")
               .when(F.col("_has_advert").isNull(), "advert_not_loaded")
               .when(F.col("_has_company").isNull(), "no_company"))
