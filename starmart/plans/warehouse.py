@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,13 +123,21 @@ def load_fact(wh: Warehouse, postings: DataFrame, calendar_dates: DataFrame,
 
 def refresh(wh: Warehouse, postings: DataFrame, calendar_days: int | None = None
             ) -> dict[str, int]:
-    """Rebuild all five tables from ``postings``, dimensions first."""
-    counts = load_calendars(wh, calendar_days)
-    counts["dt_company"] = load_dim_company(wh, postings)
+    """Rebuild all five tables from ``postings``, dimensions first.
+
+    The calendars and the two dimensions do not depend on each other, so
+    their jobs are submitted together and share the cluster; the fact starts
+    once all four are written.
+    """
     # Keys are resolved against the full calendar even when fewer days are stored.
     full_cal = calendar(wh.spark)
-    counts["dt_advert"] = load_dim_advert(
-        wh, postings, role_copy(full_cal, "dateadvertid"))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        cal = pool.submit(load_calendars, wh, calendar_days)
+        company = pool.submit(load_dim_company, wh, postings)
+        advert = pool.submit(load_dim_advert, wh, postings, role_copy(full_cal, "dateadvertid"))
+        counts = cal.result()
+        counts["dt_company"] = company.result()
+        counts["dt_advert"] = advert.result()
     counts["ft_applicants"] = load_fact(
         wh, postings, full_cal, counts["dt_advert"], counts["dt_company"])
     return counts
