@@ -23,6 +23,7 @@ from starmart.operators.history import latest_per_key
 from starmart.operators.surrogate import assign_surrogate_keys
 from starmart.plans import model
 from starmart.plans.feed import SNAPSHOT_ORDER, snapshots
+from starmart.schemas import POSTING_SCHEMA
 from starmart.sources.tables import overwrite_parquet, read_source
 
 COMPANY_COLUMNS = ["companyid", "firmidcrc32", "city", "company", "sector"]
@@ -106,13 +107,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new_applications(spark: SparkSession, feed_run: DataFrame, sink: str) -> int:
+def append_new_applications(spark: SparkSession, feed_run: DataFrame, sink: str) -> DataFrame:
     """Append applications of a run of deliveries that the sink does not hold yet.
 
     Deliveries already recorded as applied are skipped; identities already in
     the sink (null-safe on every identity column) are not appended again, so a
     run repeated after a failure between the two writes adds nothing twice.
-    Returns the number of rows appended.
+    Returns the rows appended by this run.
     """
     applied = _read_or_none(spark, f"{sink}/_applied")
     pending = feed_run
@@ -126,11 +127,10 @@ def append_new_applications(spark: SparkSession, feed_run: DataFrame, sink: str)
     staged = f"{sink}/_staging/{uuid.uuid4().hex}"
     overwrite_parquet(new, staged)
     added = spark.read.parquet(staged)
-    n = added.count()
-    if n:
+    if not added.isEmpty():
         added.write.mode("append").parquet(f"{sink}/rows")
     pending.select("delivery_id").distinct().write.mode("append").parquet(f"{sink}/_applied")
-    return n
+    return added
 
 
 def fresh_area(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -166,43 +166,61 @@ def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/rows")
 
 
-def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the feed to stored dimensions and a fact: merge companies, upsert adverts,
-    append new applications with keys. One row per table: rows and new_rows."""
-    feed = read_source(spark, source_dir, "posting_feed")
-    root = fresh_area(spark, source_dir, "incremental_warehouse")
-    postings = feed.select(*[c for c in read_source(spark, source_dir, "postings").columns])
-    companies = merge_companies(read_source(spark, source_dir, "loaded_companies"), postings)
-    overwrite_parquet(companies, f"{root}/dt_company")
-    companies = spark.read.parquet(f"{root}/dt_company")
-    adverts = upsert_adverts(read_source(spark, source_dir, "loaded_adverts"), feed)
-    overwrite_parquet(adverts, f"{root}/dt_advert")
-    adverts = spark.read.parquet(f"{root}/dt_advert")
-    append_new_applications(spark, feed, f"{root}/applications")
-    apps = spark.read.parquet(f"{root}/applications/rows")
-    firm = feed.select(F.col("adverts.id").alias("advert_id"),
-                       natural_key("company", "city", "sector").cast("string").alias("firmidcrc32")
-                       ).where(F.col("advert_id").isNotNull()).distinct()
-    rows = apps.join(firm, apps["advert_id"].eqNullSafe(firm["advert_id"])).drop(firm["advert_id"])
+def apply_feed(spark: SparkSession, feed: DataFrame, companies: DataFrame, adverts: DataFrame,
+               state: str, out: str) -> DataFrame:
+    """Apply a run of feed deliveries to the warehouse.
+
+    Writes the merged company and upserted advert dimensions under ``out``
+    and appends the run's new applications, keyed above the stored fact keys,
+    to the append-only fact under ``state`` (which also keeps the run's
+    progress). Returns per table its rows and the rows this run added.
+    """
+    postings = feed.select(*[f.name for f in POSTING_SCHEMA.fields])
+    merged = merge_companies(companies, postings)
+    overwrite_parquet(merged, f"{out}/dt_company")
+    companies = spark.read.parquet(f"{out}/dt_company")
+    upserted = upsert_adverts(adverts, feed)
+    overwrite_parquet(upserted, f"{out}/dt_advert")
+    adverts = spark.read.parquet(f"{out}/dt_advert")
+    new = append_new_applications(spark, feed, f"{state}/applications")
+    # Company of an application: the posting of the delivery that first carried it.
+    firms = feed.select("delivery_id", natural_key("company", "city", "sector").cast("string")
+                        .alias("firmidcrc32")).dropDuplicates(["delivery_id"])
+    rows = new.join(firms, new["first_delivery_id"] == firms["delivery_id"]).drop("delivery_id")
     rows = rows.join(companies.select("companyid", "firmidcrc32"), "firmidcrc32") \
         .join(adverts.select("advertid", F.col("id").alias("advert_id")), "advert_id")
     day = epoch_text_to_date("application_text")
-    rows = rows.select("companyid", "advertid", F.when(in_calendar(day), F.datediff(
-        day, F.lit(CALENDAR_START)) + 1).otherwise(0).cast("int").alias("dateid"),
+    rows = rows.select(
+        "companyid", "advertid",
+        F.when(in_calendar(day), F.datediff(day, F.lit(CALENDAR_START)) + 1).otherwise(0).cast("int").alias("dateid"),
         F.coalesce("application_text", F.lit(NO_DATA)).alias("applicationdate"),
         F.coalesce("age", F.lit(0)).alias("age"), F.coalesce("first_name", F.lit(NO_DATA)).alias("firstname"),
         F.coalesce("last_name", F.lit(NO_DATA)).alias("lastname"))
-    overwrite_parquet(assign_surrogate_keys(rows, "applicantid"), f"{root}/ft_applicants")
-    fact = spark.read.parquet(f"{root}/ft_applicants")
-    parts = [
-        companies.agg(F.lit("dt_company").alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                      F.count_if("is_new").alias("new_rows")),
-        adverts.agg(F.lit("dt_advert").alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                    F.count_if(F.col("change") == "inserted").alias("new_rows")),
-        fact.agg(F.lit("ft_applicants").alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                 F.count(F.lit(1)).alias("new_rows")),
+    fact_path = f"{state}/ft_applicants"
+    stored = _read_or_none(spark, fact_path)
+    if stored is None:
+        stored = spark.createDataFrame([], "applicantid bigint")
+    keyed = _next_keys(rows, stored, "applicantid")
+    staged = f"{state}/_staging/{uuid.uuid4().hex}"
+    overwrite_parquet(keyed, staged)
+    keyed = spark.read.parquet(staged)
+    added = keyed.count()
+    if added:
+        keyed.write.mode("append").parquet(fact_path)
+    fact = _read_or_none(spark, fact_path)
+    fact_rows = fact.count() if fact is not None else 0
+    summary = [
+        ("dt_company", companies.count(), companies.where("is_new").count()),
+        ("dt_advert", adverts.count(), adverts.where(F.col("change") == "inserted").count()),
+        ("ft_applicants", fact_rows, added),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.createDataFrame(summary, "table_name string, rows bigint, new_rows bigint")
+
+
+def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the feed to the stored dimensions and a fact: merge companies, upsert adverts,
+    append new applications with keys. One row per table: rows and new_rows."""
+    root = fresh_area(spark, source_dir, "incremental_warehouse")
+    return apply_feed(spark, read_source(spark, source_dir, "posting_feed"),
+                      read_source(spark, source_dir, "loaded_companies"),
+                      read_source(spark, source_dir, "loaded_adverts"), f"{root}/state", f"{root}/out")

@@ -255,16 +255,21 @@ def export_partitioned_fact(wh: Warehouse, target: str) -> DataFrame:
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def applications_forecast(wh: Warehouse, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def applications_forecast(wh: Warehouse, horizon_days: int = 28, history_weeks: int = 26,
+                          cutoff: int | None = None) -> DataFrame:
     """Daily applications per sector for the days after the last application day.
 
     Seasonal-naive forecast: each future day gets the sector's mean count on
     the same weekday over the last ``history_weeks`` weeks of history (days
-    without applications counting 0).
+    without applications counting 0). ``cutoff`` (a calendar key) limits the
+    history, e.g. to score the forecast on held-out days.
     """
-    c = fact_counts(wh, "companyid", "dateid", where=F.col("dateid") != 0)
+    known = F.col("dateid") != 0
+    if cutoff is not None:
+        known = known & (F.col("dateid") <= cutoff)
+    c = fact_counts(wh, "companyid", "dateid", where=known)
     j = c.join(wh.table("dt_company").select("companyid", "sector"), "companyid")
-    last = c.agg(F.max("dateid")).scalar()
+    last = F.lit(cutoff) if cutoff is not None else c.agg(F.max("dateid")).scalar()
     first_hist = last - history_weeks * 7 + 1
     recent = j.where(F.col("dateid") >= first_hist).groupBy(
         "sector", F.pmod(F.col("dateid"), F.lit(7)).alias("_dow")).agg(F.sum("n").alias("_n"))

@@ -148,3 +148,26 @@ def test_hot_key_split_join_equals_plain_join(spark, data_dir):
     split = model.fact_rows(*args, advert_rows=10, company_rows_count=10, broadcast_limit=0)
     assert broadcast.exceptAll(split).count() == 0 and split.exceptAll(broadcast).count() == 0
     assert split.count() == wh.table("ft_applicants").count()
+
+
+def test_incremental_refresh_applies_each_delivery_once(spark, data_dir, scratch):
+    from starmart.plans.incremental import apply_feed
+    from starmart.sources.tables import read_source
+
+    source = os.path.join(data_dir, "sf0.001")
+    feed = read_source(spark, source, "posting_feed")
+    companies = read_source(spark, source, "loaded_companies")
+    adverts = read_source(spark, source, "loaded_adverts")
+    state = os.path.join(scratch, "state")
+    first = {r.table_name: (r.rows, r.new_rows) for r in
+             apply_feed(spark, feed, companies, adverts, state, os.path.join(scratch, "out1")).collect()}
+    assert first["ft_applicants"][0] == first["ft_applicants"][1] > 0
+    out1 = os.path.join(scratch, "out1")
+    again = {r.table_name: (r.rows, r.new_rows) for r in apply_feed(
+        spark, feed, spark.read.parquet(f"{out1}/dt_company").drop("is_new"),
+        spark.read.parquet(f"{out1}/dt_advert").drop("change"), state, os.path.join(scratch, "out2")).collect()}
+    assert again["dt_company"] == (first["dt_company"][0], 0)
+    assert again["dt_advert"] == (first["dt_advert"][0], 0)
+    assert again["ft_applicants"] == (first["ft_applicants"][0], 0)
+    keys = spark.read.parquet(f"{state}/ft_applicants").agg(F.min("applicantid"), F.max("applicantid"), F.count("*")).first()
+    assert keys[0] == 1 and keys[1] == keys[2]
