@@ -294,3 +294,19 @@ def flatten_adverts_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def explode_applicants_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return explode_applicants(_postings(spark, source_dir))
+
+
+def top_skills_per_sector(postings: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` skills listed by the most applications in each posting sector."""
+    s = applicant_elements(postings).select(
+        F.coalesce("sector", F.lit(NO_DATA)).alias("sector"),
+        F.explode(normalized_set(F.col("a.skills"))).alias("skill"))
+    g = s.groupBy("sector", "skill").agg(F.count(F.lit(1)).alias("applications"))
+    # One row per (sector, skill): the window holds a sector's distinct skills.
+    w = Window.partitionBy("sector").orderBy(F.col("applications").desc(), F.col("skill").asc())
+    return g.select("sector", F.row_number().over(w).alias("rank"), "skill", "applications") \
+        .where(F.col("rank") <= k)
+
+
+def top_skills_per_sector_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return top_skills_per_sector(_postings(spark, source_dir))

@@ -106,9 +106,15 @@ def load_dim_advert(wh: Warehouse, postings: DataFrame, calendar_advert: DataFra
 
 def load_fact(wh: Warehouse, postings: DataFrame, calendar_dates: DataFrame,
               advert_rows: int | None = None, company_rows: int | None = None) -> int:
-    """Build the fact from the written dimensions' key maps and write it."""
+    """Build the fact from the written dimensions' key maps and write it.
+
+    Dimension sizes decide between broadcast and shuffled lookups; when not
+    given they are read from the stored tables (a footer-only count).
+    """
     advert_map = wh.table("dt_advert").select("advertid", "id")
     company_map = wh.table("dt_company").select("companyid", "firmidcrc32")
+    advert_rows = advert_rows if advert_rows is not None else wh.table("dt_advert").count()
+    company_rows = company_rows if company_rows is not None else wh.table("dt_company").count()
     rows = model.fact_rows(model.stage_applications(postings), advert_map, company_map,
                            calendar_dates, advert_rows, company_rows)
     # The unkeyed fact is written once so that the two key passes read stored rows

@@ -344,3 +344,32 @@ def export_partitioned_fact_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def applications_forecast_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return applications_forecast(current_warehouse(spark, source_dir))
+
+
+def adverts_published_monthly(wh: Warehouse) -> DataFrame:
+    """Loaded advert rows and distinct advert ids per publication month, with or without applications."""
+    a = wh.table("dt_advert").select("id", "dateadvertid").join(
+        F.broadcast(wh.table("dt_date_advert").select("dateadvertid", "year", "month")), "dateadvertid")
+    return a.groupBy("year", "month").agg(F.count(F.lit(1)).alias("advert_rows"),
+                                          F.count_distinct("id").alias("advert_ids"))
+
+
+_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def applications_by_weekday(wh: Warehouse) -> DataFrame:
+    """Applications per weekday of the application day (1 = Monday), unknown days left out."""
+    c = fact_counts(wh, "dateid", where=F.col("dateid") != 0)
+    d = c.join(F.broadcast(wh.table("dt_date").select("dateid", "day_date")), "dateid")
+    iso = ((F.dayofweek(F.to_date("day_date")) + 5) % 7 + 1).alias("weekday")
+    g = d.groupBy(iso).agg(F.sum("n").alias("applications"))
+    names = F.element_at(F.array(*[F.lit(n) for n in _WEEKDAYS]), F.col("weekday"))
+    return g.select(F.col("weekday").cast("int").alias("weekday"), names.alias("day_name"), "applications")
+
+
+def adverts_published_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return adverts_published_monthly(current_warehouse(spark, source_dir))
+
+
+def applications_by_weekday_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return applications_by_weekday(current_warehouse(spark, source_dir))

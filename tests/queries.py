@@ -43,6 +43,9 @@ JOBS = {
     "advert_versions": audits.advert_versions_report,
     "dropped_applications_audit": audits.dropped_applications_report,
     "unknown_day_applications": audits.unknown_day_applications_report,
+    "top_skills_per_sector": pa.top_skills_per_sector_report,
+    "adverts_published_monthly": wa.adverts_published_monthly_report,
+    "applications_by_weekday": wa.applications_by_weekday_report,
     "feed_dedup_deliveries": feed.feed_dedup_deliveries,
     "advert_state_as_of": feed.advert_state_as_of,
     "advert_status_transitions": feed.advert_status_transitions,
