@@ -71,10 +71,10 @@ class Warehouse:
         log.info("loaded %s: %d rows", self.names.get(table, table), rows)
         return rows
 
-    def write_keyed(self, table: str, unkeyed: DataFrame, key: str) -> int:
+    def write_keyed(self, table: str, unkeyed: DataFrame, key: str, buckets: int | None = None) -> int:
         """Key, check and write a dimension or fact in two passes over ``unkeyed``:
         one counting rows per bucket and checking value widths, one writing."""
-        keyed = key_rows(unkeyed, key, self.buckets, checks=fit_checks(table, unkeyed.columns))
+        keyed = key_rows(unkeyed, key, buckets or self.buckets, checks=fit_checks(table, unkeyed.columns))
         raise_unfit(table, keyed.checks)
         return self.write(table, keyed.rows, checked_rows=keyed.count)
 
@@ -122,7 +122,10 @@ def load_fact(wh: Warehouse, postings: DataFrame, calendar_dates: DataFrame,
     staged_path = wh.staging("ft_applicants_unkeyed")
     overwrite_parquet(rows, staged_path)
     staged = wh.spark.read.parquet(staged_path)
-    n = wh.write_keyed("ft_applicants", staged, "applicantid")
+    # Buckets grow with the fact: at least one per scan split (~128 MB) of the
+    # staged rows, which is the same for the same input, so keys stay stable.
+    buckets = max(wh.buckets, staged.rdd.getNumPartitions())
+    n = wh.write_keyed("ft_applicants", staged, "applicantid", buckets)
     log.info("fact rows: %d", n)
     return n
 

@@ -18,6 +18,7 @@ from starmart.functions.text import normalize_token
 from starmart.operators.lookup import maybe_broadcast
 from starmart.plans.reports import fact_counts
 from starmart.plans.warehouse import Warehouse, current_warehouse
+from starmart.sources.tables import MAX_RECORDS_PER_FILE
 from starmart import workspace
 
 
@@ -250,7 +251,7 @@ def export_partitioned_fact(wh: Warehouse, target: str) -> DataFrame:
     out = j.select(*f.columns, F.coalesce("year", F.lit(0)).alias("year"),
                    F.coalesce("month", F.lit(0)).alias("month"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(target))
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("year", "month").parquet(target))
     back = wh.spark.read.parquet(target)
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -44,9 +44,13 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spread(df, WIDE_TABLES[name]) if name in WIDE_TABLES else df
 
 
+# Upper bound of rows per written file, so a large bucket is split into several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the content of the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
