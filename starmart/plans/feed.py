@@ -63,12 +63,39 @@ def status_transitions(feed: DataFrame) -> DataFrame:
 
 def status_history(feed: DataFrame) -> DataFrame:
     """Type-2 status history per advert: a new version whenever the status changes."""
-    s = snapshots(feed)
-    status = F.coalesce(F.col("adverts.status"), F.lit(NO_DATA))
-    h = type2_history(s, "advert_id", "captured_at", "delivery_id", status, "status")
+    return history_from_log(snapshot_log_rows(feed))
+
+
+def snapshot_log_rows(feed: DataFrame) -> DataFrame:
+    """Rows kept in the snapshot log of the status history: one per delivery."""
+    return snapshots(feed).select("advert_id", "captured_at", "delivery_id",
+                                  F.coalesce(F.col("adverts.status"), F.lit(NO_DATA)).alias("status"))
+
+
+def history_from_log(log_rows: DataFrame) -> DataFrame:
+    h = type2_history(log_rows, "advert_id", "captured_at", "delivery_id", F.col("status"), "status")
     return h.select("advert_id", "version", "status", "valid_from", "valid_to", "is_current")
 
 
+def update_status_history(history: DataFrame, log_rows: DataFrame, new_feed: DataFrame
+                          ) -> tuple[DataFrame, DataFrame]:
+    """Apply new deliveries to a stored type-2 history.
+
+    ``log_rows`` is the stored snapshot log (one row per delivery). Adverts
+    without new snapshots keep their history rows untouched; the history of
+    every advert with a new snapshot is rebuilt from its full log, so a late
+    snapshot captured before the current version still lands in order and
+    the previous current version is closed when a new one starts. Returns
+    (new history, new log).
+    """
+    new_rows = snapshot_log_rows(new_feed).join(log_rows.select("delivery_id"), "delivery_id", "left_anti")
+    log_all = log_rows.unionByName(new_rows)
+    touched = new_rows.select("advert_id").distinct()
+    kept = history.join(touched, "advert_id", "left_anti")
+    redone = history_from_log(log_all.join(touched, "advert_id", "left_semi"))
+    return kept.unionByName(redone), log_all
+
+
 # ---------------------------------------------------------------- jobs (spark, source_dir)
 
 AS_OF_DEFAULT = _dt.datetime(2022, 1, 1, tzinfo=_dt.timezone.utc)

@@ -171,3 +171,20 @@ def test_incremental_refresh_applies_each_delivery_once(spark, data_dir, scratch
     assert again["ft_applicants"] == (first["ft_applicants"][0], 0)
     keys = spark.read.parquet(f"{state}/ft_applicants").agg(F.min("applicantid"), F.max("applicantid"), F.count("*")).first()
     assert keys[0] == 1 and keys[1] == keys[2]
+
+
+def test_status_history_update_equals_rebuild(spark, data_dir):
+    from starmart.plans import feed as F_
+
+    source = os.path.join(data_dir, "sf0.01")
+    from starmart.sources.tables import read_source
+    feed = read_source(spark, source, "posting_feed")
+    full = F_.status_history(feed)
+    # Split by arrival: late snapshots in the second part fall before current versions.
+    cut = feed.agg(F.percentile_approx(F.unix_seconds("ingested_at"), 0.5)).first()[0]
+    first = feed.where(F.unix_seconds("ingested_at") <= cut)
+    second = feed.where(F.unix_seconds("ingested_at") > cut)
+    log0 = F_.snapshot_log_rows(first)
+    hist0 = F_.history_from_log(log0)
+    hist1, _ = F_.update_status_history(hist0, log0, second)
+    assert full.exceptAll(hist1).count() == 0 and hist1.exceptAll(full).count() == 0
