@@ -1,4 +1,4 @@
-SELECT id, sum(n) AS rows, count(*) AS versions FROM (
+SELECT id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions FROM (
     SELECT id, company, city, sector, title, benefits, adverts, applicants, count(*) AS n
     FROM postings WHERE id IS NOT NULL
     GROUP BY ALL)
