@@ -23,12 +23,21 @@ def join_list(c, sep: str = "|") -> Column:
     return F.array_join(_col(c), sep)
 
 
+# White space trimmed from both ends of a text: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def trim_space(c) -> Column:
+    """Remove surrounding white space (no regular expression involved)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def normalize_token(c) -> Column:
     """Trim surrounding white space and lower-case (Unicode)."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.lower(trim_space(c))
 
 
 def collapse_spaces_lower(c) -> Column:
     """Trim, make inner runs of white space one space, lower-case (Unicode)."""
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    return F.lower(F.regexp_replace(trim_space(c), r"\s+", " "))
