@@ -23,10 +23,12 @@ RELATIONSHIPS = [("ft_applicants", "companyid", "dt_company", "companyid"),
 
 
 def check_key_uniqueness(wh: Warehouse) -> DataFrame:
+    """Null or repeated values of the keys the warehouse relies on."""
     return union_all([key_violations(wh.table(t).select(c), c, f"{t}.{c}") for t, c in KEYS_CHECKED])
 
 
 def check_foreign_keys(wh: Warehouse) -> DataFrame:
+    """Child rows without a parent for the four warehouse relationships."""
     return union_all([
         orphan_count(wh.table(ct).select(ck), ck, wh.table(pt).select(pk), pk, f"{ct}.{ck} -> {pt}.{pk}")
         for ct, ck, pt, pk in RELATIONSHIPS])
@@ -94,24 +96,30 @@ def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_key_uniqueness_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null or repeated values of the keys the warehouse relies on."""
     return check_key_uniqueness(current_warehouse(spark, source_dir))
 
 
 def check_foreign_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows without a parent for the four warehouse relationships."""
     return check_foreign_keys(current_warehouse(spark, source_dir))
 
 
 def checksum_collisions_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checksums on two or more company rows and the fact rows they multiply."""
     return checksum_collisions(current_warehouse(spark, source_dir), _staged(spark, source_dir))
 
 
 def advert_versions_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Advert ids on several rows and the columns (sorted) whose values differ."""
     return advert_versions(current_warehouse(spark, source_dir))
 
 
 def dropped_applications_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged applications that never reach the fact, by first matching reason."""
     return dropped_applications(current_warehouse(spark, source_dir), _staged(spark, source_dir))
 
 
 def unknown_day_applications_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with an unknown day (key 0), by the kind of text behind it."""
     return unknown_day_causes(current_warehouse(spark, source_dir))

@@ -36,8 +36,10 @@ def company_components(companies: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def identity_components(wh: Warehouse, postings: DataFrame) -> DataFrame:
+    """Identity components of the written company dimension."""
     return company_components(wh.table("dt_company"), postings)
 
 
 def company_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company rows grouped into probable firms: representative triple and component size."""
     return identity_components(current_warehouse(spark, source_dir), read_source(spark, source_dir, "postings"))

@@ -31,6 +31,7 @@ def _pairs(wh: Warehouse, company_cols: list[str], advert_cols: list[str], *extr
 
 
 def top_titles_per_sector(wh: Warehouse, k: int = 5) -> DataFrame:
+    """The k job titles with the most applications in each company sector (ties by title)."""
     g = _pairs(wh, ["sector"], ["title"]).groupBy("sector", "title").agg(F.sum("n").alias("applications"))
     # One row per (sector, title): the window holds a sector's titles, not its fact rows.
     w = Window.partitionBy("sector").orderBy(F.col("applications").desc(), F.col("title").asc())
@@ -39,6 +40,7 @@ def top_titles_per_sector(wh: Warehouse, k: int = 5) -> DataFrame:
 
 
 def applications_monthly_rollup(wh: Warehouse) -> DataFrame:
+    """Applications by sector, year and month with subtotals per sector-year, per sector and overall."""
     c = fact_counts(wh, "companyid", "dateid")
     j = c.join(wh.table("dt_company").select("companyid", "sector"), "companyid") \
         .join(F.broadcast(wh.table("dt_date").select("dateid", "year", "month")), "dateid")
@@ -50,6 +52,7 @@ def applications_monthly_rollup(wh: Warehouse) -> DataFrame:
 
 
 def sector_status_pivot(wh: Warehouse) -> DataFrame:
+    """Applications per sector split by the advert's normalised status: active, inactive, other."""
     j = _pairs(wh, ["sector"], ["status"])
     s = normalize_token(F.col("status"))
     bucket = F.when(s == "active", "active").when(s == "inactive", "inactive").otherwise("other")
@@ -70,6 +73,7 @@ def _dated_pairs(wh: Warehouse, company_cols: list[str], advert_cols: list[str])
 
 
 def time_to_apply_stats(wh: Warehouse) -> DataFrame:
+    """Days from publication to application per sector: count, min, max, mean and early ones."""
     j = _dated_pairs(wh, ["sector"], [])
     d = F.datediff("app_day", "pub_day")
     g = j.select("sector", "n", d.alias("days")).groupBy("sector").agg(
@@ -81,6 +85,7 @@ def time_to_apply_stats(wh: Warehouse) -> DataFrame:
 
 
 def applications_outside_active_window(wh: Warehouse) -> DataFrame:
+    """Per company, applications before publication or after the advert's active period."""
     j = _dated_pairs(wh, ["company"], ["activedays"])
     active = F.col("activedays").try_cast("int")
     early = F.col("app_day") < F.col("pub_day")
@@ -108,6 +113,7 @@ def applicant_age_stats(wh: Warehouse) -> DataFrame:
 
 
 def company_kpis(wh: Warehouse) -> DataFrame:
+    """One summary row per company name: places, sectors, adverts, applications, first and last day."""
     f = wh.table("ft_applicants")
     known = F.when(F.col("dateid") != 0, F.col("dateid"))
     c = f.groupBy("companyid", "advertid").agg(
@@ -159,6 +165,7 @@ def _company_day_counts(wh: Warehouse) -> DataFrame:
 
 
 def daily_applications_running_total(wh: Warehouse) -> DataFrame:
+    """Applications per company and day with the company's running total up to that day."""
     g = _company_day_counts(wh).groupBy("company", "day_date").agg(F.sum("n").alias("applications"))
     # At most one row per company and calendar day: the window is bounded by the calendar.
     w = Window.partitionBy("company").orderBy("day_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -187,6 +194,7 @@ def applications_7day_moving_avg(wh: Warehouse, window_days: int = 7) -> DataFra
 
 
 def company_month_over_month(wh: Warehouse) -> DataFrame:
+    """Applications per company and month with the previous calendar month's count and the change."""
     g = _company_day_counts(wh).groupBy("company", "year", "month").agg(F.sum("n").alias("applications"))
     g = g.withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
     prev = g.select("company", (F.col("_m") + 1).alias("_m"), F.col("applications").alias("previous"))
@@ -197,6 +205,7 @@ def company_month_over_month(wh: Warehouse) -> DataFrame:
 
 
 def join_snowflake(wh: Warehouse) -> DataFrame:
+    """One wide row per application with company, advert and both calendar roles (unknown day kept)."""
     f = wh.table("ft_applicants").select("applicantid", "companyid", "advertid", "dateid", "age",
                                          "postingid")
     j = f.join(wh.table("dt_company").select("companyid", "company", "city", "sector"), "companyid") \
@@ -287,63 +296,78 @@ def applications_forecast(wh: Warehouse, horizon_days: int = 28, history_weeks:
 # ---------------------------------------------------------------- jobs (spark, source_dir)
 
 def top_titles_per_sector_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k job titles with the most applications in each company sector (ties by title)."""
     return top_titles_per_sector(current_warehouse(spark, source_dir))
 
 
 def applications_monthly_rollup_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications by sector, year and month with subtotals per sector-year, per sector and overall."""
     return applications_monthly_rollup(current_warehouse(spark, source_dir))
 
 
 def sector_status_pivot_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications per sector split by the advert's normalised status: active, inactive, other."""
     return sector_status_pivot(current_warehouse(spark, source_dir))
 
 
 def time_to_apply_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from publication to application per sector: count, min, max, mean and early ones."""
     return time_to_apply_stats(current_warehouse(spark, source_dir))
 
 
 def applications_outside_active_window_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company, applications before publication or after the advert's active period."""
     return applications_outside_active_window(current_warehouse(spark, source_dir))
 
 
 def applicant_age_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age profile per sector; the median comes from cumulative counts over distinct ages."""
     return applicant_age_stats(current_warehouse(spark, source_dir))
 
 
 def company_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per company name: places, sectors, adverts, applications, first and last day."""
     return company_kpis(current_warehouse(spark, source_dir))
 
 
 def advert_popularity_rank_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank adverts by applications within a sector, ties sharing a rank."""
     return advert_popularity_rank(current_warehouse(spark, source_dir))
 
 
 def daily_applications_running_total_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications per company and day with the company's running total up to that day."""
     return daily_applications_running_total(current_warehouse(spark, source_dir))
 
 
 def applications_7day_moving_avg_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily applications and the trailing mean, days without applications counting 0."""
     return applications_7day_moving_avg(current_warehouse(spark, source_dir))
 
 
 def company_month_over_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications per company and month with the previous calendar month's count and the change."""
     return company_month_over_month(current_warehouse(spark, source_dir))
 
 
 def join_snowflake_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per application with company, advert and both calendar roles (unknown day kept)."""
     return join_snowflake(current_warehouse(spark, source_dir))
 
 
 def active_adverts_per_day_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct advert ids open on each day (publication day plus active days)."""
     return active_adverts_per_day(current_warehouse(spark, source_dir))
 
 
 def export_partitioned_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact into year/month folders (unknown days under 0/0); rows per partition."""
     target = workspace.area(spark, "exports", workspace.source_tag(source_dir), "ft_applicants_by_month")
     return export_partitioned_fact(current_warehouse(spark, source_dir), target)
 
 
 def applications_forecast_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily applications per sector for the days after the last application day."""
     return applications_forecast(current_warehouse(spark, source_dir))
 
 
@@ -369,8 +393,10 @@ def applications_by_weekday(wh: Warehouse) -> DataFrame:
 
 
 def adverts_published_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded advert rows and distinct advert ids per publication month, with or without applications."""
     return adverts_published_monthly(current_warehouse(spark, source_dir))
 
 
 def applications_by_weekday_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications per weekday of the application day (1 = Monday), unknown days left out."""
     return applications_by_weekday(current_warehouse(spark, source_dir))
