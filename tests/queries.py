@@ -1,6 +1,14 @@
 """Query name -> library job (spark, source_dir), for tests that compare with reference SQL."""
 
-from starmart.plans import audits, feed, postings_analytics as pa, reports, warehouse, warehouse_analytics as wa
+from starmart.plans import (
+    audits,
+    feed,
+    incremental,
+    postings_analytics as pa,
+    reports,
+    warehouse,
+    warehouse_analytics as wa,
+)
 
 JOBS = {
     "warehouse_full_refresh": warehouse.warehouse_full_refresh,
@@ -39,6 +47,9 @@ JOBS = {
     "company_month_over_month": wa.company_month_over_month_report,
     "active_adverts_per_day": wa.active_adverts_per_day_report,
     "check_foreign_keys": audits.check_foreign_keys_report,
+    "check_key_uniqueness": audits.check_key_uniqueness_report,
+    "assign_surrogate_keys": warehouse.surrogate_key_summary,
+    "incremental_fact_append": incremental.incremental_fact_append,
     "checksum_collisions": audits.checksum_collisions_report,
     "advert_versions": audits.advert_versions_report,
     "dropped_applications_audit": audits.dropped_applications_report,
