@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -228,14 +229,21 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
     return wh, counts
 
 
+_REFRESH_LOCK = threading.Lock()
+
+
 def current_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The written warehouse of ``source_dir``, loading it first if it is missing or stale."""
+    """The written warehouse of ``source_dir``, loading it first if it is missing or stale.
+
+    Jobs of one application that ask at the same time wait for a single load.
+    """
     root = warehouse_root(spark, source_dir)
-    manifest = _read_manifest(spark, root)
-    if (manifest is None or not manifest.get("buckets")
-            or manifest.get("fingerprint") != _fingerprint(spark, source_dir)):
-        wh, _ = full_refresh(spark, source_dir, root)
-        return wh
+    with _REFRESH_LOCK:
+        manifest = _read_manifest(spark, root)
+        if (manifest is None or not manifest.get("buckets")
+                or manifest.get("fingerprint") != _fingerprint(spark, source_dir)):
+            wh, _ = full_refresh(spark, source_dir, root)
+            return wh
     return Warehouse(spark, root, buckets=int(manifest["buckets"]))
 
 
