@@ -43,9 +43,10 @@ class Warehouse:
     """The five written tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, names: dict[str, str] | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, slot: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.slot = slot
+        self.root = f"{root.rstrip('/')}/{slot}" if slot else root.rstrip("/")
         self.names = names or {t: t for t in LOAD_ORDER}
         # Bucket count of the surrogate keys; fixed per warehouse so reloads keep keys.
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -182,7 +183,8 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     return json.dumps({"files": sorted(raw.inputFiles()), "rows": raw.count(), "code": _CODE_VERSION})
 
 
-_MANIFEST_SCHEMA = "fingerprint string, counts string, buckets bigint"
+_MANIFEST_SCHEMA = "fingerprint string, counts string, buckets bigint, slot string"
+_SLOTS = ("a", "b")
 
 
 def _read_manifest(spark: SparkSession, root: str) -> dict | None:
@@ -193,10 +195,12 @@ def _read_manifest(spark: SparkSession, root: str) -> dict | None:
     return row.asDict() if row else None
 
 
-def _write_manifest(wh: Warehouse, fingerprint: str, counts: dict[str, int]) -> None:
-    payload = {"fingerprint": fingerprint, "counts": json.dumps(counts), "buckets": wh.buckets}
-    (wh.spark.createDataFrame([payload]).coalesce(1)
-     .write.mode("overwrite").json(f"{wh.root}/_manifest"))
+def _write_manifest(spark: SparkSession, root: str, wh: Warehouse, fingerprint: str,
+                    counts: dict[str, int]) -> None:
+    payload = {"fingerprint": fingerprint, "counts": json.dumps(counts), "buckets": wh.buckets,
+               "slot": wh.slot}
+    (spark.createDataFrame([payload], _MANIFEST_SCHEMA).coalesce(1)
+     .write.mode("overwrite").json(f"{root}/_manifest"))
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -207,8 +211,12 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                  buckets: int | None = None) -> tuple[Warehouse, dict[str, int]]:
     """Rebuild the warehouse of ``source_dir``'s postings and record a manifest.
 
-    The postings are read by three builders; when they come from a small,
-    narrowly scanned file they are spread once and kept for the load.
+    The five tables are written into the slot that readers do not use, and
+    the manifest naming that slot is written last: readers see either the
+    previous load or the new one, never a mix, and a load that fails leaves
+    the previous warehouse in place. The postings are read by three
+    builders; when they come from a small, narrowly scanned file they are
+    spread once and kept for the load.
     """
     raw = spark.read.parquet(f"{source_dir.rstrip('/')}/postings.parquet")
     small = is_narrow(raw)
@@ -216,16 +224,18 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
     if small:
         postings = postings.persist()
     root = root or warehouse_root(spark, source_dir)
+    manifest = _read_manifest(spark, root)
     if buckets is None:
-        manifest = _read_manifest(spark, root)
         buckets = int(manifest["buckets"]) if manifest and manifest.get("buckets") else None
-    wh = Warehouse(spark, root, buckets=buckets)
+    in_use = manifest.get("slot") if manifest else None
+    slot = _SLOTS[1] if in_use == _SLOTS[0] else _SLOTS[0]
+    wh = Warehouse(spark, root, buckets=buckets, slot=slot)
     try:
         counts = refresh(wh, postings)
     finally:
         if small:
             postings.unpersist()
-    _write_manifest(wh, _fingerprint(spark, source_dir), counts)
+    _write_manifest(spark, root, wh, _fingerprint(spark, source_dir), counts)
     return wh, counts
 
 
@@ -240,11 +250,11 @@ def current_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     root = warehouse_root(spark, source_dir)
     with _REFRESH_LOCK:
         manifest = _read_manifest(spark, root)
-        if (manifest is None or not manifest.get("buckets")
+        if (manifest is None or not manifest.get("buckets") or not manifest.get("slot")
                 or manifest.get("fingerprint") != _fingerprint(spark, source_dir)):
             wh, _ = full_refresh(spark, source_dir, root)
             return wh
-    return Warehouse(spark, root, buckets=int(manifest["buckets"]))
+    return Warehouse(spark, root, buckets=int(manifest["buckets"]), slot=manifest["slot"])
 
 
 def sample_refresh(spark: SparkSession, source_dir: str, postings_sample: int = 20,

@@ -125,3 +125,26 @@ def test_sample_refresh(spark, source, tmp_path):
     counts = warehouse.sample_refresh(spark, source, root=str(tmp_path / "dev"))
     assert counts["dt_date"] == 100 and counts["dt_date_advert"] == 100
     assert 1 <= counts["dt_company"] <= 20
+
+
+def test_failed_refresh_keeps_previous_load(spark, data_dir, tmp_path, monkeypatch):
+    source = os.path.join(data_dir, "sf0.001")
+    root = str(tmp_path / "wh")
+    first, counts = warehouse.full_refresh(spark, source, root=root)
+    before = sorted(tuple(r) for r in first.table("dt_company").collect())
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("lost the fact load")
+
+    monkeypatch.setattr(warehouse, "load_fact", broken)
+    with pytest.raises(RuntimeError):
+        warehouse.full_refresh(spark, source, root=root)
+    manifest = warehouse._read_manifest(spark, root)
+    assert manifest["slot"] == first.slot
+    again = warehouse.Warehouse(spark, root, slot=manifest["slot"])
+    assert sorted(tuple(r) for r in again.table("dt_company").collect()) == before
+    assert again.table("ft_applicants").count() == counts["ft_applicants"]
+    monkeypatch.undo()
+    second, _ = warehouse.full_refresh(spark, source, root=root)
+    assert second.slot != first.slot
+    assert warehouse._read_manifest(spark, root)["slot"] == second.slot
