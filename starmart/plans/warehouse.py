@@ -227,6 +227,11 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
     manifest = _read_manifest(spark, root)
     if buckets is None:
         buckets = int(manifest["buckets"]) if manifest and manifest.get("buckets") else None
+    if buckets is None:
+        # Buckets follow the input size: no more than the postings' scan partitions
+        # (about 128 MB each), and no more than the configured shuffle width.
+        buckets = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                             postings.rdd.getNumPartitions()))
     in_use = manifest.get("slot") if manifest else None
     slot = _SLOTS[1] if in_use == _SLOTS[0] else _SLOTS[0]
     wh = Warehouse(spark, root, buckets=buckets, slot=slot)
