@@ -32,9 +32,12 @@ class KeyedRows:
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
+    """Given bucket count, else the shuffle width capped at the cluster's cores."""
     if buckets:
         return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                      spark.sparkContext.defaultParallelism))
 
 
 def key_rows(df: DataFrame, key: str, buckets: int | None = None, int_keys: bool = True,
