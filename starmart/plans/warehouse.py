@@ -3,8 +3,10 @@
 A load writes the four dimensions first, reads the key maps back from the
 written dimensions and builds the fact from them, so fact keys always point
 at stored rows. Each table's content is replaced (never appended), so a
-rerun after a stop or failure gives the same tables. Row counts per table
-are logged to a small manifest beside the tables.
+rerun after a stop or failure gives the same tables. A managed warehouse
+keeps two slots and a manifest: a refresh fills the slot readers do not use
+and then rewrites the manifest (slot, bucket count, row counts, input
+fingerprint), so readers always see one whole load.
 """
 
 from __future__ import annotations
@@ -49,7 +51,8 @@ class Warehouse:
         self.root = f"{root.rstrip('/')}/{slot}" if slot else root.rstrip("/")
         self.names = names or {t: t for t in LOAD_ORDER}
         # Bucket count of the surrogate keys; fixed per warehouse so reloads keep keys.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                             spark.sparkContext.defaultParallelism))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self.names.get(table, table)}"
