@@ -3,7 +3,6 @@
 All posting lines here are made up for the tests.
 """
 
-from pyspark.sql import functions as F
 
 from starmart.operators.profiling import field_types, json_records, schema_groups
 from starmart.plans.ingest import line_reasons

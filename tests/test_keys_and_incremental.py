@@ -6,7 +6,6 @@ Feed rows and names here are made up for the tests.
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.surrogate import assign_surrogate_keys, key_rows

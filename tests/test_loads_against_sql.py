@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.plans import warehouse, warehouse_analytics as wa
 from starmart.plans.reference_sql import with_warehouse_tables

@@ -3,12 +3,10 @@
 The files, postings and feed rows are made up for the tests.
 """
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import epoch_text_to_day
 from starmart.sources.json_lines import ingest_posting_lines
 from starmart.streaming import feed as sfeed
 from starmart.streaming.ingest import start_posting_ingest

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.plans.warehouse import Warehouse, typed_columns
 from starmart.schemas import TABLES
