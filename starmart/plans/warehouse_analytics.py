@@ -400,3 +400,31 @@ def adverts_published_monthly_report(spark: SparkSession, source_dir: str) -> Da
 def applications_by_weekday_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applications per weekday of the application day (1 = Monday), unknown days left out."""
     return applications_by_weekday(current_warehouse(spark, source_dir))
+
+
+def advert_application_histogram(wh: Warehouse) -> DataFrame:
+    """How many loaded advert rows received 0, 1, 2, ... applications.
+
+    Adverts without applications are counted too (the reports that reach
+    adverts through the fact cannot see them).
+    """
+    per_advert = fact_counts(wh, "advertid")
+    a = wh.table("dt_advert").select("advertid").join(per_advert, "advertid", "left")
+    return a.groupBy(F.coalesce("n", F.lit(0)).alias("applications")).agg(
+        F.count(F.lit(1)).alias("adverts"))
+
+
+def city_applications(wh: Warehouse) -> DataFrame:
+    """Distinct applications per company city, exactly as stored."""
+    j = fact_counts(wh, "companyid").join(wh.table("dt_company").select("companyid", "city"), "companyid")
+    return j.groupBy("city").agg(F.sum("n").alias("applications"))
+
+
+def advert_application_histogram_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many loaded advert rows received 0, 1, 2, ... applications."""
+    return advert_application_histogram(current_warehouse(spark, source_dir))
+
+
+def city_applications_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct applications per company city, exactly as stored."""
+    return city_applications(current_warehouse(spark, source_dir))

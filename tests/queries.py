@@ -57,6 +57,8 @@ JOBS = {
     "top_skills_per_sector": pa.top_skills_per_sector_report,
     "adverts_published_monthly": wa.adverts_published_monthly_report,
     "applications_by_weekday": wa.applications_by_weekday_report,
+    "advert_application_histogram": wa.advert_application_histogram_report,
+    "city_applications": wa.city_applications_report,
     "feed_dedup_deliveries": feed.feed_dedup_deliveries,
     "advert_state_as_of": feed.advert_state_as_of,
     "advert_status_transitions": feed.advert_status_transitions,
