@@ -28,6 +28,14 @@ def feed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int
     return reader.load(landing)
 
 
+def _read_deltas(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All delta partitions written so far (none yet gives no rows)."""
+    try:
+        return spark.read.schema(f"{schema}, batch bigint").parquet(f"{root}/deltas")
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
@@ -74,7 +82,8 @@ def start_daily_applications(stream: DataFrame, root: str, checkpoint: str, **kw
 
 
 def daily_applications(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/deltas").groupBy("day").agg(
+    """Applications per application day over every batch so far."""
+    return _read_deltas(spark, root, "day string, applications bigint").groupBy("day").agg(
         F.sum("applications").cast("bigint").alias("applications"))
 
 
@@ -96,7 +105,9 @@ def start_latest_status(stream: DataFrame, root: str, checkpoint: str, **kw) ->
 
 
 def latest_status(spark: SparkSession, root: str) -> DataFrame:
-    d = spark.read.parquet(f"{root}/deltas")
+    """Latest snapshot per advert over every batch so far."""
+    d = _read_deltas(spark, root, "advert_id string, status string, active_days bigint, title string, "
+                                  "captured_at timestamp, delivery_id bigint")
     return latest_per_key(d, "advert_id", ["captured_at", "delivery_id"], _LATEST_VALUES, "advert_id") \
         .select("advert_id", *_LATEST_VALUES)
 
@@ -127,7 +138,9 @@ def start_late_arrivals(stream: DataFrame, root: str, checkpoint: str, **kw) ->
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/deltas").groupBy("arrival_day").agg(
+    """Deliveries, late deliveries and largest lag per arrival day over every batch so far."""
+    return _read_deltas(spark, root, "arrival_day string, deliveries bigint, late bigint, "
+                                     "max_lag_seconds bigint").groupBy("arrival_day").agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"), F.sum("late").cast("bigint").alias("late"),
         F.max("max_lag_seconds").cast("bigint").alias("max_lag_seconds"))
 

@@ -95,3 +95,9 @@ def test_hourly_watermark_stream(spark, scratch):
     # Hours close only once the watermark passes them; late snapshots are dropped.
     assert all(r.snapshots >= 1 for r in rows)
     assert sum(r.snapshots for r in rows) <= 6
+
+
+def test_readers_before_any_batch(spark, scratch):
+    assert sfeed.daily_applications(spark, scratch).count() == 0
+    assert sfeed.latest_status(spark, scratch).count() == 0
+    assert sfeed.late_arrivals(spark, scratch).count() == 0
