@@ -9,17 +9,27 @@ place in bucket + 1. A rerun with the same bucket count gives every row the
 same key; only identical rows can trade keys. Checks on the values (widths,
 ranges) can ride along in the same pass, so a table is validated before
 anything is written.
+
+Copies of one row share a bucket. When the counting pass shows a bucket far
+above the mean, copies are folded into (row, count) pairs map-side first,
+and their key ranges are expanded in chunks spread over the cluster, so a
+row repeated a third of the table never lands in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PLACE_BITS = 33  # monotonically_increasing_id keeps the row's place in the low 33 bits
 INT_MAX = 2**31 - 1
+# A bucket holding more than this many times the mean (and at least SKEW_FLOOR rows)
+# switches to the copy-safe path; CHUNK_KEYS keys are expanded per task there.
+SKEW_FACTOR = 2.0
+SKEW_FLOOR = 100_000
+CHUNK_KEYS = 1_000_000
 
 
 @dataclass
@@ -29,6 +39,7 @@ class KeyedRows:
     rows: DataFrame
     count: int
     checks: dict = field(default_factory=dict)
+    copy_safe: bool = False
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -40,42 +51,91 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
                       spark.sparkContext.defaultParallelism))
 
 
+def _offsets(spark, stats: list, size: str) -> tuple[DataFrame, int, list]:
+    stats = sorted(stats, key=lambda r: r["_bucket"])
+    offsets, running = [], 0
+    for r in stats:
+        offsets.append((r["_bucket"], running))
+        running += r[size]
+    # One row per bucket: the broadcast is bounded by the bucket count.
+    return spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset bigint"), running, stats
+
+
+def _check_values(stats: list, checks: dict) -> dict:
+    values = {}
+    for i, name in enumerate(checks):
+        vals = [r[f"_c{i}"] for r in stats if r[f"_c{i}"] is not None]
+        values[name] = max(vals) if vals else None
+    return values
+
+
+def _is_skewed(stats: list, factor: float = SKEW_FACTOR, floor: int = SKEW_FLOOR) -> bool:
+    sizes = [r["_n"] for r in stats]
+    if not sizes:
+        return False
+    mean = sum(sizes) / len(sizes)
+    return max(sizes) > max(floor, factor * mean)
+
+
 def key_rows(df: DataFrame, key: str, buckets: int | None = None, int_keys: bool = True,
              checks: dict[str, Column] | None = None) -> KeyedRows:
     """Prepend a dense key column ``key`` (1..N) to ``df``.
 
     ``checks`` maps names to aggregate expressions evaluated over ``df`` in
-    the counting pass (summed over buckets for counts, or max/min as
-    written); their values are returned with the count. Raises before any
-    key is assigned when ``int_keys`` and N does not fit ``int``.
+    the counting pass (the largest value over buckets is returned with the
+    count). Raises before any key is assigned when ``int_keys`` and N does
+    not fit ``int``. When the counting pass finds a bucket far above the
+    mean (many copies of one row), keys are assigned by the copy-safe path
+    of :func:`_key_copies` instead.
     """
     n = _buckets(df, buckets)
     cols = df.columns
-    placed = df.repartition(n, *cols).sortWithinPartitions(*cols)
+    spark = df.sparkSession
     checks = checks or {}
+    placed = df.repartition(n, *cols).sortWithinPartitions(*cols)
     aggs = [F.count(F.lit(1)).alias("_n")] + [expr.alias(f"_c{i}") for i, expr in enumerate(checks.values())]
     stats = placed.groupBy(F.spark_partition_id().alias("_bucket")).agg(*aggs).collect()
-    stats.sort(key=lambda r: r["_bucket"])
-    offsets, running = [], 0
-    for r in stats:
-        offsets.append((r["_bucket"], running))
-        running += r["_n"]
-    if int_keys and running > INT_MAX:
-        raise ValueError(f"{key}: {running} rows do not fit int keys")
-    check_values = {}
-    for i, name in enumerate(checks):
-        vals = [r[f"_c{i}"] for r in stats if r[f"_c{i}"] is not None]
-        check_values[name] = max(vals) if vals else None
-    spark = df.sparkSession
-    # One row per bucket: the broadcast is bounded by the bucket count.
-    off = spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset bigint")
+    off, total, stats = _offsets(spark, stats, "_n")
+    if int_keys and total > INT_MAX:
+        raise ValueError(f"{key}: {total} rows do not fit int keys")
+    check_values = _check_values(stats, checks)
+    if _is_skewed(stats):
+        return KeyedRows(_key_copies(df, key, n, int_keys), total, check_values, copy_safe=True)
     numbered = placed.select(F.spark_partition_id().alias("_bucket"),
                              F.monotonically_increasing_id().alias("_mid"), *cols)
     place = F.col("_mid") - F.shiftleft(F.col("_bucket").cast("bigint"), _PLACE_BITS)
     k = F.col("_offset") + place + 1
     k = k.cast("int") if int_keys else k
     keyed = numbered.join(F.broadcast(off), "_bucket").select(k.alias(key), *cols)
-    return KeyedRows(keyed, running, check_values)
+    return KeyedRows(keyed, total, check_values)
+
+
+def _key_copies(df: DataFrame, key: str, n: int, int_keys: bool, chunk: int = CHUNK_KEYS) -> DataFrame:
+    """Keys when copies of one row would overload a bucket.
+
+    Identical rows are first counted (the map-side combine folds copies
+    before any shuffle), distinct rows are bucketed and numbered by the
+    running sum of their copy counts, and each row's key range is cut into
+    chunks of at most ``chunk`` keys that are spread over the cluster before
+    being expanded into rows.
+    """
+    cols = df.columns
+    spark = df.sparkSession
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")) \
+        .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int"))
+    stats = distinct.groupBy("_bucket").agg(F.sum("_m").alias("_n")).collect()
+    off, _, _ = _offsets(spark, stats, "_n")
+    within = Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = distinct.withColumn("_end", F.sum("_m").over(within)).join(F.broadcast(off), "_bucket")
+    first = F.col("_offset") + F.col("_end") - F.col("_m") + 1
+    pieces = ranged.select(*cols, first.alias("_first"), "_m", F.explode(F.sequence(
+        F.lit(0), ((F.col("_m") - 1) / chunk).cast("bigint"))).alias("_piece"))
+    pieces = pieces.repartition(n, F.xxhash64(*cols, "_piece"))
+    lo = F.col("_first") + F.col("_piece") * chunk
+    hi = F.least(F.col("_first") + F.col("_m") - 1, lo + chunk - 1)
+    keys = pieces.select(*cols, F.explode(F.sequence(lo, hi)).alias("_k"))
+    k = F.col("_k").cast("int") if int_keys else F.col("_k")
+    return keys.select(k.alias(key), *cols)
 
 
 def assign_surrogate_keys(df: DataFrame, key: str, buckets: int | None = None,

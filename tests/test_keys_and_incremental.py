@@ -187,3 +187,17 @@ def test_status_history_update_equals_rebuild(spark, data_dir):
     hist0 = F_.history_from_log(log0)
     hist1, _ = F_.update_status_history(hist0, log0, second)
     assert full.exceptAll(hist1).count() == 0 and hist1.exceptAll(full).count() == 0
+
+
+def test_keys_when_copies_hold_a_third_of_the_rows(spark):
+    distinct = spark.range(0, 600_000).select(F.col("id").alias("a"), (F.col("id") % 11).cast("string").alias("b"))
+    copies = spark.range(0, 300_000).select(F.lit(-1).cast("bigint").alias("a"), F.lit("hot").alias("b"))
+    df = distinct.unionByName(copies)
+    kr = key_rows(df, "k", buckets=8)
+    assert kr.copy_safe and kr.count == 900_000
+    stats = kr.rows.agg(F.min("k"), F.max("k"), F.count("*"), F.count_distinct("k")).first()
+    assert tuple(stats) == (1, 900_000, 900_000, 900_000)
+    assert kr.rows.drop("k").exceptAll(df).count() == 0 and df.exceptAll(kr.rows.drop("k")).count() == 0
+    # The same input gives the same keys again.
+    again = key_rows(df, "k", buckets=8).rows
+    assert again.exceptAll(kr.rows).count() == 0
