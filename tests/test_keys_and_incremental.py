@@ -201,3 +201,24 @@ def test_keys_when_copies_hold_a_third_of_the_rows(spark):
     # The same input gives the same keys again.
     again = key_rows(df, "k", buckets=8).rows
     assert again.exceptAll(kr.rows).count() == 0
+
+
+def test_change_runs_split_a_hot_key_over_partitions(spark):
+    from starmart.operators.history import change_runs, type2_history
+
+    statuses = ["a", "a", "b", "b", "b", "a", "c", "c", "a", "a"]
+    rows = [("H", i, statuses[(i // 3) % len(statuses)]) for i in range(600)]
+    rows += [("A", i, "x" if i < 3 else "y") for i in range(5)] + [("Z", 0, None), ("Z", 1, None), ("Z", 2, "q")]
+    df = spark.createDataFrame(rows, "k string, t int, s string")
+    got = {(r.k, r.t): (r._prev, r._start, r._run) for r in
+           change_runs(df, "k", ["t"], F.col("s"), partitions=7).collect()}
+    want, last = {}, {}
+    for k, t, s in sorted(rows, key=lambda r: (r[0], r[1])):
+        prev, run = last.get(k, (None, 0))
+        start = 1 if k not in last or prev != s else 0
+        want[(k, t)] = (prev if k in last else None, start, run + start)
+        last[k] = (s, run + start)
+    assert got == want
+    hist = type2_history(df, "k", "t", "t", F.col("s"), "s").collect()
+    assert len(hist) == sum(v[1] for v in want.values())
+    assert sum(1 for r in hist if r.is_current) == 3
