@@ -230,8 +230,10 @@ def active_adverts_per_day(wh: Warehouse) -> DataFrame:
     a = wh.table("dt_advert").select("id", "dateadvertid", F.col("activedays").try_cast("int").alias("n")) \
         .where(F.col("n") >= 1)
     a = a.join(F.broadcast(wh.table("dt_date_advert").select("dateadvertid", "day_date")), "dateadvertid")
+    # Distinct intervals first: copies of one advert collapse map-side, and an id's
+    # window then holds at most one row per (publication day, length) pair.
     iv = a.select("id", F.to_date("day_date").alias("s"),
-                  F.date_add(F.to_date("day_date"), F.col("n") - 1).alias("e"))
+                  F.date_add(F.to_date("day_date"), F.col("n") - 1).alias("e")).distinct()
     per_id = Window.partitionBy("id").orderBy("s", "e")
     prev_end = F.max("e").over(per_id.rowsBetween(Window.unboundedPreceding, -1))
     iv = iv.withColumn("_new", F.when(
