@@ -3,6 +3,7 @@
 from starmart.plans import (
     audits,
     feed,
+    identity,
     incremental,
     postings_analytics as pa,
     reports,
@@ -48,6 +49,7 @@ JOBS = {
     "active_adverts_per_day": wa.active_adverts_per_day_report,
     "check_foreign_keys": audits.check_foreign_keys_report,
     "register_report_views": reports.publish_report_views,
+    "company_identity_components": identity.company_identity_components,
     "export_partitioned_fact": wa.export_partitioned_fact_job,
     "check_key_uniqueness": audits.check_key_uniqueness_report,
     "assign_surrogate_keys": warehouse.surrogate_key_summary,
