@@ -12,9 +12,6 @@ SCALES = ["sf0.01", "odd"]
 
 
 def _source(data_dir, scale):
-    if scale == "odd":
-        return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
     return os.path.join(data_dir, scale)
 
 
