@@ -180,10 +180,16 @@ _CODE_VERSION = _code_version()
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Input files and row count of the postings (a footer-only count for Parquet),
-    and the library build."""
-    raw = spark.read.parquet(f"{source_dir.rstrip('/')}/postings.parquet")
-    return json.dumps({"files": sorted(raw.inputFiles()), "rows": raw.count(), "code": _CODE_VERSION})
+    """Number, total size and latest change time of the postings files, and the library build.
+
+    Taken from the file listing alone (no file is opened), so checking a
+    large source costs a listing, not a scan.
+    """
+    files = spark.read.format("binaryFile").load(f"{source_dir.rstrip('/')}/postings.parquet")
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+                    F.max("modificationTime").alias("changed")).first()
+    return json.dumps({"files": row["n"], "bytes": row["bytes"], "changed": str(row["changed"]),
+                       "code": _CODE_VERSION})
 
 
 _MANIFEST_SCHEMA = "fingerprint string, counts string, buckets bigint, slot string"
