@@ -29,22 +29,41 @@ def latest_per_key(df: DataFrame, key: str | Column, order: list[str], values: l
     return g.select(key_name, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+# A key holding more than this many times a partition's share (and at least
+# HOT_KEY_FLOOR rows) is split over range partitions.
+HOT_KEY_FACTOR = 2.0
+HOT_KEY_FLOOR = 100_000
+
+
 def change_runs(df: DataFrame, key: str, order: list[str], value: Column,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, split: bool | None = None) -> DataFrame:
     """Number runs of equal ``value`` per key in ``order``; adds _value, _prev, _start and _run.
 
     A run starts at the first row of a key and wherever the value differs
-    from the previous row's (null-safe). One key may hold a large share of
-    the rows, so the rows are range-partitioned on (key, order) and written
-    to the checkpoint folder, which splits a hot key over several
-    partitions in order. Runs are numbered inside each (partition, key)
-    piece; a table of one row per partition carries the previous value and
-    run count of a key into the next partition.
+    from the previous row's (null-safe). A counting pass finds the largest
+    key; when no key exceeds twice a partition's share, a window per key
+    does the work. Otherwise (or with ``split=True``) the rows are
+    range-partitioned on (key, order) and written to the checkpoint folder,
+    which splits a hot key over several partitions in order; runs are
+    numbered inside each (partition, key) piece and a table of one row per
+    partition carries the previous value and run count of a key into the
+    next partition.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                                  spark.sparkContext.defaultParallelism))
+    if split is None:
+        sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
+            .agg(F.max("_n").alias("top"), F.sum("_n").alias("total")).first()
+        top, total = sizes["top"] or 0, sizes["total"] or 0
+        split = top > max(HOT_KEY_FLOOR, HOT_KEY_FACTOR * total / n)
+    if not split:
+        w = Window.partitionBy(key).orderBy(*order)
+        v = df.withColumn("_value", value).withColumn("_prev", F.lag("_value").over(w))
+        start = (F.row_number().over(w) == 1) | ~F.col("_value").eqNullSafe(F.col("_prev"))
+        v = v.withColumn("_start", start.cast("int"))
+        return v.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    shared_dir(spark)
     ordered = [F.col(key)] + [F.col(c) for c in order]
     v = df.withColumn("_value", value).repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
     v = v.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)

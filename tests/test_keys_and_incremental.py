@@ -211,7 +211,7 @@ def test_change_runs_split_a_hot_key_over_partitions(spark):
     rows += [("A", i, "x" if i < 3 else "y") for i in range(5)] + [("Z", 0, None), ("Z", 1, None), ("Z", 2, "q")]
     df = spark.createDataFrame(rows, "k string, t int, s string")
     got = {(r.k, r.t): (r._prev, r._start, r._run) for r in
-           change_runs(df, "k", ["t"], F.col("s"), partitions=7).collect()}
+           change_runs(df, "k", ["t"], F.col("s"), partitions=7, split=True).collect()}
     want, last = {}, {}
     for k, t, s in sorted(rows, key=lambda r: (r[0], r[1])):
         prev, run = last.get(k, (None, 0))
@@ -219,6 +219,23 @@ def test_change_runs_split_a_hot_key_over_partitions(spark):
         want[(k, t)] = (prev if k in last else None, start, run + start)
         last[k] = (s, run + start)
     assert got == want
+    plain = {(r.k, r.t): (r._prev, r._start, r._run) for r in
+             change_runs(df, "k", ["t"], F.col("s"), split=False).collect()}
+    assert plain == want
     hist = type2_history(df, "k", "t", "t", F.col("s"), "s").collect()
     assert len(hist) == sum(v[1] for v in want.values())
     assert sum(1 for r in hist if r.is_current) == 3
+
+
+def test_change_runs_detect_a_hot_key(spark):
+    from starmart.operators.history import change_runs
+
+    hot = spark.range(0, 300_000).select(F.lit("H").alias("k"), F.col("id").alias("t"),
+                                         (F.col("id") / 1000).cast("int").cast("string").alias("s"))
+    cold = spark.range(0, 2_000).select((F.col("id") % 40).cast("string").alias("k"), F.col("id").alias("t"),
+                                        (F.col("id") % 3).cast("string").alias("s"))
+    df = hot.unionByName(cold)
+    auto = change_runs(df, "k", ["t"], F.col("s"), partitions=8)
+    assert "ExistingRDD" in auto._jdf.queryExecution().executedPlan().toString()
+    plain = change_runs(df, "k", ["t"], F.col("s"), split=False)
+    assert auto.exceptAll(plain).count() == 0 and plain.exceptAll(auto).count() == 0
