@@ -14,7 +14,7 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     # Tests name their own shared folder when the session has none.
     if s.conf.get("spark.checkpoint.dir", None) is None and s.sparkContext.getCheckpointDir() is None:
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starmart-test-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-test-"))
     yield s
 
 
