@@ -2,8 +2,9 @@
 
 Latest-per-key uses ``max_by`` over a composite ordering key, which has a
 partial (map-side) phase, so a key with very many snapshots never lands in
-one task whole. Run detection windows are partitioned by entity, each
-holding that entity's snapshots only.
+one task whole. Run detection uses a window per entity unless one entity
+holds far more than its share of the rows; then that entity is spread over
+range partitions and its runs are stitched across partition edges.
 """
 
 from __future__ import annotations
