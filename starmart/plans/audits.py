@@ -66,8 +66,9 @@ def dropped_applications(wh: Warehouse, staged: DataFrame) -> DataFrame:
     crcs = wh.table("dt_company").select(F.col("firmidcrc32").cast("bigint").alias("_crc")).distinct() \
         .withColumn("_has_company", F.lit(True))
     s = staged.select("advert_id", "firmidcrc32")
-    s = join_dimension(s, ids, "advert_id", "_id", "left")
-    s = join_dimension(s, crcs, "firmidcrc32", "_crc", "left")
+    # Stored row counts bound the distinct key sets, so small dimensions are broadcast.
+    s = join_dimension(s, ids, "advert_id", "_id", "left", wh.table("dt_advert").count())
+    s = join_dimension(s, crcs, "firmidcrc32", "_crc", "left", wh.table("dt_company").count())
     reason = (F.when((F.col("advert_id") == NO_DATA) & F.col("_has_advert").isNull(), "no_advert_id")
               .when(F.col("_has_advert").isNull(), "advert_not_loaded")
               .when(F.col("_has_company").isNull(), "no_company"))
