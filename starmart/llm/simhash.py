@@ -4,17 +4,19 @@ A fingerprint has 64 bits; two documents are linked when their fingerprints
 differ in at most three. To find the links without comparing all pairs, a
 covering code supplies anchor points: the first 46 bits are read as two words
 of the perfect binary Golay code of length 23, whose code words lie within 3
-bits of every 23-bit value. Each fingerprint has exactly one home anchor within
-that radius. If two fingerprints differ in at most t bits, the second one lies
-within the radius plus t of the first one's home. So every fingerprint is
-replicated to each anchor that near to it, and meets there the fingerprints at
-home. Only distinct fingerprints are compared, and documents are never
-gathered by anchor, so thousands of copies cost no more than one document.
+bits of every 23-bit value, the covering radius. Between two fingerprints that
+differ in at most 3 bits there is a point 1 bit from the one and 2 from the other,
+and the anchor of that point lies within the radius plus 1 of the one and the
+radius plus 2 of the other. So every fingerprint is replicated to all anchors
+within the radius plus its share of the threshold, and those that meet at an anchor
+are compared. That takes about 70 rows for each distinct fingerprint, however many
+there are; copies of a text share one fingerprint and add nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import combinations, repeat
 
 import numpy as np
@@ -34,9 +36,10 @@ SEED = 42
 # The binary Golay code: word length, covering radius, generator x^11+x^10+x^6+x^5+x^4+x^2+1.
 LENGTH, RADIUS, GENERATOR = 23, 3, 0b110001110101
 CHECK_BITS = 11
-ANCHOR_BITS = 2 * (LENGTH - CHECK_BITS)
 # Shingles whose bits are counted at once, so a very long text needs little memory.
 BLOCK = 1 << 14
+# Fingerprints whose anchors are worked out at once.
+ROWS_AT_ONCE = 1000
 
 
 def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -72,6 +75,7 @@ def _check_bits(values: np.ndarray) -> np.ndarray:
     return rest
 
 
+@lru_cache(maxsize=4)
 def _flips(beyond: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """How to reach code words: per number of bits beyond the radius, 0 to ``beyond``,
     a table of bit flips by check bits, and which of its entries are filled."""
@@ -111,46 +115,30 @@ def near_anchors(prints: np.ndarray, beyond: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(rows), np.concatenate(anchors)
 
 
-def _occupied(homes: DataFrame) -> np.ndarray:
-    """One bit per anchor that is somebody's home: 2 MB, whatever the number of documents."""
-    parts = homes.groupBy(F.shiftright("anchor", 15).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("anchor").bitwiseAND(32767)).alias("bits"))
-    bits = np.zeros((1 << ANCHOR_BITS - 15, 4096), np.uint8)
-    for row in parts.collect():
-        bits[row.part] = np.frombuffer(row.bits, np.uint8)
-    return bits.reshape(-1)
-
-
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(node, low) for all pairs of distinct fingerprints that differ in 1 to ``max_bits`` bits.
 
-    ``prints`` has one row for each distinct value of column ``fingerprint``.
+    ``prints`` has one row for each distinct value of column ``fingerprint``. A pair may come more than once.
     """
 
-    @F.pandas_udf("int")
-    def home(values: pd.Series) -> pd.Series:
-        return pd.Series(near_anchors(values.to_numpy(), 0)[1].astype(np.int32))
-
-    homes = prints.select("fingerprint", home("fingerprint").alias("anchor")).checkpoint(eager=True)
-    occupied = prints.sparkSession.sparkContext.broadcast(_occupied(homes))
+    def placed(name: str, beyond: int) -> DataFrame:
+        @F.pandas_udf("array<int>")
+        def anchors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for values in batches:
+                found = []
+                for start in range(0, len(values), ROWS_AT_ONCE):
+                    part = values.to_numpy()[start:start + ROWS_AT_ONCE]
+                    row, anchor = near_anchors(part, beyond)
+                    order = np.argsort(row, kind="stable")
+                    found += np.split(anchor[order].astype(np.int32),
+                                      np.searchsorted(row[order], np.arange(1, len(part))))
+                yield pd.Series(found, dtype=object)
 
-    @F.pandas_udf("array<int>")
-    def visits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for values in batches:
-            found = []
-            for start in range(0, len(values), 1000):
-                part = values.to_numpy()[start:start + 1000]
-                row, anchor = near_anchors(part, max_bits)
-                used = occupied.value[anchor >> 3] >> (anchor & 7) & 1 == 1
-                row, anchor = row[used], anchor[used].astype(np.int32)
-                order = np.argsort(row, kind="stable")
-                found += np.split(anchor[order], np.searchsorted(row[order], np.arange(1, len(part))))
-            yield pd.Series(found, dtype=object)
+        return prints.select(F.col("fingerprint").alias(name), F.explode(anchors("fingerprint")).alias("anchor"))
 
-    guests = homes.select(F.col("fingerprint").alias("node"), F.explode(visits("fingerprint")).alias("anchor"))
-    near = F.bit_count(F.col("node").bitwiseXOR(F.col("low"))) <= max_bits
-    return homes.select("anchor", F.col("fingerprint").alias("low")).join(guests, "anchor").where(
-        (F.col("low") < F.col("node")) & near).select("node", "low")
+    differ = F.bit_count(F.col("node").bitwiseXOR(F.col("low")))
+    near, far = placed("low", max_bits // 2), placed("node", max_bits - max_bits // 2)
+    return near.join(far, "anchor").where((F.col("low") < F.col("node")) & (differ <= max_bits)).select("node", "low")
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -168,7 +156,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     text = F.col(text_column)
     found = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"),
                              fingerprints(shingle_words)(text).alias("fingerprint")).checkpoint(eager=True)
-    prints = found.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = found.groupBy("fingerprint").agg(F.min("id").alias("first_id")).repartition(tasks, "fingerprint")
     roots = star_roots(fingerprint_links(prints.select("fingerprint"), max_bits))
     rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
