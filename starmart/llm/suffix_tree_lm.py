@@ -33,7 +33,7 @@ DEPTH = 5
 # A context needs this share of all characters before it, which bounds the tree, whatever the corpus.
 LEAST_SHARE = 2.0 ** -17
 # Divergence from the longest known ending, in nats, times the context's count.
-LEAST_DIVERGENCE = 30.0
+LEAST_DIVERGENCE = 8.0
 # Frequent words sent to all tasks.
 MOST_SENT_WORDS = 1 << 18
 # Stretches of text that are scored side by side.
