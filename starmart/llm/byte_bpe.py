@@ -1,13 +1,14 @@
 """Byte-level BPE: texts to token ids and back.
 
 The merge list is compiled into a finite-state transducer that reads a piece of
-text byte by byte and writes tokens as soon as no later byte can change them. It
-rests on two facts. Merging splits a text into the one token sequence in which
-every two neighbours hold their boundary, that is, no merge reaches across it
-before both sides are complete. And a token that is still open must start where
-the bytes read since could begin some token, so only few starts are possible and
-the tokens that all of them share are final. A state holds what is not final yet.
-States and their steps are worked out when first needed and then looked up.
+text and writes tokens as soon as no later byte can change them. It rests on two
+facts. Merging splits a text into the one token sequence in which every two
+neighbours hold their boundary, that is, no merge reaches across it before both
+sides are complete. And a token that is still open must start where the bytes
+read since could begin some token, so only few starts are possible, and the tokens
+that all of them share are final. A state is the last final token with the bytes
+read since, and its output the token that ends there. States are worked out when
+first needed and then looked up.
 
 Decoding is a stream as well: bytes of an unfinished character wait for the next ids.
 """
@@ -33,22 +34,13 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text into pieces; no token reaches across two pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Worked-out states and known pieces are forgotten beyond these numbers, to bound memory.
-MOST_STATES = 100_000
-MOST_PIECES = 400_000
+MOST_STATES = 150_000
+MOST_PIECES = 200_000
+# Bytes read ahead before tokens are written; more where no token is final by then.
+LOOKAHEAD = 64
 NEVER = float("inf")
 
 
-class State:
-    """Tokens not final yet: for each byte read since the last final token, the token that ends there."""
-
-    __slots__ = ("before", "ends", "rest", "steps")
-
-    def __init__(self, before: bytes | None, ends: tuple[bytes, ...]):
-        self.before, self.ends = before, ends
-        self.steps: dict[int, tuple[State, bytes]] = {}
-        self.rest: bytes | None = None
-
-
 class Transducer(dict):
     """Maps a piece of text to its token ids, packed as little-endian 32-bit integers."""
 
@@ -56,14 +48,16 @@ class Transducer(dict):
         super().__init__()
         self.ranks = ranks
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.tokens = {token: token for token in ranks}
+        # Length of the longest token with the same last three bytes.
+        self.reach: dict[bytes, int] = {}
+        for token in ranks:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
         self.openings = {token[:n] for token in ranks for n in range(len(token))}
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        self.start = State(None, ())
-        self.states = {(None, ()): self.start}
         self.held: dict[tuple[bytes, bytes], bool] = {}
+        self.states: dict[bytes | tuple[bytes, bytes], bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge makes ``token``."""
@@ -103,56 +97,62 @@ class Transducer(dict):
             self.held[left, right] = known
         return known
 
-    def step(self, state: State, byte: int) -> tuple[State, bytes]:
-        """Work out where ``byte`` leads, and the ids that become final with it."""
-        ends, before, ranks = state.ends, state.before, self.ranks
-        # The bytes that are not final, rebuilt from the tokens that end at each.
-        tail = bytes([*[end[-1] for end in ends], byte])
-        for start in range(len(tail)):
-            token = tail[start:]
-            if token in ranks:
-                left = ends[start - 1] if start else before
-                if left is None or self.holds(left, token):
-                    break
-        ends = (*ends, token)
-        # Where an open token may start; going back along the tokens, all starts meet at what is final.
-        starts = {start for start in range(len(ends) + 1) if tail[start:] in self.openings}
+    def ending(self, before: bytes, read: bytes) -> bytes:
+        """The token that ends the bytes ``read`` after the final token ``before``."""
+        state = (before, read) if before else read
+        if (known := self.states.get(state)) is None:
+            token = self.tokens.get
+            for start in range(max(0, len(read) - self.reach.get(read[-3:], 2)), len(read)):
+                if known := token(read[start:]):
+                    left = self.ending(before, read[:start]) if start else before
+                    if not left or self.holds(left, known):
+                        break
+            self.states[state] = known
+        return known
+
+    def final(self, before: bytes, read: bytes) -> int:
+        """How many of the bytes ``read`` belong to tokens that no later byte can change."""
+        # An open token starts at one of these; going back along the tokens, all starts meet at what is final.
+        starts = {start for start in range(len(read) + 1) if read[start:] in self.openings}
         while len(starts) > 1:
             last = max(starts)
             starts.remove(last)
-            starts.add(last - len(ends[last - 1]))
-        final = starts.pop()
-        out = self.written(ends, final) if final else b""
-        key = (ends[final - 1] if final else before, ends[final:])
-        if (known := self.states.get(key)) is None:
-            known = self.states[key] = State(*key)
-        state.steps[byte] = known, out
-        return known, out
-
-    def written(self, ends: tuple[bytes, ...], upto: int) -> bytes:
-        """Ids of the tokens that lead to position ``upto``."""
+            starts.add(last - len(self.ending(before, read[:last])))
+        return starts.pop()
+
+    def split(self, before: bytes, read: bytes) -> list[bytes]:
+        """The tokens that make up ``read``."""
         out = []
-        while upto:
-            out.append(self.packed[ends[upto - 1]])
-            upto -= len(ends[upto - 1])
-        return b"".join(reversed(out))
+        while read:
+            out.append(self.ending(before, read))
+            read = read[:-len(out[-1])]
+        return out[::-1]
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self.states) > MOST_STATES:
-            self.forget()
-        state, out = self.start, []
-        for byte in piece.encode():
-            state, ids = state.steps.get(byte) or self.step(state, byte)
-            if ids:
-                out.append(ids)
-        if state.rest is None:
-            state.rest = self.written(state.ends, len(state.ends))
-        ids = b"".join(out) + state.rest
-        if len(self) >= MOST_PIECES:
+        if len(self) >= MOST_PIECES // 2:
+            # Pieces that come again are taken over from the older half.
+            self.older = dict(self)
             self.clear()
-        self[piece] = ids
+        ids = self.older.get(piece) or self.encode(piece)
+        if len(piece) <= LOOKAHEAD:
+            self[piece] = ids
         return ids
 
+    def encode(self, piece: str) -> bytes:
+        if len(self.states) + len(self.held) > MOST_STATES:
+            self.states.clear()
+            self.held.clear()
+        rest, before, ahead, out = piece.encode(), b"", LOOKAHEAD, []
+        while len(rest) > ahead:
+            for n in range(1, ahead):
+                self.ending(before, rest[:n])
+            if size := self.final(before, rest[:ahead]):
+                out += self.split(before, rest[:size])
+                rest, before, ahead = rest[size:], out[-1], LOOKAHEAD
+            else:
+                ahead *= 2
+        return b"".join(map(self.packed.__getitem__, out + self.split(before, rest)))
+
 
 def read_ranks(ranks: bytes) -> dict[bytes, int]:
     """Tokens and their ids from the lines of a rank file."""
@@ -189,38 +189,48 @@ def rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
+def decoded_text(ids: bytes | None, table: list[bytes]) -> str:
+    """Text of packed ids."""
+    return "".join(decode_stream(np.frombuffer(ids or b"", "<u4").tolist(), table))
+
+
 def encode_documents(documents: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
-    """``row`` (the document as it came) and ``ids``: its tokens as packed little-endian 32-bit integers.
+    """``row`` (the document as it came), ``ids`` and ``decoded``.
 
-    Null and empty texts have no tokens. Text that spells a special token is ordinary text.
+    ``ids`` are its tokens as packed little-endian 32-bit integers, and ``decoded`` is the text that these
+    give back, worked out in the same pass. Null and empty texts have no tokens. Text that spells a special
+    token is ordinary text.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = compiled(shared.value)
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, table = compiled(shared.value), token_table(shared.value)
         for texts in batches:
-            yield texts.map(encoder)
+            ids = texts.map(encoder)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda x: decoded_text(x, table))})
 
-    return documents.select(F.struct("*").alias("row"), encode.asNondeterministic()(text_column).alias("ids"))
+    found = documents.select(F.struct("*").alias("row")).withColumn(
+        "found", encode.asNondeterministic()(F.col("row")[text_column]))
+    return found.select("row", "found.ids", "found.decoded")
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes, ids_column: str = "ids") -> DataFrame:
-    """Add ``decoded``, the text of packed ids; null ids give an empty text."""
+    """Add ``decoded``, the text of packed ids that were stored; null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = token_table(shared.value)
         for packed in batches:
-            yield packed.map(lambda ids: "".join(decode_stream(np.frombuffer(ids or b"", "<u4").tolist(), table)))
+            yield packed.map(lambda ids: decoded_text(ids, table))
 
     return encoded.withColumn("decoded", decode.asNondeterministic()(ids_column))
 
 
 def token_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Number of tokens and digests of ids and decoded text of each document."""
-    done = decode_documents(encode_documents(documents.select("doc_id", "text"), ranks), ranks)
+    done = encode_documents(documents.select("doc_id", "text"), ranks)
     return done.select("row.doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -33,7 +33,6 @@ def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    ranks = byte_bpe.rank_file()
-    done = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    done = byte_bpe.encode_documents(docs, byte_bpe.rank_file())
     return done.select("row.doc_id", "row.source", "row.lang", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
                        "ids", (F.col("decoded") == F.coalesce("row.text", F.lit(""))).alias("restored"))

@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.words import shards
@@ -35,7 +35,9 @@ LEAST_SHARE = 2.0 ** -17
 # Divergence from the longest known ending, in nats, times the context's count.
 LEAST_DIVERGENCE = 8.0
 # Frequent words sent to all tasks.
-MOST_SENT_WORDS = 1 << 18
+MOST_SENT_WORDS = 1 << 17
+# Distinct words that a task counts before it passes them on.
+MOST_HELD_WORDS = 200_000
 # Stretches of text that are scored side by side.
 LANES = 4096
 
@@ -171,12 +173,14 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """(word, n) over all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter()
         for batch in batches:
-            for shard in shards(batch.text):
-                counts = Counter()
-                for text in shard:
-                    counts.update(text_words(text))
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            for text in batch.text:
+                counts.update(text_words(text))
+                if len(counts) > MOST_HELD_WORDS:
+                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    counts = Counter()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     return documents.select(F.col(text_column).alias("text")).mapInPandas(count, "word binary, n bigint").groupBy(
         "word").agg(F.sum("n").alias("n"))
@@ -198,33 +202,40 @@ def frequent_words(words: DataFrame, most: int) -> dict[bytes, int]:
     return dict(zip(map(bytes, rows.word), rows.n.tolist(), strict=True))
 
 
-def word_scores(documents: DataFrame, training: DataFrame, text_column: str = "text",
+def score_texts(documents: DataFrame, training: DataFrame, text_column: str = "text",
                 most_sent: int = MOST_SENT_WORDS) -> DataFrame:
-    """``row``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` of each document.
+    """Each document by the suffix tree and by single words, both learned from ``training``.
 
-    A token is a word in lower case or the end of a text. Its chance is its count in the training texts plus
-    one, divided by all their tokens and distinct tokens plus one; ``n_known`` tokens occur there.
+    Returns ``row`` (the document without its text), ``score`` and ``base_score`` (log10 probabilities),
+    ``n_tokens``, ``n_known`` and ``train_tokens``. A token is a word in lower case or the end of a text. For
+    ``base_score`` its chance is its count in the training texts plus one, divided by all their tokens and
+    distinct tokens plus one; ``n_known`` tokens occur there. A null text is an empty one.
     """
+    shared_dir(documents.sparkSession)
     words = count_words(training, text_column).checkpoint(eager=True)
     known = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     ends = training.count()
     tokens, kinds = known.n + ends, known.kinds + (ends > 0)
-    shared = documents.sparkSession.sparkContext.broadcast(frequent_words(words, most_sent))
     scale = float(np.log10(tokens + kinds + 1))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (frequent_words(words, most_sent), tuple(learn_tree(training, text_column))))
 
-    @F.pandas_udf("n_tokens bigint, n_known bigint, logs double, rare array<struct<word:binary,times:bigint>>")
+    @F.pandas_udf("score double, n_tokens bigint, n_known bigint, logs double, "
+                  "rare array<struct<word:binary,times:bigint>>")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        frequent = shared.value
+        frequent, tree = shared.value[0], Tree(*shared.value[1])
         for texts in batches:
             rows = []
             for text in texts:
                 found = text_words(text)
                 counts = np.fromiter(map(frequent.get, found, repeat(0)), np.int64, len(found))
-                rare = Counter(w for w, n in zip(found, counts.tolist(), strict=True) if not n)
+                rare = Counter(found[i] for i in np.flatnonzero(counts == 0).tolist())
                 rows.append((len(found) + 1, np.count_nonzero(counts) + (ends > 0),
                              np.log10(counts[counts > 0] + 1).sum() + np.log10(ends + 1),
                              [{"word": w, "times": n} for w, n in rare.items()]))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "rare"])
+            out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "rare"])
+            out.insert(0, "score", np.concatenate([tree.score(shard) for shard in shards(texts)]))
+            yield out
 
     text = F.col("row")[text_column]
     # The same text has the same rare words, so its hash can stand for the row.
@@ -235,32 +246,16 @@ def word_scores(documents: DataFrame, training: DataFrame, text_column: str = "t
         words, "word").groupBy("key", "word").agg(F.max(F.struct("times", "n")).alias("at"))
     sums = rare.groupBy("key").agg(F.sum("at.times").alias("more"),
                                    F.sum(F.col("at.times") * F.log10(F.col("at.n") + 1)).alias("more_logs"))
-    nothing: Column = F.lit(0)
+    nothing = F.lit(0)
     return found.join(sums, "key", "left").select(
-        "row", "found.n_tokens", (F.col("found.n_known") + F.coalesce("more", nothing)).alias("n_known"),
+        "row", "found.score", "found.n_tokens", (F.col("found.n_known") + F.coalesce("more", nothing)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("found.logs") + F.coalesce("more_logs", nothing) - F.col("found.n_tokens") * scale).alias("base_score"))
 
 
-def tree_scores(documents: DataFrame, tree: Tree, text_column: str = "text") -> DataFrame:
-    """Add ``score``, the log10 probability of each text; a null text is an empty one."""
-    model = documents.sparkSession.sparkContext.broadcast(tuple(tree))
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tree = Tree(*model.value)
-        for texts in batches:
-            yield pd.Series(np.concatenate([tree.score(shard) for shard in shards(texts)]))
-
-    return documents.withColumn("score", score.asNondeterministic()(text_column))
-
-
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores of every document by the tree and by single words, learned from six sevenths of them."""
-    shared_dir(spark)
     fold = F.crc32(F.col("doc_id").cast("string")) % 7
     documents = read_source(spark, source_dir, "documents").select("doc_id", "text")
-    training = documents.where(fold != 2)
-    scored = tree_scores(documents.withColumn("held_out", F.coalesce(fold == 2, F.lit(False))), learn_tree(training))
-    done = word_scores(scored, training)
-    return done.select("row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "row.score")
+    scored = score_texts(documents.withColumn("held_out", F.coalesce(fold == 2, F.lit(False))), documents.where(fold != 2))
+    return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 # Characters of text that are worked on at once, so memory doesn't depend on Spark's batch size.
-SHARD_CHARS = 4_000_000
+SHARD_CHARS = 1_000_000
 
 
 def shards(texts: Iterable[str | None], most_chars: int = SHARD_CHARS) -> Iterator[list[str | None]]:
