@@ -145,7 +145,7 @@ def best_container(blocks: list[Block]) -> str | None:
 
 def text_in(blocks: list[Block], path: str | None) -> str:
     """Blocks within a container, with an empty line between them."""
-    return "\n\n".join(b.text for b in blocks if path and f"{b.container}/".startswith(f"{path}/"))
+    return "\n\n".join(b.text for b in blocks if path is not None and f"{b.container}/".startswith(f"{path}/"))
 
 
 def extract_text(html: str | None, path: str | None) -> str:
