@@ -16,11 +16,14 @@ def key_violations(df: DataFrame, key: str, label: str) -> DataFrame:
 
 def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
                  label: str) -> DataFrame:
-    """One row (relationship, orphan_rows): child rows whose key has no parent (nulls included)."""
+    """One row (relationship, orphan_rows): child rows whose key has no parent (nulls included).
+
+    Child rows are counted per key before the join, so a hot key is one row there.
+    """
     parents = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    orphans = child.select(F.col(child_key).alias("_ck")).join(
-        parents, F.col("_ck") == F.col("_pk"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+    counts = child.groupBy(F.col(child_key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = counts.join(parents, F.col("_ck") == F.col("_pk"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
         F.lit(label).alias("relationship"), "orphan_rows")
 
 

@@ -1,11 +1,10 @@
-"""Key lookups against dimensions, with a size-checked broadcast and hot-key split.
+"""Key lookups against dimensions, with a broadcast only where its size is checked.
 
-A dimension is broadcast only when its row count is known to be under a
-limit. Otherwise the join shuffles both sides; keys that hold a large share
-of the fact (a firm with a tenth of all postings, the placeholder of
-postings without an advert) are found from a sample and joined separately
-against a broadcast of just their dimension rows, so no task receives a hot
-key whole.
+A dimension is sent to every task when both its row count and the bytes of its
+columns are under a limit. Otherwise both sides are shuffled once. Spark then
+splits the partitions of a hot key (a firm with a tenth of all postings, the
+placeholder of postings without an advert) over several tasks, which these
+inner and left joins allow, so the fact is read once whatever its skew.
 """
 
 from __future__ import annotations
@@ -13,54 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped whole to every task.
+# Largest dimension, in rows and in bytes of text, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
-# A key is hot when it holds at least this share of a sample of the fact.
-HOT_SHARE = 0.001
-SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
+BROADCAST_BYTE_LIMIT = 200_000_000
 
 
 def maybe_broadcast(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``rows`` (a checked count) is at most ``limit``."""
-    if rows is not None and rows <= limit:
-        return F.broadcast(dim)
-    return dim
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION,
-             limit: int = MAX_HOT_KEYS, seed: int = 17) -> list:
-    """Keys holding at least ``share`` of a sample of ``df`` (at most ``limit`` of them)."""
-    sample = df.select(key).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.count()
-    if total == 0:
-        return []
-    hot = counts.where((F.col("_n") >= max(2, share * total)) & F.col(key).isNotNull()) \
-        .orderBy(F.col("_n").desc()).limit(limit)
-    return [r[0] for r in hot.collect()]
+    """Hint a broadcast when ``rows`` (a checked count) is at most ``limit`` and the texts are small enough."""
+    if rows is None or rows > limit:
+        return dim
+    texts = [F.sum(F.octet_length(c)) for c, kind in dim.dtypes if kind == "string"]
+    size = sum(n or 0 for n in dim.agg(*texts).first()) if texts else 0
+    return F.broadcast(dim) if size <= BROADCAST_BYTE_LIMIT else dim
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
                    dim_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``fact_key == dim_key``; all dimension columns are kept.
-
-    Broadcasts a dimension of checked size; otherwise splits hot fact keys off
-    into a broadcast join against their own dimension rows and shuffles the rest.
-    """
-    def cond(f: DataFrame, d: DataFrame):
-        return f[fact_key] == d[dim_key]
-
-    if dim_rows is not None and dim_rows <= limit:
-        d = F.broadcast(dim)
-        return fact.join(d, cond(fact, d), how)
-    hot = hot_keys(fact, fact_key)
-    if not hot:
-        return fact.join(dim, cond(fact, dim), how)
-    is_hot = F.col(fact_key).isin(hot)
-    hot_dim = F.broadcast(dim.where(F.col(dim_key).isin(hot)))
-    cold_dim = dim.where(~F.col(dim_key).isin(hot))
-    hot_fact = fact.where(is_hot)
-    cold_fact = fact.where(~is_hot | F.col(fact_key).isNull())
-    return hot_fact.join(hot_dim, cond(hot_fact, hot_dim), how).unionByName(
-        cold_fact.join(cold_dim, cond(cold_fact, cold_dim), how))
+    """Join ``fact`` to ``dim`` on ``fact_key == dim_key``; all dimension columns are kept."""
+    dim = maybe_broadcast(dim, dim_rows, limit)
+    return fact.join(dim, fact[fact_key] == dim[dim_key], how)

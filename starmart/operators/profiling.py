@@ -68,7 +68,8 @@ def field_types(records: DataFrame, group: str, record: str = "r") -> DataFrame:
             .checkpoint(eager=True)
     if found is None:
         return records.sparkSession.createDataFrame([], f"{group} string, field_path string, value_type string")
-    return found.select(group, "field_path", "value_type")
+    # A name that holds a dot can spell the same path as a nested field.
+    return found.select(group, "field_path", "value_type").distinct()
 
 
 def schema_groups(types: DataFrame, group: str) -> DataFrame:

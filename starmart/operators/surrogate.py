@@ -19,6 +19,7 @@ row repeated a third of the table never lands in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,13 +43,14 @@ class KeyedRows:
     copy_safe: bool = False
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    """Given bucket count, else the shuffle width capped at the cluster's cores."""
-    if buckets:
-        return buckets
-    spark = df.sparkSession
-    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                      spark.sparkContext.defaultParallelism))
+def key_buckets(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows.
+
+    The number follows the rows alone, so keys are the same on any cluster. Buckets and
+    rows per bucket both grow with the root: 20 of 20,000 for 400 thousand rows, 3,000
+    of 3 million for 10 billion.
+    """
+    return 1 + isqrt(rows) // 32
 
 
 def _offsets(spark, stats: list, size: str) -> tuple[DataFrame, int, list]:
@@ -88,7 +90,7 @@ def key_rows(df: DataFrame, key: str, buckets: int | None = None, int_keys: bool
     mean (many copies of one row), keys are assigned by the copy-safe path
     of :func:`_key_copies` instead.
     """
-    n = _buckets(df, buckets)
+    n = buckets or key_buckets(df.count())
     cols = df.columns
     spark = df.sparkSession
     checks = checks or {}

@@ -65,15 +65,15 @@ def dropped_applications(wh: Warehouse, staged: DataFrame) -> DataFrame:
     ids = wh.table("dt_advert").select(F.col("id").alias("_id")).distinct().withColumn("_has_advert", F.lit(True))
     crcs = wh.table("dt_company").select(F.col("firmidcrc32").cast("bigint").alias("_crc")).distinct() \
         .withColumn("_has_company", F.lit(True))
-    s = staged.select("advert_id", "firmidcrc32")
+    s = staged.groupBy("advert_id", "firmidcrc32").agg(F.count(F.lit(1)).alias("_n"))
     # Stored row counts bound the distinct key sets, so small dimensions are broadcast.
     s = join_dimension(s, ids, "advert_id", "_id", "left", wh.table("dt_advert").count())
     s = join_dimension(s, crcs, "firmidcrc32", "_crc", "left", wh.table("dt_company").count())
     reason = (F.when((F.col("advert_id") == NO_DATA) & F.col("_has_advert").isNull(), "no_advert_id")
               .when(F.col("_has_advert").isNull(), "advert_not_loaded")
               .when(F.col("_has_company").isNull(), "no_company"))
-    return s.select(reason.alias("reason")).where(F.col("reason").isNotNull()).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("applications"))
+    return s.select(reason.alias("reason"), "_n").where(F.col("reason").isNotNull()).groupBy("reason").agg(
+        F.sum("_n").alias("applications"))
 
 
 def unknown_day_causes(wh: Warehouse) -> DataFrame:

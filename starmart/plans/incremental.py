@@ -20,11 +20,13 @@ from starmart.functions.dates import CALENDAR_START, epoch_text_to_date, in_cale
 from starmart.functions.keys import NO_DATA, natural_key
 from starmart.functions.text import join_list
 from starmart.operators.history import latest_per_key
+from starmart.operators.lookup import join_dimension
 from starmart.operators.surrogate import assign_surrogate_keys
 from starmart.plans import model
 from starmart.plans.feed import SNAPSHOT_ORDER, snapshots
-from starmart.schemas import POSTING_SCHEMA
+from starmart.schemas import POSTING_COLUMNS
 from starmart.sources.tables import overwrite_parquet, read_source
+from starmart.sources.versions import Versions
 
 COMPANY_COLUMNS = ["companyid", "firmidcrc32", "city", "company", "sector"]
 ADVERT_COLUMNS = ["advertid", "dateadvertid", "publicationdatetime", "id", "activedays", "applyurl",
@@ -133,94 +135,134 @@ def append_new_applications(spark: SparkSession, feed_run: DataFrame, sink: str)
     return added
 
 
-def fresh_area(spark: SparkSession, source_dir: str, name: str) -> str:
-    """A new folder for one run of a job (its sinks and progress records)."""
-    return workspace.area(spark, "runs", workspace.source_tag(source_dir), f"{name}-{uuid.uuid4().hex[:12]}")
+def state_area(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The folder where a job keeps its results and progress for a source."""
+    return workspace.area(spark, "state", workspace.source_tag(source_dir), name)
 
 
 # ---------------------------------------------------------------- jobs (spark, source_dir)
 
 def incremental_company_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the postings' companies into the stored company dimension and write it."""
+    """Merge the postings' companies into the stored company dimension and publish it."""
     merged = merge_companies(read_source(spark, source_dir, "loaded_companies"),
                              read_source(spark, source_dir, "postings"))
-    target = fresh_area(spark, source_dir, "dt_company_merged")
+    versions = Versions(spark, state_area(spark, source_dir, "dt_company"))
+    target = versions.new_folder()
     overwrite_parquet(merged, target)
+    versions.publish({"dt_company": target})
     return spark.read.parquet(target)
 
 
 def incremental_advert_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the feed's latest advert snapshots into the stored advert dimension."""
+    """Upsert the feed's latest advert snapshots into the stored advert dimension.
+
+    The table and the deliveries applied to it are published together.
+    """
     feed = read_source(spark, source_dir, "posting_feed")
     out = upsert_adverts(read_source(spark, source_dir, "loaded_adverts"), feed)
-    target = fresh_area(spark, source_dir, "dt_advert_upserted")
+    versions = Versions(spark, state_area(spark, source_dir, "dt_advert"))
+    target = versions.new_folder()
     overwrite_parquet(out, f"{target}/rows")
-    feed.select("delivery_id").distinct().write.mode("overwrite").parquet(f"{target}/_applied")
+    overwrite_parquet(feed.select("delivery_id").distinct(), f"{target}/applied")
+    versions.publish({"dt_advert": f"{target}/rows", "applied": [f"{target}/applied"]})
     return spark.read.parquet(f"{target}/rows")
 
 
 def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the feed's applications once each, in arrival order, into a new sink."""
-    sink = fresh_area(spark, source_dir, "fact_append")
+    """Append the feed's applications once each to the source's sink, whichever runs came before."""
+    sink = state_area(spark, source_dir, "applications")
     append_new_applications(spark, read_source(spark, source_dir, "posting_feed"), sink)
     return spark.read.parquet(f"{sink}/rows")
 
 
-def apply_feed(spark: SparkSession, feed: DataFrame, companies: DataFrame, adverts: DataFrame,
-               state: str, out: str) -> DataFrame:
-    """Apply a run of feed deliveries to the warehouse.
-
-    Writes the merged company and upserted advert dimensions under ``out``
-    and appends the run's new applications, keyed above the stored fact keys,
-    to the append-only fact under ``state`` (which also keeps the run's
-    progress). Returns per table its rows and the rows this run added.
-    """
-    postings = feed.select(*[f.name for f in POSTING_SCHEMA.fields])
-    merged = merge_companies(companies, postings)
-    overwrite_parquet(merged, f"{out}/dt_company")
-    companies = spark.read.parquet(f"{out}/dt_company")
-    upserted = upsert_adverts(adverts, feed)
-    overwrite_parquet(upserted, f"{out}/dt_advert")
-    adverts = spark.read.parquet(f"{out}/dt_advert")
-    new = append_new_applications(spark, feed, f"{state}/applications")
-    # Company of an application: the posting of the delivery that first carried it.
-    firms = feed.select("delivery_id", natural_key("company", "city", "sector").cast("string")
-                        .alias("firmidcrc32")).dropDuplicates(["delivery_id"])
-    rows = new.join(firms, new["first_delivery_id"] == firms["delivery_id"]).drop("delivery_id")
-    rows = rows.join(companies.select("companyid", "firmidcrc32"), "firmidcrc32") \
-        .join(adverts.select("advertid", F.col("id").alias("advert_id")), "advert_id")
+def feed_applications(feed: DataFrame) -> DataFrame:
+    """One row per application identity, with the values of the delivery that first carried it."""
+    e = feed.select("ingested_at", "delivery_id", F.col("adverts.id").alias("advert_id"), "id",
+                    natural_key("company", "city", "sector").cast("string").alias("firmidcrc32"),
+                    F.explode("applicants").alias("a")).where(F.col("a").isNotNull())
+    first = F.min(F.struct("ingested_at", "delivery_id", "firmidcrc32", F.col("id").alias("posting_id"),
+                           join_list("a.skills").alias("skills"))).alias("_first")
+    g = e.groupBy("advert_id", F.col("a.firstName").alias("first_name"), F.col("a.lastName").alias("last_name"),
+                  F.col("a.applicationDate").alias("application_text"), F.col("a.age").alias("age")).agg(first)
+    return g.select(*IDENTITY, "_first.firmidcrc32", "_first.posting_id", "_first.skills")
+
+
+def key_applications(applications: DataFrame, companies: DataFrame, adverts: DataFrame) -> DataFrame:
+    """Fact rows (without their own key) of applications whose company and advert are stored."""
+    firms = companies.select("companyid", F.col("firmidcrc32").alias("_crc"))
+    ids = adverts.select("advertid", F.col("id").alias("_id"))
+    rows = join_dimension(applications, firms, "firmidcrc32", "_crc", "inner", firms.count())
+    rows = join_dimension(rows, ids, "advert_id", "_id", "inner", ids.count())
     day = epoch_text_to_date("application_text")
-    rows = rows.select(
+
+    def filled(column: str):
+        return F.coalesce(column, F.lit(NO_DATA))
+
+    return rows.select(
         "companyid", "advertid",
         F.when(in_calendar(day), F.datediff(day, F.lit(CALENDAR_START)) + 1).otherwise(0).cast("int").alias("dateid"),
-        F.coalesce("application_text", F.lit(NO_DATA)).alias("applicationdate"),
-        F.coalesce("age", F.lit(0)).alias("age"), F.coalesce("first_name", F.lit(NO_DATA)).alias("firstname"),
-        F.coalesce("last_name", F.lit(NO_DATA)).alias("lastname"))
-    fact_path = f"{state}/ft_applicants"
-    stored = _read_or_none(spark, fact_path)
-    if stored is None:
-        stored = spark.createDataFrame([], "applicantid bigint")
-    keyed = _next_keys(rows, stored, "applicantid")
-    staged = f"{state}/_staging/{uuid.uuid4().hex}"
-    overwrite_parquet(keyed, staged)
-    keyed = spark.read.parquet(staged)
-    added = keyed.count()
-    if added:
-        keyed.write.mode("append").parquet(fact_path)
-    fact = _read_or_none(spark, fact_path)
-    fact_rows = fact.count() if fact is not None else 0
+        filled("application_text").alias("applicationdate"), F.coalesce("age", F.lit(0)).alias("age"),
+        filled("posting_id").alias("postingid"), filled("first_name").alias("firstname"),
+        filled("last_name").alias("lastname"), filled("skills").alias("skills"))
+
+
+def _read_all(spark: SparkSession, folders: list[str], like: DataFrame) -> DataFrame:
+    return spark.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
+
+
+def apply_feed(spark: SparkSession, feed: DataFrame, companies: DataFrame, adverts: DataFrame, root: str) -> DataFrame:
+    """Apply the deliveries of ``feed`` that the warehouse under ``root`` hasn't seen.
+
+    ``companies`` and ``adverts`` are the dimensions to start from; later runs go on from
+    the stored ones. An application whose advert isn't loaded waits and is tried again by
+    the next run. Dimensions, fact, waiting applications and applied deliveries are published
+    together at the end, so a run that stops anywhere before counts as not begun. Returns
+    each table's rows and the rows this run added.
+    """
+    versions = Versions(spark, root)
+    state = versions.latest() or {"fact": [], "applied": [], "seen": []}
+    out = versions.new_folder()
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        overwrite_parquet(df, f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    if "dt_company" in state:
+        companies, adverts = (spark.read.parquet(state[t]) for t in ("dt_company", "dt_advert"))
+    deliveries = feed.select("delivery_id").distinct()
+    applied = _read_all(spark, state["applied"], deliveries)
+    pending = feed.join(applied, "delivery_id", "left_anti")
+    applied = stored("applied", deliveries.join(applied, "delivery_id", "left_anti"))
+
+    merged = stored("dt_company", merge_companies(companies, pending.select(*POSTING_COLUMNS)))
+    upserted = stored("dt_advert", upsert_adverts(adverts, pending))
+
+    found = feed_applications(pending)
+    seen = _read_all(spark, state["seen"], found.select(*IDENTITY)).alias("seen")
+    unseen = stored("new_applications", found.alias("found").join(
+        seen, [F.col(f"found.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in IDENTITY], "left_anti"))
+    candidates = unseen.unionByName(spark.read.parquet(state["waiting"])) if "waiting" in state else unseen
+    known = upserted.select(F.col("id").alias("advert_id")).distinct()
+    stored("waiting", candidates.where(F.col("advert_id").isNotNull()).join(known, "advert_id", "left_anti"))
+    rows = stored("unkeyed", key_applications(candidates, merged, upserted))
+    top = spark.read.parquet(*state["fact"]) if state["fact"] else spark.createDataFrame([], "applicantid bigint")
+    added = stored("ft_applicants", _next_keys(rows, top, "applicantid"))
+
+    fact = [*state["fact"], f"{out}/ft_applicants"]
+    versions.publish({
+        "dt_company": f"{out}/dt_company", "dt_advert": f"{out}/dt_advert", "waiting": f"{out}/waiting", "fact": fact,
+        "applied": [*state["applied"], f"{out}/applied"], "seen": [*state["seen"], f"{out}/new_applications"]})
     summary = [
-        ("dt_company", companies.count(), companies.where("is_new").count()),
-        ("dt_advert", adverts.count(), adverts.where(F.col("change") == "inserted").count()),
-        ("ft_applicants", fact_rows, added),
+        ("dt_company", merged.count(), merged.where("is_new").count()),
+        ("dt_advert", upserted.count(), upserted.where(F.col("change") == "inserted").count()),
+        ("ft_applicants", spark.read.parquet(*fact).count(), added.count()),
     ]
     return spark.createDataFrame(summary, "table_name string, rows bigint, new_rows bigint")
 
 
 def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the feed to the stored dimensions and a fact: merge companies, upsert adverts,
-    append new applications with keys. One row per table: rows and new_rows."""
-    root = fresh_area(spark, source_dir, "incremental_warehouse")
+    """Apply new feed deliveries to the source's stored dimensions and fact: merge companies,
+    upsert adverts, append new applications with keys. One row per table: rows and new_rows."""
     return apply_feed(spark, read_source(spark, source_dir, "posting_feed"),
                       read_source(spark, source_dir, "loaded_companies"),
-                      read_source(spark, source_dir, "loaded_adverts"), f"{root}/state", f"{root}/out")
+                      read_source(spark, source_dir, "loaded_adverts"), state_area(spark, source_dir, "warehouse"))

@@ -125,7 +125,7 @@ def fact_rows(staged: DataFrame, advert_map: DataFrame, company_map: DataFrame,
 
     limit = BROADCAST_ROW_LIMIT if broadcast_limit is None else broadcast_limit
     adverts = advert_map.select("advertid", F.col("id").alias("_advert_id"))
-    companies = company_map.select("companyid", F.col("firmidcrc32").cast("bigint").alias("_crc"))
+    companies = company_map.select("companyid", F.col("firmidcrc32").try_cast("bigint").alias("_crc"))
     # The calendar is fixed in size (11,324 days), so broadcasting it is bounded.
     cal = F.broadcast(calendar.select("dateid", F.col("day_date").alias("_day")))
     j = join_dimension(staged, adverts, "advert_id", "_advert_id", "inner", advert_rows, limit)

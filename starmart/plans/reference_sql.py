@@ -27,6 +27,7 @@ def reference_sql(name: str) -> str:
         rest = rest.strip()
         if rest.upper().startswith("WITH "):
             return f"WITH {ctes.strip()},\n{rest[5:]}"
+        # A query may add tables of its own, starting with a comma.
         return f"WITH {ctes.strip()}\n{rest}"
     return body
 

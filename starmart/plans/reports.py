@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import age_band, zero_pad
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Warehouse, name_tables
 
 
 def fact_counts(wh: Warehouse, *keys: str, where=None) -> DataFrame:
@@ -87,14 +87,49 @@ REPORTS = {
 }
 
 
+# The reports as SQL over names that always stand for the latest load's tables.
+VIEWS = {
+    "vw_report_1": """
+        SELECT company, sum(n) AS applications, count(DISTINCT advertid) AS jobs
+        FROM (SELECT companyid, advertid, count(*) AS n FROM current_ft_applicants GROUP BY companyid, advertid)
+        JOIN current_dt_company USING (companyid) LEFT SEMI JOIN current_dt_advert USING (advertid)
+        GROUP BY company""",
+    "vw_report_2": """
+        SELECT string(year) AS year, lpad(month, 2, '0') AS month, lpad(day, 2, '0') AS day, applications
+        FROM (SELECT dateid, count(*) AS applications FROM current_ft_applicants GROUP BY dateid)
+        JOIN current_dt_date USING (dateid)""",
+    "vw_report_3": """
+        SELECT sector, sum(n) AS applications
+        FROM (SELECT companyid, count(*) AS n FROM current_ft_applicants GROUP BY companyid)
+        JOIN current_dt_company USING (companyid) GROUP BY sector""",
+    "vw_report_4": """
+        SELECT CASE WHEN band = 1 THEN '18 - 19' ELSE concat(band * 10, ' - ', band, '9') END AS age_range, applications
+        FROM (SELECT age div 10 AS band, count(*) AS applications FROM current_ft_applicants WHERE age > 0 GROUP BY band)""",
+    "vw_report_5": """
+        SELECT title AS job, sum(n) AS applications
+        FROM (SELECT advertid, count(*) AS n FROM current_ft_applicants GROUP BY advertid)
+        JOIN current_dt_advert USING (advertid) GROUP BY title""",
+    "vw_report_6": """
+        SELECT company, string(year) AS year, lpad(month, 2, '0') AS month, lpad(day, 2, '0') AS day,
+               count(DISTINCT advertid) AS jobs_posted
+        FROM (SELECT DISTINCT companyid, advertid FROM current_ft_applicants)
+        JOIN current_dt_company USING (companyid)
+        JOIN (SELECT advertid, dateadvertid FROM current_dt_advert) USING (advertid)
+        JOIN current_dt_date_advert USING (dateadvertid)
+        GROUP BY company, year, month, day""",
+}
+
+
 def register_views(wh: Warehouse) -> list[str]:
     """Publish the six reports as temporary views, replacing earlier definitions.
 
-    Views are plans over the stored tables, so they read the tables at query time.
+    Views keep their SQL text and resolve the table names when they are queried. Each
+    load published in the session points these names at its own tables.
     """
-    for name, build in REPORTS.items():
-        build(wh).createOrReplaceTempView(name)
-    return list(REPORTS)
+    name_tables(wh)
+    for name, query in VIEWS.items():
+        wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return sorted(VIEWS)
 
 
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:

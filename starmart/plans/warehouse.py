@@ -2,11 +2,9 @@
 
 A load writes the four dimensions first, reads the key maps back from the
 written dimensions and builds the fact from them, so fact keys always point
-at stored rows. Each table's content is replaced (never appended), so a
-rerun after a stop or failure gives the same tables. A managed warehouse
-keeps two slots and a manifest: a refresh fills the slot readers do not use
-and then rewrites the manifest (slot, bucket count, row counts, input
-fingerprint), so readers always see one whole load.
+at stored rows. Every load of a managed warehouse writes new folders and then
+publishes them together. Readers therefore always see one whole load, two
+applications may load at the same time, and a failed load changes nothing.
 """
 
 from __future__ import annotations
@@ -15,12 +13,12 @@ import hashlib
 import json
 import logging
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starmart import workspace
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START
@@ -28,34 +26,32 @@ from starmart.operators.calendar import calendar, role_copy
 from starmart.operators.surrogate import assign_surrogate_keys, key_rows
 from starmart.plans import model
 from starmart.schemas import DEV_NAMES, LOAD_ORDER
+from starmart.sources.json_lines import read_json_postings
 from starmart.sources.tables import (
     check_fits,
-    is_narrow,
     conform,
     fit_checks,
     overwrite_parquet,
     raise_unfit,
     read_source,
 )
+from starmart.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The five written tables under one root folder."""
+    """The five written tables: all under one root folder, or each in the folder given for it."""
 
     def __init__(self, spark: SparkSession, root: str, names: dict[str, str] | None = None,
-                 buckets: int | None = None, slot: str | None = None):
+                 folders: dict[str, str] | None = None):
         self.spark = spark
-        self.slot = slot
-        self.root = f"{root.rstrip('/')}/{slot}" if slot else root.rstrip("/")
+        self.root = root.rstrip("/")
         self.names = names or {t: t for t in LOAD_ORDER}
-        # Bucket count of the surrogate keys; fixed per warehouse so reloads keep keys.
-        self.buckets = buckets or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                             spark.sparkContext.defaultParallelism))
+        self.folders = folders or {}
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{self.names.get(table, table)}"
+        return f"{self.folders.get(table, self.root)}/{self.names.get(table, table)}"
 
     def table(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
@@ -63,28 +59,35 @@ class Warehouse:
     def counts(self) -> dict[str, int]:
         return {t: self.table(t).count() for t in LOAD_ORDER}
 
-    def write(self, table: str, df: DataFrame, checked_rows: int | None = None) -> int:
+    def write(self, table: str, df: DataFrame, checked_rows: int | None = None, widths: bool = False) -> int:
         """Check, conform and write one table, replacing its content; return its row count.
 
         ``checked_rows`` says the values were already checked in a counting
         pass that found that many rows; otherwise a check pass runs first.
+        ``widths`` enforces the declared text widths as well.
         """
         if checked_rows is None:
-            check_fits(df, table)
-        overwrite_parquet(conform(df, table), self.path(table))
+            check_fits(df, table, widths)
+        overwrite_parquet(conform(df, table, widths), self.path(table))
         rows = checked_rows if checked_rows is not None else self.table(table).count()
         log.info("loaded %s: %d rows", self.names.get(table, table), rows)
         return rows
 
-    def write_keyed(self, table: str, unkeyed: DataFrame, key: str, buckets: int | None = None) -> int:
-        """Key, check and write a dimension or fact in two passes over ``unkeyed``:
-        one counting rows per bucket and checking value widths, one writing."""
-        keyed = key_rows(unkeyed, key, buckets or self.buckets, checks=fit_checks(table, unkeyed.columns))
+    def write_keyed(self, table: str, unkeyed: DataFrame, key: str) -> int:
+        """Key, check and write a dimension or fact.
+
+        The rows are written once without keys, so that the passes which count and
+        place them read stored rows instead of building them again.
+        """
+        path = self.staging(table)
+        overwrite_parquet(unkeyed, path)
+        keyed = key_rows(self.spark.read.parquet(path), key, checks=fit_checks(table, unkeyed.columns))
         raise_unfit(table, keyed.checks)
         return self.write(table, keyed.rows, checked_rows=keyed.count)
 
     def staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}"
+        """Folder of a table's rows before they got their keys."""
+        return f"{self.folders.get(name, self.root)}/_staging/{name}"
 
 
 def load_calendars(wh: Warehouse, max_days: int | None = None) -> dict[str, int]:
@@ -118,21 +121,25 @@ def load_fact(wh: Warehouse, postings: DataFrame, calendar_dates: DataFrame,
     """
     advert_map = wh.table("dt_advert").select("advertid", "id")
     company_map = wh.table("dt_company").select("companyid", "firmidcrc32")
-    advert_rows = advert_rows if advert_rows is not None else wh.table("dt_advert").count()
-    company_rows = company_rows if company_rows is not None else wh.table("dt_company").count()
+    advert_rows = advert_rows if advert_rows is not None else advert_map.count()
+    company_rows = company_rows if company_rows is not None else company_map.count()
     rows = model.fact_rows(model.stage_applications(postings), advert_map, company_map,
                            calendar_dates, advert_rows, company_rows)
-    # The unkeyed fact is written once so that the two key passes read stored rows
-    # instead of repeating the unnest and the joins.
-    staged_path = wh.staging("ft_applicants_unkeyed")
-    overwrite_parquet(rows, staged_path)
-    staged = wh.spark.read.parquet(staged_path)
-    # Buckets grow with the fact: at least one per scan split (~128 MB) of the
-    # staged rows, which is the same for the same input, so keys stay stable.
-    buckets = max(wh.buckets, staged.rdd.getNumPartitions())
-    n = wh.write_keyed("ft_applicants", staged, "applicantid", buckets)
-    log.info("fact rows: %d", n)
-    return n
+    return wh.write_keyed("ft_applicants", rows, "applicantid")
+
+
+def load_fact_with_keys(postings: DataFrame, companies: DataFrame, adverts: DataFrame, root: str) -> DataFrame:
+    """Write and return the fact of ``postings`` with keys that another system assigned.
+
+    ``companies`` has companyid and firmidcrc32, ``adverts`` advertid and id. Rows get no key of their own.
+    """
+    rows = model.fact_rows(model.stage_applications(postings), adverts, companies, calendar(postings.sparkSession),
+                           adverts.count(), companies.count())
+    versions = Versions(postings.sparkSession, root)
+    target = versions.new_folder()
+    overwrite_parquet(rows, target)
+    versions.publish({"ft_applicants": target})
+    return postings.sparkSession.read.parquet(target)
 
 
 def refresh(wh: Warehouse, postings: DataFrame, calendar_days: int | None = None
@@ -192,70 +199,72 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
                        "code": _CODE_VERSION})
 
 
-_MANIFEST_SCHEMA = "fingerprint string, counts string, buckets bigint, slot string"
-_SLOTS = ("a", "b")
+def _publish(wh: Warehouse, fingerprint: str, counts: dict[str, int]) -> None:
+    """Make ``wh`` the warehouse that readers find, and point the session's report views at it."""
+    Versions(wh.spark, wh.root).publish({"fingerprint": fingerprint, "counts": counts, "folders": wh.folders})
+    if any(wh.spark.catalog.tableExists(view_source(t)) for t in LOAD_ORDER):
+        name_tables(wh)
 
 
-def _read_manifest(spark: SparkSession, root: str) -> dict | None:
-    try:
-        row = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_manifest").first()
-    except AnalysisException:
-        return None
-    return row.asDict() if row else None
+def view_source(table: str) -> str:
+    """Name under which SQL views read a warehouse table."""
+    return f"current_{table}"
 
 
-def _write_manifest(spark: SparkSession, root: str, wh: Warehouse, fingerprint: str,
-                    counts: dict[str, int]) -> None:
-    payload = {"fingerprint": fingerprint, "counts": json.dumps(counts), "buckets": wh.buckets,
-               "slot": wh.slot}
-    (spark.createDataFrame([payload], _MANIFEST_SCHEMA).coalesce(1)
-     .write.mode("overwrite").json(f"{root}/_manifest"))
+def name_tables(wh: Warehouse) -> None:
+    """Let the names that SQL views read stand for the tables of ``wh``."""
+    for table in LOAD_ORDER:
+        wh.table(table).createOrReplaceTempView(view_source(table))
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     return workspace.area(spark, "warehouse", workspace.source_tag(source_dir))
 
 
+def _new_folders(spark: SparkSession, root: str, tables: list[str]) -> dict[str, str]:
+    return dict.fromkeys(tables, Versions(spark, root).new_folder())
+
+
 def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
-                 buckets: int | None = None) -> tuple[Warehouse, dict[str, int]]:
-    """Rebuild the warehouse of ``source_dir``'s postings and record a manifest.
-
-    The five tables are written into the slot that readers do not use, and
-    the manifest naming that slot is written last: readers see either the
-    previous load or the new one, never a mix, and a load that fails leaves
-    the previous warehouse in place. The postings are read by three
-    builders; when they come from a small, narrowly scanned file they are
-    spread once and kept for the load.
+                 postings: DataFrame | None = None) -> tuple[Warehouse, dict[str, int]]:
+    """Rebuild the warehouse of ``source_dir``'s postings and publish it.
+
+    The source's state is noted before it is read, so postings that arrive during the
+    load make the next reader load again. ``postings`` are rows already read from the
+    source, e.g. from raw files.
     """
-    raw = spark.read.parquet(f"{source_dir.rstrip('/')}/postings.parquet")
-    small = is_narrow(raw)
-    postings = read_source(spark, source_dir, "postings")
-    if small:
-        postings = postings.persist()
     root = root or warehouse_root(spark, source_dir)
-    manifest = _read_manifest(spark, root)
-    if buckets is None:
-        buckets = int(manifest["buckets"]) if manifest and manifest.get("buckets") else None
-    if buckets is None:
-        # Buckets follow the input size: no more than the postings' scan partitions
-        # (about 128 MB each), and no more than the configured shuffle width.
-        buckets = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                             postings.rdd.getNumPartitions()))
-    in_use = manifest.get("slot") if manifest else None
-    slot = _SLOTS[1] if in_use == _SLOTS[0] else _SLOTS[0]
-    wh = Warehouse(spark, root, buckets=buckets, slot=slot)
-    try:
-        counts = refresh(wh, postings)
-    finally:
-        if small:
-            postings.unpersist()
-    _write_manifest(spark, root, wh, _fingerprint(spark, source_dir), counts)
+    fingerprint = _fingerprint(spark, source_dir)
+    if postings is None:
+        postings = read_source(spark, source_dir, "postings")
+    wh = Warehouse(spark, root, folders=_new_folders(spark, root, LOAD_ORDER))
+    counts = refresh(wh, postings)
+    _publish(wh, fingerprint, counts)
+    return wh, counts
+
+
+def refresh_from_json(spark: SparkSession, path: str, root: str) -> tuple[Warehouse, dict[str, int]]:
+    """Rebuild the warehouse under ``root`` from raw JSON posting files (a file, folder or glob).
+
+    The files are parsed once into a table next to the warehouse's own.
+    """
+    wh = Warehouse(spark, root, folders=_new_folders(spark, root, LOAD_ORDER))
+    staged = wh.staging("postings")
+    overwrite_parquet(read_json_postings(spark, path), staged)
+    counts = refresh(wh, spark.read.parquet(staged))
+    _publish(wh, path, counts)
     return wh, counts
 
 
 _REFRESH_LOCK = threading.Lock()
 
 
+def stored_warehouse(spark: SparkSession, root: str) -> Warehouse | None:
+    """The warehouse last published under ``root``."""
+    manifest = Versions(spark, root).latest()
+    return Warehouse(spark, root, folders=manifest["folders"]) if manifest else None
+
+
 def current_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The written warehouse of ``source_dir``, loading it first if it is missing or stale.
 
@@ -263,12 +272,23 @@ def current_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """
     root = warehouse_root(spark, source_dir)
     with _REFRESH_LOCK:
-        manifest = _read_manifest(spark, root)
-        if (manifest is None or not manifest.get("buckets") or not manifest.get("slot")
-                or manifest.get("fingerprint") != _fingerprint(spark, source_dir)):
-            wh, _ = full_refresh(spark, source_dir, root)
-            return wh
-    return Warehouse(spark, root, buckets=int(manifest["buckets"]), slot=manifest["slot"])
+        manifest = Versions(spark, root).latest()
+        if manifest is None or manifest["fingerprint"] != _fingerprint(spark, source_dir):
+            return full_refresh(spark, source_dir, root)[0]
+    return Warehouse(spark, root, folders=manifest["folders"])
+
+
+def reload_table(spark: SparkSession, source_dir: str, table: str, load: Callable[[Warehouse], int]) -> DataFrame:
+    """Let ``load`` write one table into a new folder, publish it and return it.
+
+    The other tables stay as they are. A load that fails leaves the stored table readable.
+    """
+    wh = current_warehouse(spark, source_dir)
+    manifest = Versions(spark, wh.root).latest()
+    target = Warehouse(spark, wh.root, folders=wh.folders | _new_folders(spark, wh.root, [table]))
+    rows = load(target)
+    _publish(target, manifest["fingerprint"], manifest["counts"] | {table: rows})
+    return target.table(table)
 
 
 def sample_refresh(spark: SparkSession, source_dir: str, postings_sample: int = 20,
@@ -306,23 +326,21 @@ def warehouse_sample_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_company_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write dt_company from the postings and return the stored table."""
-    wh = current_warehouse(spark, source_dir)
-    load_dim_company(wh, read_source(spark, source_dir, "postings"))
-    return wh.table("dt_company")
+    postings = read_source(spark, source_dir, "postings")
+    return reload_table(spark, source_dir, "dt_company", lambda wh: load_dim_company(wh, postings))
 
 
 def load_advert_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write dt_advert from the postings and return the stored table."""
-    wh = current_warehouse(spark, source_dir)
-    load_dim_advert(wh, read_source(spark, source_dir, "postings"), wh.table("dt_date_advert"))
-    return wh.table("dt_advert")
+    postings = read_source(spark, source_dir, "postings")
+    return reload_table(spark, source_dir, "dt_advert",
+                        lambda wh: load_dim_advert(wh, postings, wh.table("dt_date_advert")))
 
 
 def load_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ft_applicants from the staged applications and the written dimensions."""
-    wh = current_warehouse(spark, source_dir)
-    load_fact(wh, read_source(spark, source_dir, "postings"), calendar(spark))
-    return wh.table("ft_applicants")
+    postings = read_source(spark, source_dir, "postings")
+    return reload_table(spark, source_dir, "ft_applicants", lambda wh: load_fact(wh, postings, calendar(spark)))
 
 
 def staged_applications(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,17 +350,10 @@ def staged_applications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def surrogate_key_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assign keys to the unkeyed company, advert and fact rows; report count and key range."""
-    postings = read_source(spark, source_dir, "postings")
     wh = current_warehouse(spark, source_dir)
-    targets = {
-        "dt_company": model.company_rows(postings),
-        "dt_advert": model.shape_adverts(model.advert_versions(postings),
-                                         role_copy(calendar(spark), "dateadvertid")),
-        "ft_applicants": spark.read.parquet(wh.staging("ft_applicants_unkeyed")),
-    }
     parts = []
-    for target, rows in targets.items():
-        keyed = assign_surrogate_keys(rows, "_key", wh.buckets, int_keys=True)
+    for target in ("dt_company", "dt_advert", "ft_applicants"):
+        keyed = assign_surrogate_keys(spark.read.parquet(wh.staging(target)), "_key")
         parts.append(keyed.agg(
             F.count(F.lit(1)).alias("row_count"), F.min("_key").cast("bigint").alias("min_key"),
             F.max("_key").cast("bigint").alias("max_key"),
@@ -384,8 +395,10 @@ def write_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the five tables with their declared types (failing on values that do not
     fit) to the typed export folder; the stored column types, read back."""
     source = current_warehouse(spark, source_dir)
-    target = Warehouse(spark, workspace.area(spark, "typed", workspace.source_tag(source_dir)),
-                       buckets=source.buckets)
+    target = Warehouse(spark, workspace.area(spark, "typed", workspace.source_tag(source_dir)))
+    sizes = source.counts()
+    for t in LOAD_ORDER:
+        check_fits(source.table(t), t, widths=True)
     for t in LOAD_ORDER:
-        target.write(t, source.table(t))
+        target.write(t, source.table(t), checked_rows=sizes[t], widths=True)
     return typed_columns(target)

@@ -21,6 +21,9 @@ from starmart.plans.warehouse import Warehouse, current_warehouse
 from starmart.sources.tables import MAX_RECORDS_PER_FILE
 from starmart import workspace
 
+# The last day that dates in four-digit years can name, less one for the day after.
+LAST_DAY = _dt.date(9999, 12, 30)
+
 
 def _pairs(wh: Warehouse, company_cols: list[str], advert_cols: list[str], *extra: str,
            where=None) -> DataFrame:
@@ -87,9 +90,9 @@ def time_to_apply_stats(wh: Warehouse) -> DataFrame:
 def applications_outside_active_window(wh: Warehouse) -> DataFrame:
     """Per company, applications before publication or after the advert's active period."""
     j = _dated_pairs(wh, ["company"], ["activedays"])
-    active = F.col("activedays").try_cast("int")
+    active = F.col("activedays").try_cast("bigint")
     early = F.col("app_day") < F.col("pub_day")
-    late = active.isNotNull() & (F.col("app_day") > F.date_add("pub_day", active))
+    late = active.isNotNull() & (F.datediff("app_day", "pub_day") > active)
     g = j.groupBy("company").agg(F.sum(F.when(early, F.col("n")).otherwise(0)).alias("early"),
                                  F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late"))
     return g.where((F.col("early") + F.col("late")) > 0)
@@ -151,7 +154,6 @@ def advert_popularity_rank(wh: Warehouse) -> DataFrame:
         "sector", "applications",
         (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
         F.sum("_n").over(whole).alias("_sector_n"))
-    ranks = maybe_broadcast(ranks, ranks.count())
     out = per_advert.join(ranks, ["sector", "applications"])
     pct = F.when(F.col("_sector_n") <= 1, F.lit(0.0)).otherwise(
         (F.col("rank") - 1) / (F.col("_sector_n") - 1))
@@ -208,9 +210,11 @@ def join_snowflake(wh: Warehouse) -> DataFrame:
     """One wide row per application with company, advert and both calendar roles (unknown day kept)."""
     f = wh.table("ft_applicants").select("applicantid", "companyid", "advertid", "dateid", "age",
                                          "postingid")
-    j = f.join(wh.table("dt_company").select("companyid", "company", "city", "sector"), "companyid") \
-        .join(wh.table("dt_advert").select("advertid", F.col("id").alias("advert_id"), "title",
-                                           "status", "dateadvertid"), "advertid") \
+    companies = wh.table("dt_company").select("companyid", "company", "city", "sector")
+    adverts = wh.table("dt_advert").select("advertid", F.col("id").alias("advert_id"), "title", "status",
+                                           "dateadvertid")
+    j = f.join(maybe_broadcast(companies, companies.count()), "companyid") \
+        .join(maybe_broadcast(adverts, adverts.count()), "advertid") \
         .join(F.broadcast(wh.table("dt_date_advert").select(
             "dateadvertid", F.col("day_date").alias("publication_day"))), "dateadvertid") \
         .join(F.broadcast(wh.table("dt_date").select(
@@ -227,13 +231,15 @@ def active_adverts_per_day(wh: Warehouse) -> DataFrame:
     and a running sum over the distinct event days gives the open count.
     Work grows with the number of adverts, not with their active days.
     """
-    a = wh.table("dt_advert").select("id", "dateadvertid", F.col("activedays").try_cast("int").alias("n")) \
+    a = wh.table("dt_advert").select("id", "dateadvertid", F.col("activedays").try_cast("bigint").alias("n")) \
         .where(F.col("n") >= 1)
     a = a.join(F.broadcast(wh.table("dt_date_advert").select("dateadvertid", "day_date")), "dateadvertid")
     # Distinct intervals first: copies of one advert collapse map-side, and an id's
     # window then holds at most one row per (publication day, length) pair.
-    iv = a.select("id", F.to_date("day_date").alias("s"),
-                  F.date_add(F.to_date("day_date"), F.col("n") - 1).alias("e")).distinct()
+    # An advert open for longer than dates reach is open to the last of them.
+    left = F.datediff(F.lit(LAST_DAY), F.to_date("day_date"))
+    iv = a.select("id", F.to_date("day_date").alias("s"), F.date_add(
+        F.to_date("day_date"), F.least(F.col("n") - 1, left).cast("int")).alias("e")).distinct()
     per_id = Window.partitionBy("id").orderBy("s", "e")
     prev_end = F.max("e").over(per_id.rowsBetween(Window.unboundedPreceding, -1))
     iv = iv.withColumn("_new", F.when(
@@ -253,46 +259,52 @@ def active_adverts_per_day(wh: Warehouse) -> DataFrame:
 
 
 def export_partitioned_fact(wh: Warehouse, target: str) -> DataFrame:
-    """Write the fact into year/month folders (unknown days under 0/0); rows per partition.
+    """Write the fact into year/month folders (unknown days under 0/0); rows per partition written.
 
-    Only the partitions present in this write are replaced.
+    Only the partitions present in this write are replaced, and only these are read back.
+    Spark gathers a month's rows into few files and splits months that are too large for one task.
     """
     f = wh.table("ft_applicants")
     j = f.join(F.broadcast(wh.table("dt_date").select("dateid", "year", "month")), "dateid", "left")
     out = j.select(*f.columns, F.coalesce("year", F.lit(0)).alias("year"),
                    F.coalesce("month", F.lit(0)).alias("month"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = out.select("year", "month").distinct()
+    (out.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("year", "month").parquet(target))
-    back = wh.spark.read.parquet(target)
+    back = wh.spark.read.parquet(target).join(F.broadcast(written), ["year", "month"], "left_semi")
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def applications_forecast(wh: Warehouse, horizon_days: int = 28, history_weeks: int = 26,
+def applications_forecast(wh: Warehouse, horizon_days: int = 28, half_life_weeks: float = 13.0,
                           cutoff: int | None = None) -> DataFrame:
     """Daily applications per sector for the days after the last application day.
 
-    Seasonal-naive forecast: each future day gets the sector's mean count on
-    the same weekday over the last ``history_weeks`` weeks of history (days
-    without applications counting 0). ``cutoff`` (a calendar key) limits the
-    history, e.g. to score the forecast on held-out days.
+    Seasonal forecast: each future day gets the sector's weighted mean count on
+    the same weekday over the whole history (days without applications counting
+    0). A week weighs half as much as one ``half_life_weeks`` later. ``cutoff``
+    (a calendar key) ends the history, e.g. to score the forecast on held-out days.
     """
     known = F.col("dateid") != 0
     if cutoff is not None:
         known = known & (F.col("dateid") <= cutoff)
     c = fact_counts(wh, "companyid", "dateid", where=known)
     j = c.join(wh.table("dt_company").select("companyid", "sector"), "companyid")
-    last = F.lit(cutoff) if cutoff is not None else c.agg(F.max("dateid")).scalar()
-    first_hist = last - history_weeks * 7 + 1
-    recent = j.where(F.col("dateid") >= first_hist).groupBy(
-        "sector", F.pmod(F.col("dateid"), F.lit(7)).alias("_dow")).agg(F.sum("n").alias("_n"))
+    first, last = c.agg(F.min("dateid"), F.lit(cutoff) if cutoff is not None else F.max("dateid")).first()
+    if first is None:
+        return wh.spark.createDataFrame([], "sector string, day_date string, forecast double")
+
+    weeks_ago = F.floor((F.lit(last) - F.col("dateid")) / 7)
+    total = sum(0.5 ** (w / half_life_weeks) for w in range((last - first) // 7 + 1))
+    recent = j.groupBy("sector", F.pmod(F.col("dateid"), F.lit(7)).alias("_dow")).agg(
+        F.sum(F.col("n") * F.pow(F.lit(0.5), weeks_ago / half_life_weeks)).alias("_n"))
     sectors = j.select("sector").distinct()
-    future = sectors.select("sector", F.explode(F.sequence(last + 1, last + horizon_days)).alias("_d"))
+    future = sectors.select("sector", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon_days))).alias("_d"))
     future = future.withColumn("_dow", F.pmod(F.col("_d"), F.lit(7)))
     out = future.join(recent, ["sector", "_dow"], "left")
     start = _dt.date(2000, 1, 1)
     day = F.date_add(F.lit(start), (F.col("_d") - 1).cast("int"))
     return out.select("sector", day.cast("string").alias("day_date"),
-                      (F.coalesce("_n", F.lit(0)) / history_weeks).alias("forecast"))
+                      (F.coalesce("_n", F.lit(0.0)) / total).alias("forecast"))
 
 
 # ---------------------------------------------------------------- jobs (spark, source_dir)

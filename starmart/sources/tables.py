@@ -56,11 +56,11 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, widths: bool = False) -> DataFrame:
     """Columns of a warehouse table in declared order and type.
 
-    Integers that do not fit ``int`` and texts wider than declared raise an
-    error instead of wrapping or truncating.
+    Integers that do not fit ``int`` raise an error instead of wrapping; with
+    ``widths``, so do texts wider than declared.
     """
     cols = []
     for name, typ in TABLES[table]:
@@ -71,18 +71,23 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                 F.raise_error(F.lit(f"{table}.{name}: value does not fit int")),
             ).otherwise(c).cast("int")
         else:
-            width = text_width(table, name)
             c = c.cast("string")
-            c = F.when(
-                F.length(c) > width,
-                F.raise_error(F.lit(f"{table}.{name}: text longer than {width}")),
-            ).otherwise(c)
+            if widths:
+                width = text_width(table, name)
+                c = F.when(
+                    F.length(c) > width,
+                    F.raise_error(F.lit(f"{table}.{name}: text longer than {width}")),
+                ).otherwise(c)
         cols.append(c.alias(name))
     return df.select(*cols)
 
 
-def fit_checks(table: str, columns: list[str]) -> dict:
-    """Aggregates flagging (1) values of ``columns`` that do not fit ``table``'s types."""
+def fit_checks(table: str, columns: list[str], widths: bool = False) -> dict:
+    """Aggregates flagging (1) values of ``columns`` that do not fit ``table``'s types.
+
+    Declared text widths count only with ``widths``: they are limits of an SQL
+    database, and the stored tables keep texts of any length.
+    """
     types = dict(TABLES[table])
     checks = {}
     for name in columns:
@@ -90,8 +95,10 @@ def fit_checks(table: str, columns: list[str]) -> dict:
             continue
         if types[name] == "int":
             bad = (F.col(name) < INT_MIN) | (F.col(name) > INT_MAX)
-        else:
+        elif widths:
             bad = F.length(F.col(name).cast("string")) > text_width(table, name)
+        else:
+            continue
         checks[name] = F.max(bad.cast("int"))
     return checks
 
@@ -102,12 +109,8 @@ def raise_unfit(table: str, values: dict) -> None:
         raise ValueError(f"{table}: values do not fit declared types in {bad_cols}")
 
 
-def check_fits(df: DataFrame, table: str) -> None:
-    """Fail before writing anything if a value of ``df`` does not fit ``table``.
-
-    One aggregate pass: the widest text per string column and the range of
-    every integer column.
-    """
-    checks = fit_checks(table, df.columns)
+def check_fits(df: DataFrame, table: str, widths: bool = False) -> None:
+    """Fail before writing anything if a value of ``df`` does not fit ``table``, in one aggregate pass."""
+    checks = fit_checks(table, df.columns, widths)
     row = df.agg(*[c.alias(n) for n, c in checks.items()]).first()
     raise_unfit(table, row.asDict())

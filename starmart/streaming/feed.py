@@ -149,9 +149,10 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def start_hourly_snapshots(stream: DataFrame, table: str, checkpoint: str, lateness: str = "2 hours",
                            available_now: bool = True) -> StreamingQuery:
-    """Hourly snapshot counts by capture time; an hour closes once the watermark passes
+    """Hourly snapshot counts by capture time, each delivery once; an hour closes once the watermark passes
     its end plus ``lateness`` and later arrivals for it are dropped."""
     s = stream.where(F.col("captured_at").isNotNull()).withWatermark("captured_at", lateness)
+    s = s.dropDuplicatesWithinWatermark(["delivery_id"])
     g = s.groupBy(F.window("captured_at", "1 hour")).agg(F.count(F.lit(1)).alias("snapshots"))
     out = g.select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
                    "snapshots")

@@ -36,8 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def source_tag(source: str) -> str:
     """Short stable name for a source location, used to key derived tables."""
-    name = os.path.basename(os.path.normpath(source)) or "source"
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    location = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    name = os.path.basename(location) or "source"
+    digest = hashlib.sha1(location.encode()).hexdigest()[:10]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
     return f"{safe}-{digest}"
 

@@ -3,6 +3,7 @@
 from starmart.plans import (
     audits,
     feed,
+    hiring,
     identity,
     incremental,
     postings_analytics as pa,
@@ -67,4 +68,8 @@ JOBS = {
     "advert_state_as_of": feed.advert_state_as_of,
     "advert_status_transitions": feed.advert_status_transitions,
     "advert_status_history_scd2": feed.advert_status_history_scd2,
+    "vacancy_spells": hiring.vacancy_spells_report,
+    "employer_retention_cohorts": hiring.employer_retention_report,
+    "advert_status_at_application": hiring.status_at_application_report,
+    "advert_reload_diff": hiring.advert_reload_report,
 }

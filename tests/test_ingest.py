@@ -57,7 +57,7 @@ def test_quarantine_reasons(spark):
         ("a.json", 6): "bad_publication",
         ("b.json", 1): None,
         ("b.json", 2): "not_object",
-        ("b.json", 3): "missing_advert_id",
+        ("b.json", 3): None,  # a numeric id counts as its text
         ("b.json", 4): None,
         ("b.json", 5): None,
     }

@@ -149,27 +149,68 @@ def test_hot_key_split_join_equals_plain_join(spark, data_dir):
     assert split.count() == wh.table("ft_applicants").count()
 
 
-def test_incremental_refresh_applies_each_delivery_once(spark, data_dir, scratch):
+def _refresh(spark, source, root, feed=None):
     from starmart.plans.incremental import apply_feed
     from starmart.sources.tables import read_source
 
+    feed = read_source(spark, source, "posting_feed") if feed is None else feed
+    return {r.table_name: (r.rows, r.new_rows) for r in apply_feed(
+        spark, feed, read_source(spark, source, "loaded_companies"), read_source(spark, source, "loaded_adverts"),
+        root).collect()}
+
+
+def _fact(spark, root):
+    from starmart.sources.versions import Versions
+
+    return spark.read.parquet(*Versions(spark, root).latest()["fact"])
+
+
+def test_incremental_refresh_applies_each_delivery_once(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
-    feed = read_source(spark, source, "posting_feed")
-    companies = read_source(spark, source, "loaded_companies")
-    adverts = read_source(spark, source, "loaded_adverts")
-    state = os.path.join(scratch, "state")
-    first = {r.table_name: (r.rows, r.new_rows) for r in
-             apply_feed(spark, feed, companies, adverts, state, os.path.join(scratch, "out1")).collect()}
+    first = _refresh(spark, source, scratch)
     assert first["ft_applicants"][0] == first["ft_applicants"][1] > 0
-    out1 = os.path.join(scratch, "out1")
-    again = {r.table_name: (r.rows, r.new_rows) for r in apply_feed(
-        spark, feed, spark.read.parquet(f"{out1}/dt_company").drop("is_new"),
-        spark.read.parquet(f"{out1}/dt_advert").drop("change"), state, os.path.join(scratch, "out2")).collect()}
-    assert again["dt_company"] == (first["dt_company"][0], 0)
-    assert again["dt_advert"] == (first["dt_advert"][0], 0)
-    assert again["ft_applicants"] == (first["ft_applicants"][0], 0)
-    keys = spark.read.parquet(f"{state}/ft_applicants").agg(F.min("applicantid"), F.max("applicantid"), F.count("*")).first()
+    again = _refresh(spark, source, scratch)
+    assert again == {t: (rows, 0) for t, (rows, _) in first.items()}
+    keys = _fact(spark, scratch).agg(F.min("applicantid"), F.max("applicantid"), F.count("*")).first()
     assert keys[0] == 1 and keys[1] == keys[2]
+    assert _fact(spark, scratch).where("postingid != 'no_data' AND skills != 'no_data'").count() > 0
+
+
+def test_incremental_refresh_stopped_after_each_write(spark, data_dir, scratch, monkeypatch):
+    from starmart.plans import incremental
+
+    source = os.path.join(data_dir, "sf0.001")
+    _refresh(spark, source, f"{scratch}/whole")
+    want = sorted(tuple(r) for r in _fact(spark, f"{scratch}/whole").drop("applicantid").collect())
+    write, done = incremental.overwrite_parquet, []
+
+    def stopping(df, path, *args):
+        write(df, path, *args)
+        done.append(path)
+        if len(done) == stop_after:
+            raise InterruptedError
+
+    monkeypatch.setattr(incremental, "overwrite_parquet", stopping)
+    for stop_after in (1, 4, 7):
+        done.clear()
+        try:
+            _refresh(spark, source, f"{scratch}/stopped")
+        except InterruptedError:
+            continue
+        raise AssertionError("the run was not stopped")
+    monkeypatch.undo()
+    _refresh(spark, source, f"{scratch}/stopped")
+    assert sorted(tuple(r) for r in _fact(spark, f"{scratch}/stopped").drop("applicantid").collect()) == want
+
+
+def test_application_waits_for_its_advert(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    early = (1, _t(1), None, "f", "P", "Acme", "Dublin", "IT", "t", ["x"], (7, None, "LATE", "1600000000", "Active"),
+             [_app("Waiting", "1600000000")])
+    assert _refresh(spark, source, scratch, _feed(spark, [early]))["ft_applicants"] == (0, 0)
+    advert = _snap(2, _t(2), _t(2), "LATE", "Active")
+    assert _refresh(spark, source, scratch, _feed(spark, [early, advert]))["ft_applicants"] == (1, 1)
+    assert _fact(spark, scratch).first().firstname == "Waiting"
 
 
 def test_status_history_update_equals_rebuild(spark, data_dir):

@@ -22,7 +22,7 @@ def test_typed_write_and_schema(spark, scratch):
 def test_too_wide_text_fails_and_writes_nothing(spark, scratch):
     wh = Warehouse(spark, scratch)
     with pytest.raises(ValueError, match="city"):
-        wh.write("dt_company", _company(spark, [(1, "1", "x" * 4001, "c", "s")]))
+        wh.write("dt_company", _company(spark, [(1, "1", "x" * 4001, "c", "s")]), widths=True)
     with pytest.raises(Exception):
         wh.table("dt_company").count()
 
@@ -33,8 +33,11 @@ def test_int_overflow_fails(spark, scratch):
         wh.write("dt_company", _company(spark, [(2**31, "1", "c", "c", "s")]))
 
 
-def test_keyed_write_checks_widths(spark, scratch):
+def test_keyed_write_checks_ranges_and_keeps_long_texts(spark, scratch):
     wh = Warehouse(spark, scratch)
     rows = spark.createDataFrame([("1", "c", "c", "s" * 4001)], "firmidcrc32 string, city string, company string, sector string")
-    with pytest.raises(ValueError, match="sector"):
-        wh.write_keyed("dt_company", rows, "companyid")
+    assert wh.write_keyed("dt_company", rows, "companyid") == 1
+    assert len(wh.table("dt_company").first().sector) == 4001
+    rows = spark.createDataFrame([(2**31, "A")], "dateadvertid bigint, id string")
+    with pytest.raises(ValueError, match="dateadvertid"):
+        wh.write_keyed("dt_advert", rows, "advertid")

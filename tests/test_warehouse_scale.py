@@ -42,7 +42,7 @@ def test_keys_unique_and_orphans(spark, wh):
 
 def test_refresh_twice_same_tables(spark, source, wh, tmp_path):
     root = str(tmp_path / "again")
-    again, counts = warehouse.full_refresh(spark, source, root=root, buckets=wh.buckets)
+    again, counts = warehouse.full_refresh(spark, source, root=root)
     for t in ("dt_company", "dt_advert", "ft_applicants"):
         assert again.table(t).exceptAll(wh.table(t)).count() == 0
         assert wh.table(t).exceptAll(again.table(t)).count() == 0
@@ -139,12 +139,11 @@ def test_failed_refresh_keeps_previous_load(spark, data_dir, tmp_path, monkeypat
     monkeypatch.setattr(warehouse, "load_fact", broken)
     with pytest.raises(RuntimeError):
         warehouse.full_refresh(spark, source, root=root)
-    manifest = warehouse._read_manifest(spark, root)
-    assert manifest["slot"] == first.slot
-    again = warehouse.Warehouse(spark, root, slot=manifest["slot"])
+    again = warehouse.stored_warehouse(spark, root)
+    assert again.folders == first.folders
     assert sorted(tuple(r) for r in again.table("dt_company").collect()) == before
     assert again.table("ft_applicants").count() == counts["ft_applicants"]
     monkeypatch.undo()
     second, _ = warehouse.full_refresh(spark, source, root=root)
-    assert second.slot != first.slot
-    assert warehouse._read_manifest(spark, root)["slot"] == second.slot
+    assert second.folders != first.folders
+    assert warehouse.stored_warehouse(spark, root).folders == second.folders
