@@ -22,7 +22,8 @@ def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key
     """
     parents = parent.select(F.col(parent_key).alias("_pk")).distinct()
     counts = child.groupBy(F.col(child_key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
-    orphans = counts.join(parents, F.col("_ck") == F.col("_pk"), "left_anti")
+    # An anti join would be moved below the count.
+    orphans = counts.join(parents, F.col("_ck") == F.col("_pk"), "left").where(F.col("_pk").isNull())
     return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
         F.lit(label).alias("relationship"), "orphan_rows")
 

@@ -85,7 +85,7 @@ def test_orphans_are_counted_per_key(spark):
     assert counted.first().orphan_rows == sum(1 for i in range(900) if i % 3 and i >= 100) + 1
     plan = counted._jdf.queryExecution().executedPlan().toString()
     # Plans read upwards: the count per key stands below the join.
-    assert plan.index("partial_count(1)") > plan.index("LeftAnti")
+    assert plan.index("partial_count(1)") > plan.index("LeftOuter")
 
 
 def test_fact_scans_postings_once_without_broadcasts(spark, data_dir):

@@ -85,16 +85,17 @@ def test_late_arrivals_stream(spark, scratch):
 
 
 def test_hourly_watermark_stream(spark, scratch):
-    feed = _feed(spark, FEED)
+    # The last snapshot moves the watermark past all earlier hours.
+    feed = _feed(spark, [*FEED, _snap(6, _t(8), _t(8), "A1", "Active")])
     landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "hours")
-    for i, day in enumerate((1, 5, 6, 7)):
+    for i, day in enumerate((1, 5, 6, 7, 8)):
         feed.where(F.dayofmonth("ingested_at") == day).coalesce(1).write.parquet(f"{landing}/arrival_{i}")
         stream = sfeed.feed_stream(spark, landing, feed.schema)
         sfeed.start_hourly_snapshots(stream, table, os.path.join(scratch, "ckpt")).awaitTermination()
-    rows = spark.read.parquet(table).collect()
-    # Hours close only once the watermark passes them; late snapshots are dropped.
-    assert all(r.snapshots >= 1 for r in rows)
-    assert sum(r.snapshots for r in rows) <= 6
+    hours = {(r.h, r.snapshots) for r in spark.read.parquet(table).selectExpr(
+        "(unix_seconds(hour_start) - unix_seconds(timestamp'2022-01-01 00:00:00Z')) div 3600 AS h", "snapshots").collect()}
+    # The redelivered snapshot counts once; the one of hour 0 that came five days late is dropped.
+    assert hours == {(0, 1), (1, 1), (3, 1)}
 
 
 def test_readers_before_any_batch(spark, scratch):
