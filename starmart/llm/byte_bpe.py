@@ -34,8 +34,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text into pieces; no token reaches across two pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Worked-out states and known pieces are forgotten beyond these numbers, to bound memory.
-MOST_STATES = 150_000
-MOST_PIECES = 200_000
+MOST_STATES = 300_000
+MOST_PIECES = 350_000
 # Bytes read ahead before tokens are written; more where no token is final by then.
 LOOKAHEAD = 64
 NEVER = float("inf")
