@@ -28,6 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.words import shards
 from starmart.sources.tables import read_source
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -206,9 +207,11 @@ def encode_documents(documents: DataFrame, ranks: bytes, text_column: str = "tex
     @F.pandas_udf("ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, table = compiled(shared.value), token_table(shared.value)
+        # Results leave in small parts, so a worker never holds those of a whole batch.
         for texts in batches:
-            ids = texts.map(encoder)
-            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda x: decoded_text(x, table))})
+            for shard in shards(texts):
+                ids = [encoder(text) for text in shard]
+                yield pd.DataFrame({"ids": ids, "decoded": [decoded_text(x, table) for x in ids]}, dtype=object)
 
     found = documents.select(F.struct("*").alias("row")).withColumn(
         "found", encode.asNondeterministic()(F.col("row")[text_column]))
