@@ -25,8 +25,8 @@ RUN_WORDS = 5
 LEAST_JUDGED_WORDS = 50
 # A text goes when its mean distance from the nearest language is greater.
 MOST_DISTANCE = 0.2
-# Languages with a smaller share of the documents get no reference, which bounds their number.
-LEAST_SHARE = 0.01
+# A language needs so many words for a reference: chance then moves it by less than a quarter of MOST_DISTANCE.
+LEAST_REFERENCE_WORDS = 5000
 # The most common words of English, German, Spanish and French.
 COMMON_WORDS = (
     "the of and to in is that for it was on are with as be this "
@@ -95,13 +95,12 @@ def text_statistics(documents: DataFrame, text_column: str = "text") -> DataFram
 
 
 def language_references(statistics: DataFrame, language: Column,
-                        least_share: float = LEAST_SHARE) -> list[tuple[str, Histogram, Histogram]]:
-    """Language and its two histograms, for each language with ``least_share`` of the documents or more."""
+                        least_words: int = LEAST_REFERENCE_WORDS) -> list[tuple[str, Histogram, Histogram]]:
+    """Language and its two histograms, for each language with ``least_words`` or more, however rare it is."""
     sizes = {"classes": len(CLASSES), "common": len(WORDS) + 1}
     sums = [F.array(*[F.sum(F.col(name)[i]) for i in range(n)]).alias(name) for name, n in sizes.items()]
-    found = statistics.groupBy(language.alias("language")).agg(F.count(F.lit(1)).alias("n"), *sums)
-    total = statistics.count()
-    rows = found.where(F.col("language").isNotNull() & (F.col("n") >= least_share * total)).collect()
+    found = statistics.groupBy(language.alias("language")).agg(F.sum("n_words").alias("n"), *sums)
+    rows = found.where(F.col("language").isNotNull() & (F.col("n") >= least_words)).collect()
     shares = lambda counts: [c / max(1, sum(counts)) for c in counts]
     return sorted((r.language, shares(r.classes), shares(r.common)) for r in rows)
 
@@ -120,8 +119,8 @@ def judge_quality(documents: DataFrame, text_column: str = "text", language_colu
     """Add ``distance``, ``base_failed`` and ``kept`` to the statistics of each document.
 
     ``distance`` is the mean of both histograms' distances from the nearest language. It is null, and the
-    text kept, where the text is too short to tell or no language has a reference. Empty and null texts
-    fail for lack of words. The language column serves only to add up the references.
+    text kept, where the text is too short to tell or its language has no reference; a text without a
+    language is held against all references there are. Empty and null texts fail for lack of words.
     """
     shared_dir(documents.sparkSession)
     counted = text_statistics(documents.select(
@@ -130,9 +129,12 @@ def judge_quality(documents: DataFrame, text_column: str = "text", language_colu
     references = language_references(counted, F.col("row")[language_column])
     distances = [(divergence(F.col("classes"), c) + divergence(F.col("common"), w)) / 2 for _, c, w in references]
     nearest = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    language = F.col("row")[language_column]
+    comparable = language.isNull() | language.isin([name for name, _, _ in references])
     failed = (F.col("n_words") < LEAST_WORDS) | (
         F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    judged = counted.withColumn("distance", F.when(F.col("n_words") >= LEAST_JUDGED_WORDS, nearest)).withColumn(
+    judged = counted.withColumn("distance", F.when(
+        (F.col("n_words") >= LEAST_JUDGED_WORDS) & comparable, nearest)).withColumn(
         "base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= most_distance, F.lit(True)))
 

@@ -123,6 +123,18 @@ def test_quality_rules(spark):
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_rare_languages_have_their_own_reference(spark):
+    r = random.Random(6)
+    rows = [(i, " ".join(r.choice(quality_rules.WORDS) for _ in range(60)), "x") for i in range(300)]
+    # A language of two long texts, one of a single short text, and a text without a language.
+    rows += [(300, prose(1, 3000), "y"), (301, prose(2, 3000), "y"), (302, prose(3).upper(), "z"), (303, prose(4).upper() + " 1$" * 9, None)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    found = {x.row.doc_id: x for x in judged.where("row.doc_id >= 300").collect()}
+    assert found[300].kept and found[301].kept and found[300].distance < 0.1
+    assert found[302].kept and found[302].distance is None
+    assert found[303].distance > 0.1
+
+
 def test_language_mixtures(spark):
     words = {"x": "the of and that with have".split(), "y": "der und nicht für auch über".split(), "z": "que los para una más ción".split()}
     r = random.Random(1)
@@ -205,5 +217,3 @@ def test_main_text_by_consensus(spark):
     assert len(got) == len(pages) and found[6] == found[7] == "" and found[8] == "only text"
     assert all(found[i] == text + prose(i, 40) for i in range(5)) and found[5] == text + "x"
     assert html_text.main_text(spark.createDataFrame([], "url string, html string")).count() == 0
-
-
