@@ -2,7 +2,8 @@
 
 Pages of one host share a template, so their articles stand in the same kind of
 container. Each page scores its containers by the text in them and votes for the
-best, written as a path of tags and classes without their numbers. The path with
+best with all that belongs to its article around it, written as a path of tags and
+classes without their numbers. The path with
 most votes on a host is used to extract all its pages again. A page that has no
 such container falls back on its own best one.
 """
@@ -43,6 +44,7 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote ul ol dl ta
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 ROOTS = frozenset("html body main article".split())
+ARTICLE = re.compile(r".*?/article(?:\.[^/]*)?(?=/|\Z)")
 UNWANTED = frozenset("nav footer aside form button select dialog menu svg object".split())
 UNWANTED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
@@ -131,8 +133,35 @@ def page_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
+def text_within(blocks: list[Block], path: str) -> list[Block]:
+    return [b for b in blocks if f"{b.container}/".startswith(f"{path}/")]
+
+
+def whole_article(blocks: list[Block], path: str) -> str:
+    """Path of the outermost container that adds text of the article to that in ``path``.
+
+    That is the article element, if there is one. Otherwise headings, leads and further sections stand in the
+    containers around, up to the main element or the first one that adds mostly links.
+    """
+    if found := ARTICLE.match(path):
+        return found[0]
+    whole, inside = path, text_within(blocks, path)
+    while path and not re.match(r"main(?:\.|\Z)", path.rpartition("/")[2]):
+        path = path.rpartition("/")[0]
+        around = text_within(blocks, path)
+        more = sum(len(b.text) for b in around) - sum(len(b.text) for b in inside)
+        if more and 2 * (sum(b.linked for b in around) - sum(b.linked for b in inside)) > more:
+            break
+        if more:
+            whole, inside = path, around
+    return whole
+
+
 def best_container(blocks: list[Block]) -> str | None:
-    """Path of the container with most text outside links; half of that counts for the container around it."""
+    """Path of the article around the container with most text outside links.
+
+    Half of a container's text counts for the container around it.
+    """
     scores: dict[str, float] = {}
     for block in blocks:
         score = len(block.text) - 2 * block.linked
@@ -140,12 +169,12 @@ def best_container(blocks: list[Block]) -> str | None:
         scores[block.container] = scores.get(block.container, 0) + score
         if around:
             scores[around] = scores.get(around, 0) + score / 2
-    return max(scores, key=lambda path: (scores[path], path), default=None)
+    return whole_article(blocks, max(scores, key=lambda path: (scores[path], path))) if scores else None
 
 
 def text_in(blocks: list[Block], path: str | None) -> str:
     """Blocks within a container, with an empty line between them."""
-    return "\n\n".join(b.text for b in blocks if path is not None and f"{b.container}/".startswith(f"{path}/"))
+    return "\n\n".join(b.text for b in text_within(blocks, path)) if path is not None else ""
 
 
 def extract_text(html: str | None, path: str | None) -> str:

@@ -217,3 +217,14 @@ def test_main_text_by_consensus(spark):
     assert len(got) == len(pages) and found[6] == found[7] == "" and found[8] == "only text"
     assert all(found[i] == text + prose(i, 40) for i in range(5)) and found[5] == text + "x"
     assert html_text.main_text(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("article", [
+    "<article><h1>Title</h1><p>Lead</p><div class=body><p>{0}</div></article>",
+    "<div class=post><h1>Title</h1><p>Lead</p><div class=wrap><div class=body><p>{0}</div></div></div>",
+    "<main><section class=intro><h1>Title</h1><p>Lead</section><section class=rest><p>{0}</section></main>"])
+def test_whole_article_is_the_main_text(spark, article):
+    links = "<div class=tags><a href=x>more of this</a> <a href=y>and that</a></div>"
+    pages = [(i, f"http://a.example/{i}", f"<body><div id=page>{article.format(prose(i, 90))}</div>{links}") for i in range(3)]
+    got = html_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.row.page_id: r.text for r in got} == {i: f"Title\n\nLead\n\n{prose(i, 90)}" for i in range(3)}
