@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import shards
+from starmart.llm.words import SHARD_CHARS, shards
 from starmart.sources.tables import read_source
 
 # Letters in a run, and the number of classes that runs are hashed to.
@@ -26,8 +26,8 @@ CLASSES = 1 << 15
 SMOOTHING = 0.1
 # Rounds of expectation-maximisation over all languages, and after each one that is dropped.
 ROUNDS, FURTHER_ROUNDS = 10, 4
-# Languages with a smaller share of the labelled texts aren't learned, which bounds their number.
-LEAST_SHARE = 0.001
+# A language is learned from so many labelled texts on, whatever the number of others.
+LEAST_TEXTS = 5
 UNKNOWN = "und"
 
 # Class of each UTF-8 byte: lower case for letters, one value for all that is no letter.
@@ -95,7 +95,7 @@ def mixtures(texts: list[str | None], logs: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def learn_languages(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
-                    least_share: float = LEAST_SHARE) -> tuple[list[str], np.ndarray]:
+                    least_texts: int = LEAST_TEXTS) -> tuple[list[str], np.ndarray]:
     """Names and log probabilities of the languages of labelled texts.
 
     Runs are counted per language within each task, so what is shuffled and what reaches the driver
@@ -115,9 +115,7 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
 
     labelled = documents.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).where(
         F.col("language").isNotNull() & F.col("text").isNotNull())
-    sizes = {r.language: r["count"] for r in labelled.groupBy("language").count().where(
-        F.col("count") >= least_share * labelled.count()).collect()}
-    names = sorted(sizes)
+    names = sorted(r.language for r in labelled.groupBy("language").count().where(F.col("count") >= least_texts).collect())
     counts = np.zeros((len(names), CLASSES))
     if names:
         sums = labelled.where(F.col("language").isin(names)).mapInPandas(count, "language string, run int, n bigint")
@@ -137,9 +135,11 @@ def identify(documents: DataFrame, names: list[str], logs: np.ndarray, text_colu
     @F.pandas_udf("languages array<string>, shares array<double>")
     def mixture(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names, logs = model.value
+        # Every run is weighed for each language, so with many languages fewer texts fit into memory.
+        most_chars = 4 * SHARD_CHARS // max(4, len(names))
         for texts in batches:
             languages, shares = [], []
-            for shard in shards(texts):
+            for shard in shards(texts, most_chars):
                 found = mixtures(shard, logs)[0] if len(names) else np.zeros((len(shard), 0))
                 for row in found:
                     order = np.argsort(-row, kind="stable")[:np.count_nonzero(row)]

@@ -154,6 +154,14 @@ def test_language_mixtures(spark):
     assert all(r.languages == [] for r in language_mix.identify(docs, *nothing).collect())
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the of and that with have", "x") for i in range(6000)] + [(i, "der und nicht für auch über", "y") for i in range(5)]
+    learned = language_mix.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert learned[0] == ["x", "y"]
+    found = language_mix.identify(spark.createDataFrame([("nicht über und",)], "text string"), *learned).first()
+    assert found.languages == ["y"]
+
+
 def test_quality_model_on_held_out_rows(spark):
     texts = [prose(i) if i % 2 else prose(i).upper() + " $$$" for i in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
