@@ -34,6 +34,14 @@ UNKNOWN = "und"
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
+def only_words(text: Column) -> Column:
+    """The text with a space for all between its words; empty for null and for texts without any letter.
+
+    Marks belong to the letter before them, but not to a symbol.
+    """
+    return F.when(F.rlike(text, F.lit(r"\p{L}")), F.regexp_replace(text, r"[^\p{L}\p{M}]+\p{M}*", " ")).otherwise("")
+
+
 def letter_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """(text, class) for every run of letters, word starts and ends included."""
     joined = [b" " + (t or "").lower().encode().translate(LETTERS) + b" " for t in texts]
@@ -118,7 +126,8 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
     names = sorted(r.language for r in labelled.groupBy("language").count().where(F.col("count") >= least_texts).collect())
     counts = np.zeros((len(names), CLASSES))
     if names:
-        sums = labelled.where(F.col("language").isin(names)).mapInPandas(count, "language string, run int, n bigint")
+        words = labelled.where(F.col("language").isin(names)).withColumn("text", only_words(F.col("text")))
+        sums = words.mapInPandas(count, "language string, run int, n bigint")
         found = sums.groupBy("language", "run").agg(F.sum("n").alias("n")).toPandas()
         counts[[names.index(x) for x in found.language], found.run] = found.n
     counts += SMOOTHING * np.maximum(1, counts.sum(axis=1, keepdims=True)) / CLASSES
@@ -149,7 +158,7 @@ def identify(documents: DataFrame, names: list[str], logs: np.ndarray, text_colu
             yield pd.DataFrame({"languages": languages[:size], "shares": shares[:size]})
 
     found = documents.select(F.struct("*").alias("row")).withColumn(
-        "found", mixture.asNondeterministic()(F.col("row")[text_column]))
+        "found", mixture.asNondeterministic()(only_words(F.col("row")[text_column])))
     return found.select("row", "found.languages", "found.shares")
 
 

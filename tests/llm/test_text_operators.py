@@ -162,6 +162,15 @@ def test_rare_languages_are_learned(spark):
     assert found.languages == ["y"]
 
 
+def test_texts_without_letters_have_no_language(spark):
+    training = spark.createDataFrame([(i, "the of and – “that”", "x") for i in range(9)], "doc_id bigint, text string, lang string")
+    texts = ["— 12 € —", "“…”", "🙂 ❤️ 5 ½", "٣ ²", "the — of", "“that”"]
+    docs = odd_documents(spark, texts)
+    found = {r.row.doc_id: r.languages for r in language_mix.identify(docs, *language_mix.learn_languages(training)).collect()}
+    assert [found[i] for i in range(6)] == [[], [], [], [], ["x"], ["x"]]
+    assert {r.doc_id for r in language_mix.drop_unknown_languages(docs, training).collect()} == {4, 5}
+
+
 def test_quality_model_on_held_out_rows(spark):
     texts = [prose(i) if i % 2 else prose(i).upper() + " $$$" for i in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
