@@ -3,6 +3,8 @@
 A menu entry or licence notice stands on many pages of its host, but hardly
 anywhere else. For each host the pages that contain a line are counted and
 divided by the host's pages; lines above a ratio are dropped from its texts.
+Copies of a text count as one page, or an article with many copies would lose
+its lines in all of them.
 Counts are added up per host and line before they are shuffled, so a host that
 holds most of the corpus is spread like any other.
 """
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.sources.tables import read_source
 
-# A line goes when more than this share of the host's pages has it, and at least so many pages.
-BOILERPLATE_RATIO = 0.1
+# A line goes when more than this share of the host's pages has it, and at least so many pages. Template
+# lines of a site's sections stand on a few hundredths of its pages, sentences of articles on far fewer.
+BOILERPLATE_RATIO = 0.01
 LEAST_PAGES = 5
 
 
@@ -40,7 +43,10 @@ def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
     ``ratio``, a host has at most its mean number of lines per page divided by ``ratio``.
     """
     keys = F.array_distinct(F.transform(F.filter(text_lines(F.col("text")), has_text), line_key))
-    counts = pages.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(
+    # Copies are told by their hash; the keys of their lines are the same.
+    pages = pages.select("host", F.xxhash64("text", F.length("text")).alias("copy"), keys.alias("keys")).groupBy(
+        "host", "copy").agg(F.any_value("keys").alias("keys"))
+    counts = pages.select("host", F.explode("keys").alias("line")).groupBy("host", "line").agg(
         F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     return counts.join(totals, "host").where(F.col("n") > ratio * F.col("pages")).groupBy("host").agg(
@@ -52,7 +58,7 @@ def drop_boilerplate(documents: DataFrame, host_column: str = "source", text_col
     """``row`` (the document as it came), ``text`` without boilerplate lines, ``n_lines`` and ``n_dropped``.
 
     Lines stay in order and blank lines are kept. Null hosts count as one host. A null text stays
-    null with no lines. Repeated documents count as several pages. Hosts with fewer than
+    null with no lines. Documents with the same text count as one page. Hosts with fewer than
     ``least_pages`` pages lose nothing.
     """
     host = F.coalesce(F.col(host_column), F.lit("")).alias("host")

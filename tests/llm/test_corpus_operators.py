@@ -96,6 +96,13 @@ def test_boilerplate_goes_per_host(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_of_some_pages_goes_and_copied_articles_stay(spark):
+    texts = [f"{prose(i, 8)}\nAll about us" if i % 14 == 0 else prose(i, 8) for i in range(200)] + [prose(500, 8)] * 30
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    found = {r.row.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert found == {i: t.removesuffix("\nAll about us") for i, t in enumerate(texts)}
+
+
 def test_stages_return_the_documents_columns(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{source}/documents.parquet")
