@@ -158,7 +158,7 @@ def best_rows(batches: Iterator[pd.DataFrame], anchors: Anchors, wanted: Wanted
             matches &= rows.ids[:, None] != anchors.vectors.ids
             open_ = matches & (high >= np.minimum.reduceat(least, first)) & (low <= greatest)
             some = open_.any(1)
-            scores = np.where(open_[some], rows.whole[some] @ anchors.vectors.whole.T, -np.inf)[:, wanted.anchor]
+            scores = np.where(open_[some], rows.whole[some] @ anchors.vectors.whole.T, np.nan)[:, wanted.anchor]
             row, entry = np.nonzero((scores >= least) & (scores <= wanted.greatest))
             new = np.stack([entry, scores[row, entry].astype(np.int64), rows.ids[some][row]])
             best = np.concatenate([best, new], axis=1)
@@ -221,7 +221,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_column: str =
     spark = vectors.sparkSession
     folder = area(spark, "hard_negatives", uuid.uuid4().hex)
     vector = F.col(vector_column)
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull() & finite)
     row = F.struct(F.col(label_column).cast("bigint").alias("label"),
                    F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"),
@@ -255,7 +255,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_column: str =
         places, place = np.unique(found.place, return_inverse=True)
         kept = Anchors.from_coded(anchors.vectors.take(places), turn)
         score = found.score.to_numpy()
-        near = Wanted(place, np.ceil(score * least_percent / 100), np.floor(score * most_percent / 100), negatives, False)
+        near = Wanted(place, -(-score * least_percent // 100), score * most_percent // 100, negatives, False)
         names = pd.DataFrame({"anchor_id": found.anchor_id, "positive_id": found.id, "positive_score": found.score})
         path = f"{folder}/found/{block}"
         _search(coded, kept, near, names).write.parquet(path)
