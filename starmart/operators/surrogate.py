@@ -2,10 +2,11 @@
 
 Rows are hash-partitioned on all their columns into a fixed number of
 buckets and sorted inside each bucket, so a row's bucket and place depend
-only on the row itself. One aggregation pass counts rows per bucket (a
-small table of one row per bucket, brought to the driver); a running sum
-over it gives each bucket's offset, which is broadcast back: key = offset +
-place in bucket + 1. A rerun with the same bucket count gives every row the
+only on the row itself. The bucket is also known without moving the row, so
+a scan with a map-side aggregate counts the rows of each (a small table of
+one row per bucket, brought to the driver); a running sum over it gives each
+bucket's offset, which is broadcast back: key = offset + place in bucket + 1.
+The rows are shuffled once, when they get their keys. A rerun with the same bucket count gives every row the
 same key; only identical rows can trade keys. Checks on the values (widths,
 ranges) can ride along in the same pass, so a table is validated before
 anything is written.
@@ -94,16 +95,17 @@ def key_rows(df: DataFrame, key: str, buckets: int | None = None, int_keys: bool
     cols = df.columns
     spark = df.sparkSession
     checks = checks or {}
-    placed = df.repartition(n, *cols).sortWithinPartitions(*cols)
+    # Where repartition(n, *cols) puts a row.
+    bucket = F.pmod(F.hash(*cols), F.lit(n)).alias("_bucket")
     aggs = [F.count(F.lit(1)).alias("_n")] + [expr.alias(f"_c{i}") for i, expr in enumerate(checks.values())]
-    stats = placed.groupBy(F.spark_partition_id().alias("_bucket")).agg(*aggs).collect()
+    stats = df.groupBy(bucket).agg(*aggs).collect()
     off, total, stats = _offsets(spark, stats, "_n")
     if int_keys and total > INT_MAX:
         raise ValueError(f"{key}: {total} rows do not fit int keys")
     check_values = _check_values(stats, checks)
     if _is_skewed(stats):
         return KeyedRows(_key_copies(df, key, n, int_keys), total, check_values, copy_safe=True)
-    numbered = placed.select(F.spark_partition_id().alias("_bucket"),
+    numbered = df.repartition(n, *cols).sortWithinPartitions(*cols).select(F.spark_partition_id().alias("_bucket"),
                              F.monotonically_increasing_id().alias("_mid"), *cols)
     place = F.col("_mid") - F.shiftleft(F.col("_bucket").cast("bigint"), _PLACE_BITS)
     k = F.col("_offset") + place + 1

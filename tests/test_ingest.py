@@ -4,7 +4,7 @@ All posting lines here are made up for the tests.
 """
 
 
-from starmart.operators.profiling import field_types, json_records, schema_groups
+from starmart.operators.profiling import field_types, json_records, schema_groups, walked_types
 from starmart.plans.ingest import line_reasons
 from starmart.sources.json_lines import ingest_posting_lines
 
@@ -48,6 +48,32 @@ def test_lenient_parse(spark):
     assert all(all(v is None for v in r[1:]) for r in nulls)
 
 
+def test_numbers_in_text_fields_stay_as_written(spark):
+    line = (r'{"id":1.50,"title":"a \" 1.5, [2.5]","benefits":[2.50,1600000000.5,"3.5",1e3,7],'
+            r'"adverts":{"id":-0.10,"publicationDateTime":1600000000.50},"applicants":[{"age":31,"skills":[4.0]}]}')
+    rows = ingest_posting_lines(spark.createDataFrame(
+        [("a", 1, line), ("a", 2, '{"benefits":[01.5]}'), ("a", 3, '{"city":2.0')],
+        "file_name string, line_number bigint, line string")).collect()
+    first = rows[0]
+    assert (first.id, first.title) == ("1.50", 'a " 1.5, [2.5]')
+    assert first.benefits == ["2.50", "1600000000.5", "3.5", "1e3", "7"]
+    assert (first.adverts.id, first.adverts.publicationDateTime) == ("-0.10", "1600000000.50")
+    assert (first.applicants[0].age, first.applicants[0].skills) == (31, ["4.0"])
+    assert rows[1].benefits is None and rows[2].city is None  # no JSON
+
+
+def test_schemas_give_the_types_of_a_walk_over_all_values(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/posting_lines.parquet").select("file_name", "line")
+    odd = [r'{"a":[1,"x",null],"b":[1,2.5],"c":[],"d":[[1],[2]],"e":null}',
+           r'{"a.b":1,"A`b":{"":[{"x":1},{"x":"y"}]},"OBJECT<":{"a: b>":true},"1":12345678901234567890123}',
+           r'{"c":[{"x":1,"y":{}},{"x":2}],"ä ö":1.0,"f":[1.5]}', r'[{"g":1},{"g":"1"}]', "{}", "7"]
+    odd = spark.createDataFrame([(f"odd{i}", line) for i, line in enumerate(odd)], "file_name string, line string")
+    for table in (lines, odd):
+        records = json_records(table, "file_name")
+        found, walked = field_types(records, "file_name"), walked_types(records, "file_name")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, walked.collect()))
+
+
 def test_quarantine_reasons(spark):
     got = {(r.file_name, r.line_number): r.reason for r in line_reasons(_lines(spark)).collect()}
     assert got == {
