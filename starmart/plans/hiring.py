@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import epoch_seconds, epoch_text_to_date, in_calendar
 from starmart.functions.text import collapse_spaces_lower
 from starmart.functions.keys import NO_DATA, natural_key
+from starmart.operators.asof import join_last_state
 from starmart.operators.calendar import calendar, role_copy
 from starmart.plans import model
-from starmart.plans.feed import snapshots
+from starmart.plans.feed import SNAPSHOT_ORDER, snapshots
 from starmart.sources.tables import read_source
 
 
+# Far beyond any calendar, and small enough that sums of days fit a long integer.
+MOST_DAYS = 1 << 62
+
+
 def _published(postings: DataFrame) -> DataFrame:
     """Postings with a publication day in the calendar, as ``day``."""
     day = epoch_text_to_date("adverts.publicationDateTime")
@@ -23,7 +28,7 @@ def _published(postings: DataFrame) -> DataFrame:
 def vacancy_spells(postings: DataFrame) -> DataFrame:
     """Stretches of days on which a firm advertised the same job without a free day.
 
-    Days are counted as long integers, so no length of an advert overflows. Copies and
+    Days are counted as long integers, and no advert counts for more than ``MOST_DAYS``. Copies and
     adverts with equal periods are merged before periods are put in order.
     """
     rows = _published(postings).where(F.col("adverts.id").isNotNull() & (F.col("adverts.activeDays") >= 1))
@@ -32,7 +37,7 @@ def vacancy_spells(postings: DataFrame) -> DataFrame:
     open_ = rows.select(
         natural_key("company", "city", "sector").cast("string").alias("firmidcrc32"),
         collapse_spaces_lower(F.coalesce("title", F.lit(NO_DATA))).alias("normalized_title"),
-        start.alias("start"), (start + F.col("adverts.activeDays") - 1).alias("end"), F.col("adverts.id").alias("id"),
+        start.alias("start"), (start + F.least(F.col("adverts.activeDays"), F.lit(MOST_DAYS)) - 1).alias("end"), F.col("adverts.id").alias("id"),
     ).distinct()
     periods = open_.select(*vacancy, "start", "end").distinct()
     in_order = Window.partitionBy(*vacancy).orderBy("start", "end")
@@ -62,22 +67,14 @@ def retention_cohorts(postings: DataFrame) -> DataFrame:
 
 
 def status_at_application(postings: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every application with the last snapshot of its advert captured by then.
-
-    A snapshot holds until the next one of the advert, so an application meets one at most.
-    """
+    """Every application with the last snapshot of its advert captured by then."""
     text = F.col("a.applicationDate")
     applied = postings.select(F.col("id").alias("posting_id"), F.col("adverts.id").alias("advert_id"),
                               F.explode("applicants").alias("a")).where(F.col("a").isNotNull()).select(
         "posting_id", "advert_id", F.col("a.firstName").alias("first_name"), F.col("a.lastName").alias("last_name"),
         F.when(epoch_text_to_date(text).isNotNull(), F.timestamp_seconds(epoch_seconds(text))).alias("applied_at"))
-    in_order = Window.partitionBy("advert_id").orderBy("captured_at", "delivery_id")
-    held = snapshots(feed).select(
-        F.col("advert_id").alias("_id"), "delivery_id", F.col("adverts.status").alias("status"),
-        F.col("captured_at").alias("_from"), F.lead("captured_at").over(in_order).alias("_until"))
-    then = (F.col("advert_id") == F.col("_id")) & (F.col("applied_at") >= F.col("_from")) & (
-        F.col("_until").isNull() | (F.col("applied_at") < F.col("_until")))
-    return applied.join(held, then, "left").select(*applied.columns, "delivery_id", "status")
+    states = snapshots(feed).select("advert_id", "captured_at", "delivery_id", F.col("adverts.status").alias("status"))
+    return join_last_state(applied, states, "advert_id", "applied_at", SNAPSHOT_ORDER, ["delivery_id", "status"])
 
 
 COMPARED = ["dateadvertid", "publicationdatetime", "activedays", "applyurl", "status", "benefits", "title"]
