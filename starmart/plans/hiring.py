@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import epoch_seconds, epoch_text_to_date, in_calendar
-from starmart.functions.text import collapse_spaces_lower
+from starmart.functions.text import collapse_spaces_lower, normalize_token
 from starmart.functions.keys import NO_DATA, natural_key
 from starmart.operators.asof import join_last_state
 from starmart.operators.calendar import calendar, role_copy
@@ -77,6 +77,34 @@ def status_at_application(postings: DataFrame, feed: DataFrame) -> DataFrame:
     return join_last_state(applied, states, "advert_id", "applied_at", SNAPSHOT_ORDER, ["delivery_id", "status"])
 
 
+CLOSED = ("inactive", "closed")
+
+
+def advert_survival(feed: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of how long a sector's adverts stay open after publication.
+
+    An advert never seen to close counts as at risk up to its last snapshot. Redelivered snapshots change
+    nothing, as only an advert's first and last ones matter.
+    """
+    day = F.unix_date(epoch_text_to_date("adverts.publicationDateTime"))
+    seen = F.floor(F.unix_seconds("captured_at") / 86_400)
+    order = F.struct(*SNAPSHOT_ORDER)
+    published = in_calendar(epoch_text_to_date("adverts.publicationDateTime"))
+    adverts = feed.where(F.col("captured_at").isNotNull() & F.col("adverts.id").isNotNull()).groupBy("adverts.id").agg(
+        F.max_by(F.struct(day.alias("day"), F.coalesce("sector", F.lit(NO_DATA)).alias("sector")),
+                 F.when(published, order)).alias("advert"),
+        F.min(F.when(normalize_token("adverts.status").isin(*CLOSED), seen)).alias("closed"), F.max(seen).alias("last"))
+    lasted = F.greatest(F.coalesce("closed", "last") - F.col("advert.day"), F.lit(0)).cast("int")
+    counts = adverts.where(F.col("advert").isNotNull()).groupBy("advert.sector", lasted.alias("days")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count("closed").alias("closed"))
+    # One row per sector and length, however many adverts there are.
+    longer = Window.partitionBy("sector").orderBy(F.desc("days"))
+    at_risk = counts.withColumn("at_risk", F.sum("ended").over(longer)).where("closed > 0")
+    shorter = Window.partitionBy("sector").orderBy("days")
+    return at_risk.select("sector", "days", "at_risk", "closed",
+                          F.product(1 - F.col("closed") / F.col("at_risk")).over(shorter).alias("share_open"))
+
+
 COMPARED = ["dateadvertid", "publicationdatetime", "activedays", "applyurl", "status", "benefits", "title"]
 
 
@@ -117,6 +145,11 @@ def status_at_application_report(spark: SparkSession, source_dir: str) -> DataFr
                                  read_source(spark, source_dir, "posting_feed"))
 
 
+def advert_survival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each sector's adverts that is still open some days after publication."""
+    return advert_survival(read_source(spark, source_dir, "posting_feed"))
+
+
 def advert_reload_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a reload from the postings would change in the stored advert dimension."""
     postings = read_source(spark, source_dir, "postings")

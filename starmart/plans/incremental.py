@@ -43,18 +43,29 @@ def _next_keys(new_rows: DataFrame, stored: DataFrame, key: str, buckets: int |
 
 
 def merge_companies(stored: DataFrame, postings: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Stored company rows unchanged plus new exact (company, city, sector) spellings."""
-    stored = stored.select(*COMPANY_COLUMNS)
+    """Stored company rows unchanged plus new exact (company, city, sector) spellings.
+
+    ``is_new`` marks rows that a merge has added, this one or one before.
+    """
+    added = F.col("is_new") if "is_new" in stored.columns else F.lit(False)
+    stored = stored.select(*COMPANY_COLUMNS, added.alias("is_new"))
     candidates = model.company_rows(postings)
     new = candidates.join(stored.select("company", "city", "sector"),
                           ["company", "city", "sector"], "left_anti")
     keyed = _next_keys(new, stored, "companyid", buckets).select(*COMPANY_COLUMNS)
-    return stored.withColumn("is_new", F.lit(False)).unionByName(keyed.withColumn("is_new", F.lit(True)))
+    return stored.unionByName(keyed.withColumn("is_new", F.lit(True)))
+
 
+_SNAPSHOT_VALUES = ["dateadvertid", "publicationdatetime", "activedays", "applyurl", "status", "benefits", "title",
+                    *SNAPSHOT_ORDER]
 
-def latest_advert_snapshots(feed: DataFrame) -> DataFrame:
+
+def latest_advert_snapshots(feed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Last snapshot per advert id among those whose publication day is in the calendar,
-    shaped as advert dimension values."""
+    shaped as advert dimension values.
+
+    ``earlier`` is such a table of deliveries before: a late, older snapshot doesn't replace its rows.
+    """
     s = snapshots(feed)
     day = epoch_text_to_date(F.col("adverts.publicationDateTime"))
     s = s.where(in_calendar(day)).select(
@@ -66,16 +77,25 @@ def latest_advert_snapshots(feed: DataFrame) -> DataFrame:
         F.coalesce(F.col("adverts.status"), F.lit(NO_DATA)).alias("status"),
         F.coalesce(join_list("benefits"), F.lit(NO_DATA)).alias("benefits"),
         F.coalesce(F.col("title"), F.lit(NO_DATA)).alias("title"))
-    values = ["dateadvertid", "publicationdatetime", "activedays", "applyurl", "status", "benefits",
-              "title", "delivery_id"]
-    latest = latest_per_key(s, "advert_id", SNAPSHOT_ORDER, values, "id")
-    return latest
+    latest = latest_per_key(s, "advert_id", SNAPSHOT_ORDER, _SNAPSHOT_VALUES, "id")
+    if earlier is None:
+        return latest
+    return latest_per_key(latest.unionByName(earlier), "id", SNAPSHOT_ORDER, _SNAPSHOT_VALUES, "id")
 
 
 def upsert_adverts(stored: DataFrame, feed: DataFrame, buckets: int | None = None) -> DataFrame:
     """Stored adverts updated from the latest feed snapshot per id; new ids inserted."""
-    stored = stored.select(*ADVERT_COLUMNS)
-    latest = latest_advert_snapshots(feed).drop("delivery_id")
+    return apply_snapshots(stored, latest_advert_snapshots(feed), buckets)
+
+
+def apply_snapshots(stored: DataFrame, latest: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Stored adverts with the values of their ``latest`` snapshot; ids without a row are inserted.
+
+    ``change`` tells what has become of a row since the table was loaded, over all runs.
+    """
+    before = F.col("change") if "change" in stored.columns else F.lit("unchanged")
+    stored = stored.select(*ADVERT_COLUMNS, before.alias("_before"))
+    latest = latest.drop(*SNAPSHOT_ORDER)
     vals = [c for c in ADVERT_COLUMNS if c not in ("advertid", "id")]
     upd = latest.select("id", *[F.col(c).alias(f"_n_{c}") for c in vals], F.lit(True).alias("_hit"))
     j = stored.join(upd, "id", "left")
@@ -83,7 +103,7 @@ def upsert_adverts(stored: DataFrame, feed: DataFrame, buckets: int | None = Non
     kept = j.select("advertid", *[
         (F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)) if c != "id" else F.col("id")).alias(c)
         for c in ADVERT_COLUMNS if c != "advertid"],
-        F.when(hit, "updated").otherwise("unchanged").alias("change"))
+        F.when(hit & (F.col("_before") == "unchanged"), "updated").otherwise(F.col("_before")).alias("change"))
     new = latest.join(stored.select("id"), "id", "left_anti")
     inserted = _next_keys(new.select(*[c for c in ADVERT_COLUMNS if c != "advertid"]), stored,
                           "advertid", buckets)
@@ -143,12 +163,22 @@ def state_area(spark: SparkSession, source_dir: str, name: str) -> str:
 # ---------------------------------------------------------------- jobs (spark, source_dir)
 
 def incremental_company_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the postings' companies into the stored company dimension and publish it."""
-    merged = merge_companies(read_source(spark, source_dir, "loaded_companies"),
-                             read_source(spark, source_dir, "postings"))
-    versions = Versions(spark, state_area(spark, source_dir, "dt_company"))
+    """Merge the postings' companies into the stored company dimension and publish it.
+
+    The first run starts from the loaded dimension, later ones from what the last run published.
+    """
+    return publish_company_merge(read_source(spark, source_dir, "loaded_companies"),
+                                 read_source(spark, source_dir, "postings"), state_area(spark, source_dir, "dt_company"))
+
+
+def publish_company_merge(loaded: DataFrame, postings: DataFrame, root: str) -> DataFrame:
+    """Merge companies into the dimension last published under ``root``, or into ``loaded`` if there is none."""
+    spark = postings.sparkSession
+    versions = Versions(spark, root)
+    state = versions.latest()
+    stored = spark.read.parquet(state["dt_company"]) if state else loaded
     target = versions.new_folder()
-    overwrite_parquet(merged, target)
+    overwrite_parquet(merge_companies(stored, postings), target)
     versions.publish({"dt_company": target})
     return spark.read.parquet(target)
 
@@ -156,15 +186,30 @@ def incremental_company_merge(spark: SparkSession, source_dir: str) -> DataFrame
 def incremental_advert_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the feed's latest advert snapshots into the stored advert dimension.
 
-    The table and the deliveries applied to it are published together.
+    The first run starts from the loaded dimension, later ones from what the last run published.
     """
-    feed = read_source(spark, source_dir, "posting_feed")
-    out = upsert_adverts(read_source(spark, source_dir, "loaded_adverts"), feed)
-    versions = Versions(spark, state_area(spark, source_dir, "dt_advert"))
+    return publish_advert_upsert(read_source(spark, source_dir, "loaded_adverts"),
+                                 read_source(spark, source_dir, "posting_feed"), state_area(spark, source_dir, "dt_advert"))
+
+
+def publish_advert_upsert(loaded: DataFrame, feed: DataFrame, root: str) -> DataFrame:
+    """Apply the deliveries of ``feed`` that weren't applied to the advert dimension under ``root`` before.
+
+    The table, each advert's latest snapshot and the applied deliveries are published together, so a run that
+    stops counts as not begun.
+    """
+    spark = feed.sparkSession
+    versions = Versions(spark, root)
+    state = versions.latest()
     target = versions.new_folder()
-    overwrite_parquet(out, f"{target}/rows")
+    stored, earlier, before = loaded, None, []
+    if state:
+        stored, earlier, before = spark.read.parquet(state["dt_advert"]), spark.read.parquet(state["latest"]), state["applied"]
+        feed = feed.join(spark.read.parquet(*before), "delivery_id", "left_anti")
+    overwrite_parquet(latest_advert_snapshots(feed, earlier), f"{target}/latest")
+    overwrite_parquet(apply_snapshots(stored, spark.read.parquet(f"{target}/latest")), f"{target}/rows")
     overwrite_parquet(feed.select("delivery_id").distinct(), f"{target}/applied")
-    versions.publish({"dt_advert": f"{target}/rows", "applied": [f"{target}/applied"]})
+    versions.publish({"dt_advert": f"{target}/rows", "latest": f"{target}/latest", "applied": [*before, f"{target}/applied"]})
     return spark.read.parquet(f"{target}/rows")
 
 
@@ -235,7 +280,9 @@ def apply_feed(spark: SparkSession, feed: DataFrame, companies: DataFrame, adver
     applied = stored("applied", deliveries.join(applied, "delivery_id", "left_anti"))
 
     merged = stored("dt_company", merge_companies(companies, pending.select(*POSTING_COLUMNS)))
-    upserted = stored("dt_advert", upsert_adverts(adverts, pending))
+    earlier = spark.read.parquet(state["latest"]) if "latest" in state else None
+    latest = stored("latest", latest_advert_snapshots(pending, earlier))
+    upserted = stored("dt_advert", apply_snapshots(adverts, latest))
 
     found = feed_applications(pending)
     seen = _read_all(spark, state["seen"], found.select(*IDENTITY)).alias("seen")
@@ -250,11 +297,12 @@ def apply_feed(spark: SparkSession, feed: DataFrame, companies: DataFrame, adver
 
     fact = [*state["fact"], f"{out}/ft_applicants"]
     versions.publish({
-        "dt_company": f"{out}/dt_company", "dt_advert": f"{out}/dt_advert", "waiting": f"{out}/waiting", "fact": fact,
+        "dt_company": f"{out}/dt_company", "dt_advert": f"{out}/dt_advert", "latest": f"{out}/latest",
+        "waiting": f"{out}/waiting", "fact": fact,
         "applied": [*state["applied"], f"{out}/applied"], "seen": [*state["seen"], f"{out}/new_applications"]})
     summary = [
-        ("dt_company", merged.count(), merged.where("is_new").count()),
-        ("dt_advert", upserted.count(), upserted.where(F.col("change") == "inserted").count()),
+        ("dt_company", merged.count(), merged.count() - companies.count()),
+        ("dt_advert", upserted.count(), upserted.count() - adverts.count()),
         ("ft_applicants", spark.read.parquet(*fact).count(), added.count()),
     ]
     return spark.createDataFrame(summary, "table_name string, rows bigint, new_rows bigint")

@@ -26,7 +26,7 @@ from starmart.operators.calendar import calendar, role_copy
 from starmart.operators.surrogate import assign_surrogate_keys, key_rows
 from starmart.plans import model
 from starmart.schemas import DEV_NAMES, LOAD_ORDER
-from starmart.sources.json_lines import read_json_postings
+from starmart.sources.json_lines import is_blank, parse_records, read_json_postings
 from starmart.sources.tables import (
     check_fits,
     conform,
@@ -310,6 +310,23 @@ def sample_refresh(spark: SparkSession, source_dir: str, postings_sample: int =
     return refresh(wh, sample, calendar_days=calendar_days)
 
 
+def trial_load_from_json(spark: SparkSession, path: str, root: str, records: int = 20, calendar_days: int = 100
+                         ) -> dict[str, int]:
+    """Trial load of the first ``records`` records of one raw JSON file into the development tables under ``root``.
+
+    Records are taken in the order of the file's lines, and within a line in that of its array. Records of
+    lines that don't parse count like any other.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_block_start").alias("block"),
+                                         F.monotonically_increasing_id().alias("place"), "value")
+    found = lines.where(~is_blank(F.col("value"))).select(
+        "block", "place", F.posexplode(parse_records(F.col("value"))).alias("item", "record"))
+    wh = Warehouse(spark, root, DEV_NAMES)
+    sample = wh.staging("json_sample")
+    overwrite_parquet(found.orderBy("block", "place", "item").limit(records).select("record.*"), sample)
+    return refresh(wh, spark.read.parquet(sample), calendar_days=calendar_days)
+
+
 # ---------------------------------------------------------------- jobs (spark, source_dir)
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

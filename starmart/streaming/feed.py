@@ -1,10 +1,10 @@
 """Streaming aggregates over the posting change feed.
 
-Running results are kept as per-batch delta partitions (``batch=<id>``)
-written with dynamic partition overwrite, plus a log of deliveries already
-counted. A replayed batch excludes only its own log entries and rewrites
-only its own partitions, so restarts never double count. Readers combine the
-deltas (sum, max, or latest by capture time).
+Running results are tables that each batch updates in place (see
+:mod:`starmart.streaming.upsert`). Where a redelivered message must not count
+again, the stream's own state remembers the deliveries it has seen, so a
+batch is never compared with a log of all earlier ones; a restart goes on from
+the saved state.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from starmart.functions.dates import epoch_text_to_date
 from starmart.operators.history import latest_per_key
+from starmart.plans.people import SESSION_COLUMNS, application_sessions, applications_with_time
+from starmart.streaming.upsert import read_table, upsert
 
 
 def feed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None = 1) -> DataFrame:
@@ -28,63 +29,40 @@ def feed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int
     return reader.load(landing)
 
 
-def _read_deltas(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All delta partitions written so far (none yet gives no rows)."""
-    try:
-        return spark.read.schema(f"{schema}, batch bigint").parquet(f"{root}/deltas")
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch bigint")
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-
-
-def _unseen(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Deliveries of this batch not counted by an earlier batch."""
-    deliveries = batch.dropDuplicates(["delivery_id"])
-    try:
-        seen = spark.read.parquet(seen_path).where(F.col("batch") != batch_id).select("delivery_id")
-    except AnalysisException:
-        return deliveries
-    return deliveries.join(seen, "delivery_id", "left_anti")
-
-
-def _start(stream: DataFrame, root: str, checkpoint: str, delta: Callable[[DataFrame], DataFrame],
-           dedup: bool = True, available_now: bool = True) -> StreamingQuery:
-    spark = stream.sparkSession
+def _start(stream: DataFrame, root: str, checkpoint: str, summary: Callable[[DataFrame], DataFrame],
+           merge: Callable[[DataFrame], DataFrame], bucket_by: list[str], dedup: bool = True,
+           available_now: bool = True) -> StreamingQuery:
+    """Keep ``summary`` of all deliveries so far in the table at ``root``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = _unseen(spark, batch, f"{root}/_seen", batch_id) if dedup else batch
-        rows = rows.persist()
-        _write_batch(delta(rows), f"{root}/deltas", batch_id)
-        if dedup:
-            _write_batch(rows.select("delivery_id"), f"{root}/_seen", batch_id)
-        rows.unpersist()
-
-    w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        upsert(summary(batch), f"{checkpoint} {batch_id}", root, bucket_by, merge)
+
+    deliveries = stream.dropDuplicates(["delivery_id"]) if dedup else stream
+    w = deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 # ------------------------------------------------------------ daily applications
 
-def _daily_delta(rows: DataFrame) -> DataFrame:
+def _daily_counts(rows: DataFrame) -> DataFrame:
     e = rows.select(F.explode("applicants").alias("a")).where(F.col("a").isNotNull())
     d = e.select(epoch_text_to_date("a.applicationDate").cast("string").alias("day")).where(F.col("day").isNotNull())
     return d.groupBy("day").agg(F.count(F.lit(1)).alias("applications"))
 
 
+def _daily_sum(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(F.sum("applications").alias("applications"))
+
+
 def start_daily_applications(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
     """Count each delivery's applications on their application day, once per delivery."""
-    return _start(stream, root, checkpoint, _daily_delta, **kw)
+    return _start(stream, root, checkpoint, _daily_counts, _daily_sum, ["day"], **kw)
 
 
 def daily_applications(spark: SparkSession, root: str) -> DataFrame:
     """Applications per application day over every batch so far."""
-    return _read_deltas(spark, root, "day string, applications bigint").groupBy("day").agg(
-        F.sum("applications").cast("bigint").alias("applications"))
+    return read_table(spark, root, "day string, applications bigint")
 
 
 # ------------------------------------------------------------ latest advert status
@@ -92,24 +70,25 @@ def daily_applications(spark: SparkSession, root: str) -> DataFrame:
 _LATEST_VALUES = ["status", "active_days", "title", "captured_at", "delivery_id"]
 
 
-def _latest_delta(rows: DataFrame) -> DataFrame:
-    s = rows.where(F.col("captured_at").isNotNull() & F.col("adverts.id").isNotNull()).select(
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "advert_id", ["captured_at", "delivery_id"], _LATEST_VALUES, "advert_id")
+
+
+def _latest_snapshots(rows: DataFrame) -> DataFrame:
+    return _latest(rows.where(F.col("captured_at").isNotNull() & F.col("adverts.id").isNotNull()).select(
         F.col("adverts.id").alias("advert_id"), F.col("adverts.status").alias("status"),
-        F.col("adverts.activeDays").alias("active_days"), "title", "captured_at", "delivery_id")
-    return latest_per_key(s, "advert_id", ["captured_at", "delivery_id"], _LATEST_VALUES, "advert_id")
+        F.col("adverts.activeDays").alias("active_days"), "title", "captured_at", "delivery_id"))
 
 
 def start_latest_status(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep the latest snapshot per advert; an older late snapshot never wins."""
-    return _start(stream, root, checkpoint, _latest_delta, dedup=False, **kw)
+    return _start(stream, root, checkpoint, _latest_snapshots, _latest, ["advert_id"], dedup=False, **kw)
 
 
 def latest_status(spark: SparkSession, root: str) -> DataFrame:
     """Latest snapshot per advert over every batch so far."""
-    d = _read_deltas(spark, root, "advert_id string, status string, active_days bigint, title string, "
-                                  "captured_at timestamp, delivery_id bigint")
-    return latest_per_key(d, "advert_id", ["captured_at", "delivery_id"], _LATEST_VALUES, "advert_id") \
-        .select("advert_id", *_LATEST_VALUES)
+    return read_table(spark, root, "advert_id string, status string, active_days bigint, title string, "
+                                   "captured_at timestamp, delivery_id bigint")
 
 
 # ------------------------------------------------------------ late arrivals
@@ -122,7 +101,7 @@ def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(days).cast("string")
 
 
-def _late_delta(rows: DataFrame, late_seconds: int = 86400) -> DataFrame:
+def _late_counts(rows: DataFrame, late_seconds: int = 86400) -> DataFrame:
     lag_micros = F.unix_micros("ingested_at") - F.unix_micros("captured_at")
     r = rows.select(utc_day(F.col("ingested_at")).alias("arrival_day"), lag_micros.alias("_lag"))
     whole_seconds = (F.col("_lag") / 1_000_000).cast("bigint")  # truncated toward zero
@@ -132,17 +111,37 @@ def _late_delta(rows: DataFrame, late_seconds: int = 86400) -> DataFrame:
         F.max(whole_seconds).alias("max_lag_seconds"))
 
 
+def _late_sum(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("arrival_day").agg(F.sum("deliveries").alias("deliveries"), F.sum("late").alias("late"),
+                                           F.max("max_lag_seconds").alias("max_lag_seconds"))
+
+
 def start_late_arrivals(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
     """Per UTC arrival day: deliveries, late ones (over a day after capture), largest lag."""
-    return _start(stream, root, checkpoint, _late_delta, **kw)
+    return _start(stream, root, checkpoint, _late_counts, _late_sum, ["arrival_day"], **kw)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries, late deliveries and largest lag per arrival day over every batch so far."""
-    return _read_deltas(spark, root, "arrival_day string, deliveries bigint, late bigint, "
-                                     "max_lag_seconds bigint").groupBy("arrival_day").agg(
-        F.sum("deliveries").cast("bigint").alias("deliveries"), F.sum("late").cast("bigint").alias("late"),
-        F.max("max_lag_seconds").cast("bigint").alias("max_lag_seconds"))
+    return read_table(spark, root, "arrival_day string, deliveries bigint, late bigint, max_lag_seconds bigint")
+
+
+# ------------------------------------------------------------ applications and their sessions
+
+def _identities(rows: DataFrame) -> DataFrame:
+    return applications_with_time(rows).select(*SESSION_COLUMNS)
+
+
+def start_applications(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep every dated application of a named person once, however often snapshots repeat it."""
+    return _start(stream, root, checkpoint, _identities, DataFrame.distinct, ["first_name", "last_name"], dedup=False, **kw)
+
+
+def sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Job searches over every batch so far; see :func:`starmart.plans.people.application_sessions`."""
+    schema = ("advert_id string, first_name string, last_name string, application_text string, age bigint, "
+              "applied_at timestamp")
+    return application_sessions(read_table(spark, root, schema))
 
 
 # ------------------------------------------------------------ hourly counts with a watermark

@@ -6,6 +6,7 @@ from starmart.plans import (
     hiring,
     identity,
     incremental,
+    people,
     postings_analytics as pa,
     reports,
     warehouse,
@@ -71,5 +72,7 @@ JOBS = {
     "vacancy_spells": hiring.vacancy_spells_report,
     "employer_retention_cohorts": hiring.employer_retention_report,
     "advert_status_at_application": hiring.status_at_application_report,
+    "advert_survival_by_sector": hiring.advert_survival_report,
+    "application_sessions": people.application_sessions_report,
     "advert_reload_diff": hiring.advert_reload_report,
 }

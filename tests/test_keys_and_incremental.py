@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.surrogate import assign_surrogate_keys, key_rows
 from starmart.plans.incremental import (
+    publish_advert_upsert,
+    publish_company_merge,
     append_new_applications,
     merge_companies,
     upsert_adverts,
@@ -105,6 +107,27 @@ def test_advert_upsert(spark):
                    (3, "A9"): ("Active", "unchanged"), (4, "A7"): ("Active", "inserted")}
 
 
+def test_merges_go_on_from_what_they_published(spark, scratch):
+    loaded = spark.createDataFrame([(5, "1", "Dublin", "Acme", "IT")],
+                                   "companyid bigint, firmidcrc32 string, city string, company string, sector string")
+    runs = []
+    for company in ("First", "Second", "Second"):
+        postings = spark.createDataFrame([_posting("P1", company, "Cork", "IT")], POSTING_SCHEMA)
+        merged = publish_company_merge(loaded, postings, f"{scratch}/companies")
+        runs.append({r.company: (r.companyid, r.is_new) for r in merged.collect()})
+    assert runs[0] == {"Acme": (5, False), "First": (6, True)}
+    assert runs[1] == runs[2] == {"Acme": (5, False), "First": (6, True), "Second": (7, True)}
+
+    adverts = spark.createDataFrame([(3, 7562, "1600000000", "A9", None, "u", "Active", "", "t")], ADVERT)
+    runs = []
+    for snap in (_snap(1, _t(1), _t(5), "A1", "Active"), _snap(2, _t(2), _t(2), "A1", "Older"),
+                 _snap(3, _t(3), _t(6), "A9", "Closed"), _snap(3, _t(3), _t(6), "A9", "Closed")):
+        out = publish_advert_upsert(adverts, _feed(spark, [snap]), f"{scratch}/adverts")
+        runs.append({r.id: (r.advertid, r.status, r.change) for r in out.collect()})
+    assert runs[0] == runs[1] == {"A9": (3, "Active", "unchanged"), "A1": (4, "Active", "inserted")}
+    assert runs[2] == runs[3] == {"A9": (3, "Closed", "updated"), "A1": (4, "Active", "inserted")}
+
+
 def _app(first, date, age=30):
     return (age, date, first, "L", ["sql"])
 

@@ -136,3 +136,15 @@ def test_refresh_from_json_folder(spark, scratch):
         wh, counts = warehouse.refresh_from_json(spark, f"{scratch}/raw/jobs", f"{scratch}/wh")
         assert (counts["dt_company"], counts["dt_advert"], counts["ft_applicants"]) == (2, 1, 1)
         assert warehouse.stored_warehouse(spark, f"{scratch}/wh").table("ft_applicants").first().age == 30
+
+
+def test_trial_load_takes_the_first_records_of_a_file(spark, scratch):
+    # Made-up lines: a blank one, a broken one, two records in an array, and more than the sample holds.
+    lines = ["", "{broken", '[{"company":"A"},{"company":"B"}]', *(f'{{"company":"C{i}"}}' for i in range(30))]
+    with open(f"{scratch}/file.json", "w") as out:
+        out.write("\n".join(lines))
+    for _ in range(2):
+        counts = warehouse.trial_load_from_json(spark, f"{scratch}/file.json", f"{scratch}/dev", records=5)
+        assert counts == {"dt_date": 100, "dt_date_advert": 100, "dt_company": 5, "dt_advert": 0, "ft_applicants": 0}
+    companies = {r.company for r in spark.read.parquet(f"{scratch}/dev/tmp_companies_dt").collect()}
+    assert companies == {"no_data", "A", "B", "C0", "C1"}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.sources.json_lines import ingest_posting_lines
 from starmart.streaming import feed as sfeed
 from starmart.streaming.ingest import start_posting_ingest
+from starmart.streaming.upsert import upsert
 from tests.test_keys_and_incremental import _feed, _snap, _t, _app
 
 FILES = {
@@ -98,7 +99,44 @@ def test_hourly_watermark_stream(spark, scratch):
     assert hours == {(0, 1), (1, 1), (3, 1)}
 
 
+def test_sink_is_the_table_itself(spark, scratch):
+    """Any reader finds the current rows in the folder, and a batch that is applied again changes nothing."""
+    table = os.path.join(scratch, "table")
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def put(batch: str, *rows):
+        upsert(spark.createDataFrame(rows, "k string, n bigint"), batch, table, ["k"], merge, buckets=4)
+        return {r.k: r.n for r in spark.read.parquet(table).collect()}
+
+    assert put("first", ("a", 1), ("b", 2), (None, 1)) == {"a": 1, "b": 2, None: 1}
+    assert put("second", ("a", 5), ("c", 1)) == {"a": 6, "b": 2, "c": 1, None: 1}
+    assert put("second", ("a", 5), ("c", 1)) == {"a": 6, "b": 2, "c": 1, None: 1}
+
+
+def test_sessions_stream(spark, scratch):
+    day, start = 86400, 1600000000
+    applied = [(1, 0, "A1"), (2, 16, "A2"), (3, 8, "A1"), (4, 7, "A1"), (5, 24, None)]
+    feed = _feed(spark, [_snap(n, _t(n), _t(n), advert, "Active", applicants=[_app("F", str(start + days * day)), _app("G", "n/a")])
+                         for n, days, advert in applied])
+    landing = os.path.join(scratch, "landing")
+    found = []
+    for n in range(1, 6):
+        feed.where(F.col("delivery_id") == n).coalesce(1).write.parquet(f"{landing}/arrival_{n}")
+        stream = sfeed.feed_stream(spark, landing, feed.schema)
+        sfeed.start_applications(stream, os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")).awaitTermination()
+        rows = sfeed.sessions(spark, os.path.join(scratch, "sink")).selectExpr(
+            f"(unix_seconds(started_at) - {start}) div {day} AS a", f"(unix_seconds(ended_at) - {start}) div {day} AS z",
+            "applications", "adverts").collect()
+        found.append(sorted(map(tuple, rows)))
+    # The fourth, late delivery joins the first application with the third; exactly seven days are no pause.
+    assert found == [[(0, 0, 1, 1)], [(0, 0, 1, 1), (16, 16, 1, 1)], [(0, 0, 1, 1), (8, 8, 1, 1), (16, 16, 1, 1)],
+                     [(0, 8, 3, 1), (16, 16, 1, 1)], [(0, 8, 3, 1), (16, 16, 1, 1), (24, 24, 1, 0)]]
+
+
 def test_readers_before_any_batch(spark, scratch):
     assert sfeed.daily_applications(spark, scratch).count() == 0
     assert sfeed.latest_status(spark, scratch).count() == 0
     assert sfeed.late_arrivals(spark, scratch).count() == 0
+    assert sfeed.sessions(spark, scratch).count() == 0
