@@ -2,7 +2,7 @@
 
 Pages of one host share a template, so their articles stand in the same kind of
 container. Each page scores its containers by the text in them and votes for the
-best with all that belongs to its article around it, written as a path of tags and
+best with all that belongs to its article around it, known by its path of tags and
 classes without their numbers. The path with
 most votes on a host is used to extract all its pages again. A page that has no
 such container falls back on its own best one.
@@ -11,11 +11,14 @@ such container falls back on its own best one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -27,6 +30,9 @@ from starmart.workspace import shared_dir
 # Hosts whose winning paths are sent to all tasks; more hosts are joined by a shuffle.
 MOST_SENT_HOSTS = 100_000
 
+# Longer attributes aren't kept in memory.
+MOST_REMEMBERED = 200
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/><]*)"
     r"(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
@@ -44,149 +50,259 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote ul ol dl ta
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 ROOTS = frozenset("html body main article".split())
-ARTICLE = re.compile(r".*?/article(?:\.[^/]*)?(?=/|\Z)")
-UNWANTED = frozenset("nav footer aside form button select dialog menu svg object".split())
-UNWANTED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
-    r"subscribe|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|header|masthead|comments?|disqus|replies|share|sharing|"
-    r"social|related|recommended|login|signup|search|complementary|contentinfo)(?:$|[\s_-])", re.IGNORECASE)
+UNWANTED = frozenset("nav footer aside button select label legend dialog menu svg object".split())
 
 
-class Block(NamedTuple):
-    text: str
-    container: str
-    linked: int
+def _names(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])", re.IGNORECASE)
 
 
-class Element(NamedTuple):
-    tag: str
-    path: str
-    container: str
-    wanted: bool
+# Names of elements that are no part of an article, unless most of the page's text stands in them.
+DOUBTFUL_NAMES = _names(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
+    r"subscribe|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|sharing|"
+    r"social|related|recommended|login|signup|search|complementary|contentinfo")
+# Readers' comments may be longer than the article.
+COMMENT_NAMES = _names("comments?|disqus|replies")
+ARTICLE_HEAD = _names("(?:entry|post|article|story|content)[_-]?head(?:er|ing)?")
 
 
-def _opened(tag: str, attributes: str, around: Element) -> Element:
-    names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)} if attributes else {}
-    classes = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).split()))
-    path = around.path if tag in INLINE else f"{around.path}/{tag}{'.' if classes else ''}{classes}"
-    # The head of an article belongs to it; that of a page doesn't.
-    unwanted = tag in UNWANTED or tag == "header" and "/article" not in around.path or (
-        tag not in ROOTS and any(map(UNWANTED_NAMES.search, names.values())))
-    inside = tag in INLINE or tag in TEXT_BLOCKS
-    return Element(tag, path, around.container if inside else path, around.wanted and not unwanted)
-
-
-def page_blocks(html: str | None) -> list[Block]:
-    """Blocks of text in page order, without those in unwanted elements, each with its container's path."""
-    html, at = html or "", 0
-    stack = [Element("", "", "", True)]
-    blocks: list[Block] = []
-    parts: list[str] = []
-    linked = 0
-
-    def close_block() -> None:
-        nonlocal linked
-        if parts:
-            if text := " ".join("".join(parts).split()):
-                blocks.append(Block(text, stack[-1].container, linked))
-            parts.clear()
-        linked = 0
+class Names(NamedTuple):
+    """What an element's attributes say: its classes without numbers, and whether a name fits one of the lists."""
 
-    def pop_to(tags: set[str], stop: frozenset[str] = ROOTS) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                del stack[depth:]
-                return
-            if stack[depth].tag in stop:
-                return
+    classes: str
+    head: bool
+    comments: bool
+    doubtful: bool
 
-    def add(text: str) -> None:
-        nonlocal linked
-        if stack[-1].wanted and text:
-            parts.append(unescape(text))
-            if any(e.tag == "a" for e in stack[-3:]):
-                linked += len(text)
-
-    while found := MARKUP.search(html, at):
-        add(html[at:found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag not in INLINE:
-            close_block()
-        elif tag == "br":
-            parts.append(" ")
-        if found["end"]:
-            pop_to({tag}, frozenset() if tag in ROOTS else ROOTS)
-        elif tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else len(html)
-        elif tag not in VOID:
-            if tag not in INLINE:
-                pop_to({"p"}, ROOTS | {"td", "th", "button"})
-                if tag in CLOSES:
-                    pop_to(CLOSES[tag], ROOTS | {"ul", "ol", "dl", "table", "select"})
-            stack.append(_opened(tag, found["attributes"], stack[-1]))
-    add(html[at:])
-    close_block()
-    return blocks
 
+@lru_cache(maxsize=1 << 14)
+def _described(attributes: str) -> Names:
+    names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)}
+    return Names(".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).split())), *(
+        any(map(listed.search, names.values())) for listed in (ARTICLE_HEAD, COMMENT_NAMES, DOUBTFUL_NAMES)))
 
-def text_within(blocks: list[Block], path: str) -> list[Block]:
-    return [b for b in blocks if f"{b.container}/".startswith(f"{path}/")]
 
+class Block(NamedTuple):
+    text: str
+    place: int
+    linked: int
 
-def whole_article(blocks: list[Block], path: str) -> str:
-    """Path of the outermost container that adds text of the article to that in ``path``.
 
-    That is the article element, if there is one. Otherwise headings, leads and further sections stand in the
-    containers around, up to the main element or the first one that adds mostly links.
-    """
-    if found := ARTICLE.match(path):
-        return found[0]
-    whole, inside = path, text_within(blocks, path)
-    while path and not re.match(r"main(?:\.|\Z)", path.rpartition("/")[2]):
-        path = path.rpartition("/")[0]
-        around = text_within(blocks, path)
-        more = sum(len(b.text) for b in around) - sum(len(b.text) for b in inside)
-        if more and 2 * (sum(b.linked for b in around) - sum(b.linked for b in inside)) > more:
-            break
-        if more:
-            whole, inside = path, around
-    return whole
-
-
-def best_container(blocks: list[Block]) -> str | None:
-    """Path of the article around the container with most text outside links.
-
-    Half of a container's text counts for the container around it.
-    """
-    scores: dict[str, float] = {}
-    for block in blocks:
-        score = len(block.text) - 2 * block.linked
-        around = block.container.rpartition("/")[0]
-        scores[block.container] = scores.get(block.container, 0) + score
-        if around:
-            scores[around] = scores.get(around, 0) + score / 2
-    return whole_article(blocks, max(scores, key=lambda path: (scores[path], path))) if scores else None
+class Element(NamedTuple):
+    """An open element: its tag, its place and that of its container, and the innermost doubtful element around."""
+
+    tag: str
+    place: int
+    container: int
+    wanted: bool
+    doubt: int
+
 
+class Places:
+    """The containers of a page by path. Elements with equal tags and classes in the same place share one.
 
-def text_in(blocks: list[Block], path: str | None) -> str:
-    """Blocks within a container, with an empty line between them."""
-    return "\n\n".join(b.text for b in text_within(blocks, path)) if path is not None else ""
+    Each is known by its parent and a key made from the names on its path, so deeply nested pages take no long texts.
+    """
 
+    def __init__(self):
+        self.parent, self.tag, self.key, self.known = [-1], [""], [0], {}
+
+    def within(self, parent: int, tag: str, classes: str) -> int:
+        name = f"{tag}.{classes}"
+        if (place := self.known.get((parent, name))) is None:
+            place = self.known[parent, name] = len(self.parent)
+            self.parent.append(parent)
+            self.tag.append(tag)
+            self.key.append(xxhash.xxh64_intdigest(name, self.key[parent]))
+        return place
+
+
+class Doubts:
+    """Elements whose names speak against them, judged once the whole page is read."""
+
+    def __init__(self):
+        self.parent, self.comments, self.size, self.headed = [-1], [False], [0], [False]
+
+    def add(self, parent: int, comments: bool) -> int:
+        self.parent.append(parent)
+        self.comments.append(comments)
+        self.size.append(0)
+        self.headed.append(False)
+        return len(self.parent) - 1
+
+    def left_out(self, all_text: int) -> list[bool]:
+        """Comments go, unless the page's main heading is among them; other elements go if they hold a minor part of the text."""
+        for i in range(len(self.parent) - 1, 0, -1):
+            self.size[self.parent[i]] += self.size[i]
+            self.headed[self.parent[i]] |= self.headed[i]
+        out = [False] * len(self.parent)
+        for i in range(1, len(out)):
+            comments = self.comments[i] and not self.headed[i]
+            if comments and not out[self.parent[i]]:
+                all_text -= self.size[i]
+            out[i] = out[self.parent[i]] or comments
+        for i in range(1, len(out)):
+            out[i] = out[i] or out[self.parent[i]] or 2 * self.size[i] < all_text
+        return out
+
+
+class Page:
+    """The blocks of text of a page in order, without those in unwanted elements."""
+
+    def __init__(self, html: str | None):
+        self.places, self.doubts = Places(), Doubts()
+        found = self._read(html or "")
+        out = self.doubts.left_out(sum(len(block.text) for block, _ in found))
+        self.blocks = [block for block, doubt in found if not out[doubt]]
+
+    def _opened(self, tag: str, attributes: str, around: Element, in_article: bool) -> Element:
+        # Pages repeat the same short attributes over and over.
+        names = (_described if len(attributes) < MOST_REMEMBERED else _described.__wrapped__)(attributes)
+        doubt = around.doubt
+        if tag not in ROOTS and not names.head and (names.comments or names.doubtful or tag == "form"):
+            doubt = self.doubts.add(doubt, names.comments)
+        if tag in ("h1", "main"):
+            self.doubts.headed[doubt] = True
+        # The head of an article belongs to it; that of a page doesn't.
+        wanted = around.wanted and tag not in UNWANTED and not (tag == "header" and not in_article and not names.head)
+        if tag in INLINE:
+            return Element(tag, around.place, around.container, wanted, doubt)
+        place = self.places.within(around.place, tag, names.classes)
+        return Element(tag, place, around.container if tag in TEXT_BLOCKS else place, wanted, doubt)
+
+    def _read(self, html: str) -> list[tuple[Block, int]]:
+        at = 0
+        stack = [Element("", 0, 0, True, 0)]
+        open_tags = Counter()
+        blocks: list[tuple[Block, int]] = []
+        parts: list[str] = []
+        linked = 0
 
-def extract_text(html: str | None, path: str | None) -> str:
-    """Text in the container ``path``, or else in the page's own best container."""
-    blocks = page_blocks(html)
-    return text_in(blocks, path) or text_in(blocks, best_container(blocks))
+        def close_block() -> None:
+            nonlocal linked
+            if parts:
+                if text := " ".join("".join(parts).split()):
+                    blocks.append((Block(text, stack[-1].container, linked), stack[-1].doubt))
+                    self.doubts.size[stack[-1].doubt] += len(text)
+                parts.clear()
+            linked = 0
+
+        def pop_to(tags: set[str], stop: frozenset[str] = ROOTS) -> None:
+            if not any(open_tags[tag] for tag in tags):
+                return
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].tag in tags:
+                    open_tags.subtract(e.tag for e in stack[depth:])
+                    del stack[depth:]
+                    return
+                if stack[depth].tag in stop:
+                    return
+
+        def add(text: str) -> None:
+            nonlocal linked
+            if stack[-1].wanted and text:
+                parts.append(unescape(text))
+                if any(e.tag == "a" for e in stack[-3:]):
+                    linked += len(text)
+
+        while found := MARKUP.search(html, at):
+            add(html[at:found.start()])
+            at = found.end()
+            tag = (found["tag"] or "").lower()
+            if not tag:
+                continue
+            if tag not in INLINE:
+                close_block()
+            elif tag == "br":
+                parts.append(" ")
+            if found["end"]:
+                pop_to({tag}, frozenset() if tag in ROOTS else ROOTS)
+            elif tag in RAW:
+                close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
+                at = close.end() if close else len(html)
+            elif tag not in VOID:
+                if tag not in INLINE:
+                    pop_to({"p"}, ROOTS | {"td", "th", "button"})
+                    if tag in CLOSES:
+                        pop_to(CLOSES[tag], ROOTS | {"ul", "ol", "dl", "table", "select"})
+                stack.append(self._opened(tag, found["attributes"], stack[-1], open_tags["article"] > 0))
+                open_tags[tag] += 1
+        add(html[at:])
+        close_block()
+        return blocks
+
+    def best_container(self) -> int | None:
+        """Place of the article around the container with most text outside links.
+
+        Half of a container's text counts for the container around it.
+        """
+        scores: dict[int, float] = {}
+        for block in self.blocks:
+            score = len(block.text) - 2 * block.linked
+            around = self.places.parent[block.place]
+            scores[block.place] = scores.get(block.place, 0) + score
+            if around > 0:
+                scores[around] = scores.get(around, 0) + score / 2
+        if not scores:
+            return None
+        return self.whole_article(max(scores, key=lambda place: (scores[place], self.places.key[place])))
+
+    def whole_article(self, place: int) -> int:
+        """The outermost container that adds text of the article to that in ``place``.
+
+        That is the article element, if there is one. Otherwise headings, leads and further sections stand in the
+        containers around, up to the main element or the first one that adds mostly links.
+        """
+        parent, tag = self.places.parent, self.places.tag
+        text, linked = [0] * len(parent), [0] * len(parent)
+        for block in self.blocks:
+            text[block.place] += len(block.text)
+            linked[block.place] += block.linked
+        for i in range(len(parent) - 1, 0, -1):
+            text[parent[i]] += text[i]
+            linked[parent[i]] += linked[i]
+        article, at = None, place
+        while at > 0:
+            article, at = at if tag[at] == "article" else article, parent[at]
+        if article is not None:
+            return article
+        whole = at = place
+        while at > 0 and tag[at] != "main":
+            at = parent[at]
+            more = text[at] - text[whole]
+            if more and 2 * (linked[at] - linked[whole]) > more:
+                break
+            if more:
+                whole = at
+        return whole
+
+    def text_in(self, key: int | None) -> str:
+        """Blocks within the container with this key, with an empty line between them."""
+        inside = [k == key for k in self.places.key]
+        for i in range(1, len(inside)):
+            inside[i] = inside[i] or inside[self.places.parent[i]]
+        return "\n\n".join(b.text for b in self.blocks if inside[b.place])
+
+    def vote(self) -> str | None:
+        """Key of the page's best container."""
+        best = self.best_container()
+        return None if best is None else f"{self.places.key[best]:016x}"
+
+
+def extract_text(html: str | None, key: str | None) -> str:
+    """Text in the container with this key, or else in the page's own best container."""
+    page = Page(html)
+    for container in (key, page.vote()):
+        if container is not None and (text := page.text_in(int(container, 16))):
+            return text
+    return ""
 
 
 @F.pandas_udf(StringType())
 def vote(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for pages in batches:
-        yield pages.map(lambda html: best_container(page_blocks(html)))
+        yield pages.map(lambda html: Page(html).vote())
 
 
 @F.pandas_udf(StringType())

@@ -2,7 +2,7 @@
 
 Each known language is a distribution over short runs of letters. A text is taken as
 a mixture of languages, and expectation-maximisation finds the shares that make its
-runs most likely. The search starts with all languages, drops the weakest one at a
+runs most likely. The search starts with the likeliest languages, drops the weakest one at a
 time, and keeps the set with the best likelihood after a penalty for each language,
 so a quotation doesn't count as noise nor noise as a second language.
 """
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import SHARD_CHARS, shards
+from starmart.llm.words import shards
 from starmart.sources.tables import read_source
 
 # Letters in a run, and the number of classes that runs are hashed to.
@@ -24,10 +24,10 @@ RUN_LETTERS = 3
 CLASSES = 1 << 15
 # Added to each class's count, as a share of the language's mean count.
 SMOOTHING = 0.1
-# Rounds of expectation-maximisation over all languages, and after each one that is dropped.
+# Languages that a text's mixture is sought among: those that would each explain the whole text best.
+CANDIDATES = 6
+# Rounds of expectation-maximisation over these, and after each one that is dropped.
 ROUNDS, FURTHER_ROUNDS = 10, 4
-# A language is learned from so many labelled texts on, whatever the number of others.
-LEAST_TEXTS = 5
 UNKNOWN = "und"
 
 # Class of each UTF-8 byte: lower case for letters, one value for all that is no letter.
@@ -69,10 +69,12 @@ def mixtures(texts: list[str | None], logs: np.ndarray) -> tuple[np.ndarray, np.
 
     ``logs`` holds each language's log probability of each class.
     """
-    texts_n, languages = len(texts), len(logs)
+    texts_n, languages = len(texts), min(len(logs), CANDIDATES)
     owner, runs, counts = run_counts(texts)
     total = np.bincount(owner, counts, texts_n)
-    likely = np.exp(logs.T)[runs]
+    alone = np.stack([np.bincount(owner, counts * log[runs], texts_n) for log in logs], axis=1)
+    candidates = np.sort(np.argsort(-alone, axis=1, kind="stable")[:, :languages], axis=1)
+    likely = np.exp(logs[candidates[owner], runs[:, None]])
     firsts = np.searchsorted(owner, np.arange(texts_n))
     filled = total > 0
 
@@ -99,12 +101,14 @@ def mixtures(texts: list[str | None], logs: np.ndarray) -> tuple[np.ndarray, np.
         active[np.arange(texts_n), weakest] = False
         shares = np.where(active, np.maximum(shares, 1e-9), 0)
         shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-300)
-    return chosen, filled
+    found = np.zeros((texts_n, len(logs)))
+    np.put_along_axis(found, candidates, chosen, axis=1)
+    return found, filled
 
 
-def learn_languages(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
-                    least_texts: int = LEAST_TEXTS) -> tuple[list[str], np.ndarray]:
-    """Names and log probabilities of the languages of labelled texts.
+def learn_languages(documents: DataFrame, text_column: str = "text", language_column: str = "lang"
+                    ) -> tuple[list[str], np.ndarray]:
+    """Names and log probabilities of all languages that a text with a letter is labelled with.
 
     Runs are counted per language within each task, so what is shuffled and what reaches the driver
     is at most ``CLASSES`` counts for each language, however many texts there are.
@@ -123,13 +127,12 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
 
     labelled = documents.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).where(
         F.col("language").isNotNull() & F.col("text").isNotNull())
-    names = sorted(r.language for r in labelled.groupBy("language").count().where(F.col("count") >= least_texts).collect())
+    words = labelled.withColumn("text", only_words(F.col("text"))).where("text <> ''")
+    sums = words.mapInPandas(count, "language string, run int, n bigint")
+    found = sums.groupBy("language", "run").agg(F.sum("n").alias("n")).toPandas()
+    names = sorted(found.language.unique())
     counts = np.zeros((len(names), CLASSES))
-    if names:
-        words = labelled.where(F.col("language").isin(names)).withColumn("text", only_words(F.col("text")))
-        sums = words.mapInPandas(count, "language string, run int, n bigint")
-        found = sums.groupBy("language", "run").agg(F.sum("n").alias("n")).toPandas()
-        counts[[names.index(x) for x in found.language], found.run] = found.n
+    counts[pd.Categorical(found.language, names).codes, found.run] = found.n
     counts += SMOOTHING * np.maximum(1, counts.sum(axis=1, keepdims=True)) / CLASSES
     return names, np.log(counts / counts.sum(axis=1, keepdims=True))
 
@@ -144,11 +147,9 @@ def identify(documents: DataFrame, names: list[str], logs: np.ndarray, text_colu
     @F.pandas_udf("languages array<string>, shares array<double>")
     def mixture(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names, logs = model.value
-        # Every run is weighed for each language, so with many languages fewer texts fit into memory.
-        most_chars = 4 * SHARD_CHARS // max(4, len(names))
         for texts in batches:
             languages, shares = [], []
-            for shard in shards(texts, most_chars):
+            for shard in shards(texts):
                 found = mixtures(shard, logs)[0] if len(names) else np.zeros((len(shard), 0))
                 for row in found:
                     order = np.argsort(-row, kind="stable")[:np.count_nonzero(row)]
@@ -168,10 +169,16 @@ def main_language() -> tuple[Column, Column]:
             F.coalesce(F.get("shares", F.lit(0)), F.lit(0.0)))
 
 
-def drop_unknown_languages(documents: DataFrame, training: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents in which a language is found, with their columns."""
-    found = identify(documents, *learn_languages(training), text_column)
-    return found.where(F.size("languages") > 0).select("row.*")
+def name_languages(documents: DataFrame, training: DataFrame, text_column: str = "text",
+                   language_column: str = "lang") -> DataFrame:
+    """The documents with a letter, with the main language found where ``language_column`` is null.
+
+    Null and empty texts go, repeated rows stay. If ``training`` has no labelled text, languages stay null.
+    """
+    found = identify(documents, *learn_languages(training, text_column, language_column), text_column)
+    language = F.coalesce(F.col("row")[language_column], F.get("languages", F.lit(0)))
+    return found.where(F.rlike(F.col("row")[text_column], F.lit(r"\p{L}"))).select(
+        F.col("row").withField(language_column, language).alias("row")).select("row.*")
 
 
 def learning_part(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import line_dedup, simhash, stages, url_rules
 from tests.llm.texts import odd_documents, prose
 
@@ -103,6 +104,17 @@ def test_boilerplate_of_some_pages_goes_and_copied_articles_stay(spark):
     assert found == {i: t.removesuffix("\nAll about us") for i, t in enumerate(texts)}
 
 
+def test_pipeline_keeps_unlabelled_documents(spark, scratch):
+    texts = [prose(i, 80) for i in range(40)] + [prose(3, 80), None, "", "12 34"]
+    rows = [(i, t, None, f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(
+        f"{scratch}/documents.parquet")
+    spark.createDataFrame([("b1", prose(5, 80))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    done = corpus_pipeline.run(spark, scratch)
+    # The copy, the texts without letters and the benchmark passage go.
+    assert {r.doc_id for r in done.where("restored").collect()} == set(range(40)) - {5}
+
+
 def test_stages_return_the_documents_columns(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{source}/documents.parquet")

@@ -5,11 +5,14 @@ import hashlib
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from starmart.llm import byte_bpe, decontamination, html_text, language_mix, quality_model, quality_rules, suffix_tree_lm
 from tests.llm.texts import odd_documents, prose
 
@@ -168,7 +171,32 @@ def test_texts_without_letters_have_no_language(spark):
     docs = odd_documents(spark, texts)
     found = {r.row.doc_id: r.languages for r in language_mix.identify(docs, *language_mix.learn_languages(training)).collect()}
     assert [found[i] for i in range(6)] == [[], [], [], [], ["x"], ["x"]]
-    assert {r.doc_id for r in language_mix.drop_unknown_languages(docs, training).collect()} == {4, 5}
+    assert {r.doc_id: r.lang for r in language_mix.name_languages(docs.withColumn("lang", F.lit(None).cast("string")), training)
+            .collect()} == {4: "x", 5: "x"}
+
+
+def test_texts_stay_whatever_is_labelled(spark):
+    rows = [(i, f"the of and {prose(i, 9)}", None) for i in range(500)]
+    unlabelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = language_mix.name_languages(unlabelled, unlabelled)
+    assert kept.count() == 500 and kept.where("lang IS NOT NULL").count() == 0
+    # One labelled text is enough to learn a language.
+    labelled = unlabelled.unionByName(spark.createDataFrame([(-1, "der und nicht", "y"), (-2, "the of and", "x")], unlabelled.schema))
+    assert {r.lang for r in language_mix.name_languages(labelled, labelled).where("doc_id >= 0").collect()} <= {"x", "y"}
+
+
+def test_many_languages(spark):
+    r = random.Random(3)
+    words = {f"l{i:02d}": ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(8)] for i in range(40)}
+
+    def text(*languages):
+        return " ".join(r.choice(words[name]) for name in languages for _ in range(60))
+
+    learned = language_mix.learn_languages(spark.createDataFrame([(text(n), n) for n in words], "text string, lang string"))
+    assert learned[0] == sorted(words)
+    shares, filled = language_mix.mixtures([text(n) + " " for n in words] + [text("l03", "l17")], learned[1])
+    assert filled.all() and [learned[0][i] for i in shares[:-1].argmax(axis=1)] == list(words)
+    assert {learned[0][i] for i in shares[-1].nonzero()[0]} == {"l03", "l17"}
 
 
 def test_quality_model_on_held_out_rows(spark):
@@ -245,3 +273,21 @@ def test_whole_article_is_the_main_text(spark, article):
     pages = [(i, f"http://a.example/{i}", f"<body><div id=page>{article.format(prose(i, 90))}</div>{links}") for i in range(3)]
     got = html_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
     assert {r.row.page_id: r.text for r in got} == {i: f"Title\n\nLead\n\n{prose(i, 90)}" for i in range(3)}
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='elementor-widget'>{0}</div>",
+    "<div class='has-sidebar'><div class=content>{0}</div><div class='sidebar'>Other things</div></div>",
+    "<form action=x><div>{0}</div><label>Name</label><input><button>Go</button></form>",
+    "<section id='social'>{0}</section><div class='footer'>Imprint</div>",
+    "<div class=post>{0}</div><div id=comments><article class=comment>{1}</article></div>"])
+def test_names_alone_dont_hide_an_article(page):
+    article = f"<header class='entry-header'><h1>Title</h1></header><p>{prose(1, 90)}</p><p>{prose(2, 60)}</p>"
+    html = f"<body><nav><a href=x>Home</a></nav>{page.format(article, prose(3, 900))}</body>"
+    assert html_text.extract_text(html, None) == f"Title\n\n{prose(1, 90)}\n\n{prose(2, 60)}"
+
+
+def test_unclosed_elements_take_little_time():
+    start = time.process_time()
+    assert html_text.extract_text("<div class='a'>x " * 20000, None).count("x") == 20000
+    assert time.process_time() - start < 5
