@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -42,30 +42,30 @@ def _next_keys(new_rows: DataFrame, stored: DataFrame, key: str, buckets: int |
     return keyed.select((F.col("_k") + top).alias(key), *new_rows.columns)
 
 
+def new_companies(stored: DataFrame, postings: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Exact (company, city, sector) spellings of the postings that aren't stored, with new keys."""
+    spelling = ["company", "city", "sector"]
+    new = model.company_rows(postings).join(stored.select(*spelling), spelling, "left_anti")
+    return _next_keys(new, stored, "companyid", buckets).select(*COMPANY_COLUMNS)
+
+
 def merge_companies(stored: DataFrame, postings: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Stored company rows unchanged plus new exact (company, city, sector) spellings.
+    """Stored company rows unchanged plus the new spellings of the postings.
 
     ``is_new`` marks rows that a merge has added, this one or one before.
     """
     added = F.col("is_new") if "is_new" in stored.columns else F.lit(False)
-    stored = stored.select(*COMPANY_COLUMNS, added.alias("is_new"))
-    candidates = model.company_rows(postings)
-    new = candidates.join(stored.select("company", "city", "sector"),
-                          ["company", "city", "sector"], "left_anti")
-    keyed = _next_keys(new, stored, "companyid", buckets).select(*COMPANY_COLUMNS)
-    return stored.unionByName(keyed.withColumn("is_new", F.lit(True)))
+    return stored.select(*COMPANY_COLUMNS, added.alias("is_new")).unionByName(
+        new_companies(stored, postings, buckets).withColumn("is_new", F.lit(True)))
 
 
 _SNAPSHOT_VALUES = ["dateadvertid", "publicationdatetime", "activedays", "applyurl", "status", "benefits", "title",
                     *SNAPSHOT_ORDER]
 
 
-def latest_advert_snapshots(feed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def latest_advert_snapshots(feed: DataFrame) -> DataFrame:
     """Last snapshot per advert id among those whose publication day is in the calendar,
-    shaped as advert dimension values.
-
-    ``earlier`` is such a table of deliveries before: a late, older snapshot doesn't replace its rows.
-    """
+    shaped as advert dimension values."""
     s = snapshots(feed)
     day = epoch_text_to_date(F.col("adverts.publicationDateTime"))
     s = s.where(in_calendar(day)).select(
@@ -77,37 +77,35 @@ def latest_advert_snapshots(feed: DataFrame, earlier: DataFrame | None = None) -
         F.coalesce(F.col("adverts.status"), F.lit(NO_DATA)).alias("status"),
         F.coalesce(join_list("benefits"), F.lit(NO_DATA)).alias("benefits"),
         F.coalesce(F.col("title"), F.lit(NO_DATA)).alias("title"))
-    latest = latest_per_key(s, "advert_id", SNAPSHOT_ORDER, _SNAPSHOT_VALUES, "id")
-    if earlier is None:
-        return latest
-    return latest_per_key(latest.unionByName(earlier), "id", SNAPSHOT_ORDER, _SNAPSHOT_VALUES, "id")
+    return latest_per_key(s, "advert_id", SNAPSHOT_ORDER, _SNAPSHOT_VALUES, "id")
 
 
 def upsert_adverts(stored: DataFrame, feed: DataFrame, buckets: int | None = None) -> DataFrame:
     """Stored adverts updated from the latest feed snapshot per id; new ids inserted."""
-    return apply_snapshots(stored, latest_advert_snapshots(feed), buckets)
+    return apply_snapshots(as_stored(stored), latest_advert_snapshots(feed), stored, buckets).drop(*SNAPSHOT_ORDER)
 
 
-def apply_snapshots(stored: DataFrame, latest: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Stored adverts with the values of their ``latest`` snapshot; ids without a row are inserted.
+def as_stored(loaded: DataFrame) -> DataFrame:
+    """A loaded advert dimension with what later runs keep beside it: the snapshot behind a row, and its ``change``."""
+    return loaded.select(*ADVERT_COLUMNS, F.lit(None).cast("timestamp").alias("captured_at"),
+                         F.lit(None).cast("bigint").alias("delivery_id"), F.lit("unchanged").alias("change"))
 
-    ``change`` tells what has become of a row since the table was loaded, over all runs.
+
+def apply_snapshots(stored: DataFrame, latest: DataFrame, keyed: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Stored adverts with the values of their ``latest`` snapshot, unless they have a later one already.
+
+    Ids that aren't stored are inserted, with keys above all in ``keyed``. ``change`` tells what has become of a
+    row since the table was loaded, over all runs.
     """
-    before = F.col("change") if "change" in stored.columns else F.lit("unchanged")
-    stored = stored.select(*ADVERT_COLUMNS, before.alias("_before"))
-    latest = latest.drop(*SNAPSHOT_ORDER)
-    vals = [c for c in ADVERT_COLUMNS if c not in ("advertid", "id")]
-    upd = latest.select("id", *[F.col(c).alias(f"_n_{c}") for c in vals], F.lit(True).alias("_hit"))
-    j = stored.join(upd, "id", "left")
-    hit = F.col("_hit").isNotNull()
-    kept = j.select("advertid", *[
-        (F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)) if c != "id" else F.col("id")).alias(c)
-        for c in ADVERT_COLUMNS if c != "advertid"],
-        F.when(hit & (F.col("_before") == "unchanged"), "updated").otherwise(F.col("_before")).alias("change"))
-    new = latest.join(stored.select("id"), "id", "left_anti")
-    inserted = _next_keys(new.select(*[c for c in ADVERT_COLUMNS if c != "advertid"]), stored,
-                          "advertid", buckets)
-    return kept.unionByName(inserted.withColumn("change", F.lit("inserted")))
+    values = [c for c in ADVERT_COLUMNS if c not in ("advertid", "id")] + SNAPSHOT_ORDER
+    new = latest.select("id", F.struct(*values).alias("_new"))
+    later = F.col("_new").isNotNull() & (F.col("delivery_id").isNull() | (
+        F.struct(*(F.col("_new")[c] for c in SNAPSHOT_ORDER)) > F.struct(*SNAPSHOT_ORDER)))
+    change = F.when(later & (F.col("change") == "unchanged"), "updated").otherwise(F.col("change"))
+    kept = stored.join(new, "id", "left").select("advertid", "id", *(
+        F.when(later, F.col("_new")[c]).otherwise(F.col(c)).alias(c) for c in values), change.alias("change"))
+    inserted = _next_keys(latest.join(stored.select("id"), "id", "left_anti"), keyed, "advertid", buckets)
+    return kept.unionByName(inserted.withColumn("change", F.lit("inserted"))).select(*ADVERT_COLUMNS, *SNAPSHOT_ORDER, "change")
 
 
 def application_identities(feed: DataFrame) -> DataFrame:
@@ -195,22 +193,20 @@ def incremental_advert_upsert(spark: SparkSession, source_dir: str) -> DataFrame
 def publish_advert_upsert(loaded: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     """Apply the deliveries of ``feed`` that weren't applied to the advert dimension under ``root`` before.
 
-    The table, each advert's latest snapshot and the applied deliveries are published together, so a run that
-    stops counts as not begun.
+    The table and the applied deliveries are published together, so a run that stops counts as not begun.
     """
     spark = feed.sparkSession
     versions = Versions(spark, root)
     state = versions.latest()
     target = versions.new_folder()
-    stored, earlier, before = loaded, None, []
+    stored, before = as_stored(loaded), []
     if state:
-        stored, earlier, before = spark.read.parquet(state["dt_advert"]), spark.read.parquet(state["latest"]), state["applied"]
+        stored, before = spark.read.parquet(state["dt_advert"]), state["applied"]
         feed = feed.join(spark.read.parquet(*before), "delivery_id", "left_anti")
-    overwrite_parquet(latest_advert_snapshots(feed, earlier), f"{target}/latest")
-    overwrite_parquet(apply_snapshots(stored, spark.read.parquet(f"{target}/latest")), f"{target}/rows")
+    overwrite_parquet(apply_snapshots(stored, latest_advert_snapshots(feed), stored), f"{target}/rows")
     overwrite_parquet(feed.select("delivery_id").distinct(), f"{target}/applied")
-    versions.publish({"dt_advert": f"{target}/rows", "latest": f"{target}/latest", "applied": [*before, f"{target}/applied"]})
-    return spark.read.parquet(f"{target}/rows")
+    versions.publish({"dt_advert": f"{target}/rows", "applied": [*before, f"{target}/applied"]})
+    return spark.read.parquet(f"{target}/rows").select(*ADVERT_COLUMNS, "change")
 
 
 def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,57 +247,87 @@ def key_applications(applications: DataFrame, companies: DataFrame, adverts: Dat
         filled("last_name").alias("lastname"), filled("skills").alias("skills"))
 
 
+# Parts of the tables that a run changes or compares with; only those of the adverts at hand are read and written.
+ADVERT_BUCKETS = 64
+
+
 def _read_all(spark: SparkSession, folders: list[str], like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
 
 
+def _bucket(advert_id: str) -> Column:
+    return F.pmod(F.xxhash64(advert_id), F.lit(ADVERT_BUCKETS)).cast("int").alias("bucket")
+
+
+def _buckets_of(rows: DataFrame, advert_id: str) -> list[str]:
+    """Buckets of the rows' adverts, ``ADVERT_BUCKETS`` at most."""
+    return [str(r.bucket) for r in rows.select(_bucket(advert_id)).distinct().collect()]
+
+
 def apply_feed(spark: SparkSession, feed: DataFrame, companies: DataFrame, adverts: DataFrame, root: str) -> DataFrame:
     """Apply the deliveries of ``feed`` that the warehouse under ``root`` hasn't seen.
 
     ``companies`` and ``adverts`` are the dimensions to start from; later runs go on from
-    the stored ones. An application whose advert isn't loaded waits and is tried again by
-    the next run. Dimensions, fact, waiting applications and applied deliveries are published
-    together at the end, so a run that stops anywhere before counts as not begun. Returns
-    each table's rows and the rows this run added.
+    the stored ones. New companies are added in a folder of their own. Adverts and the applications seen so
+    far lie in buckets by advert id, and a run touches only those of its own adverts. An application whose
+    advert isn't loaded waits and is tried again by the next run. Dimensions, fact, waiting applications and
+    applied deliveries are published together at the end, so a run that stops anywhere before counts as not
+    begun. Returns each table's rows and the rows this run added.
     """
     versions = Versions(spark, root)
-    state = versions.latest() or {"fact": [], "applied": [], "seen": []}
+    state = versions.latest()
     out = versions.new_folder()
 
-    def stored(name: str, df: DataFrame) -> DataFrame:
-        overwrite_parquet(df, f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
-
-    if "dt_company" in state:
-        companies, adverts = (spark.read.parquet(state[t]) for t in ("dt_company", "dt_advert"))
+    def stored(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        overwrite_parquet(df, f"{out}/{name}", partition_by)
+        # Without rows there is no file to tell the schema.
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    if state is None:
+        stored("first_companies", companies.select(*COMPANY_COLUMNS))
+        first = as_stored(adverts).withColumn("bucket", _bucket("id"))
+        buckets = _buckets_of(stored("first_adverts", first, ["bucket"]), "id")
+        state = {"dt_company": [f"{out}/first_companies"], "fact": [], "applied": [], "waiting": [], "seen": {},
+                 "dt_advert": {b: f"{out}/first_adverts/bucket={b}" for b in buckets}}
+    companies = spark.read.parquet(*state["dt_company"])
+    like_advert = as_stored(adverts)
+    adverts = _read_all(spark, list(state["dt_advert"].values()), like_advert)
     deliveries = feed.select("delivery_id").distinct()
     applied = _read_all(spark, state["applied"], deliveries)
     pending = feed.join(applied, "delivery_id", "left_anti")
-    applied = stored("applied", deliveries.join(applied, "delivery_id", "left_anti"))
-
-    merged = stored("dt_company", merge_companies(companies, pending.select(*POSTING_COLUMNS)))
-    earlier = spark.read.parquet(state["latest"]) if "latest" in state else None
-    latest = stored("latest", latest_advert_snapshots(pending, earlier))
-    upserted = stored("dt_advert", apply_snapshots(adverts, latest))
-
-    found = feed_applications(pending)
-    seen = _read_all(spark, state["seen"], found.select(*IDENTITY)).alias("seen")
+    stored("applied", deliveries.join(applied, "delivery_id", "left_anti"))
+
+    added_companies = stored("dt_company", new_companies(companies, pending.select(*POSTING_COLUMNS)))
+    latest = stored("latest", latest_advert_snapshots(pending))
+    touched = _buckets_of(latest, "id")
+    old = _read_all(spark, [state["dt_advert"][b] for b in touched if b in state["dt_advert"]], like_advert)
+    stored("dt_advert", apply_snapshots(old, latest, adverts).withColumn("bucket", _bucket("id")), ["bucket"])
+    advert_folders = state["dt_advert"] | {b: f"{out}/dt_advert/bucket={b}" for b in touched}
+    upserted = _read_all(spark, list(advert_folders.values()), like_advert)
+
+    found = stored("found", feed_applications(pending))
+    at_hand = _buckets_of(found, "advert_id")
+    seen = _read_all(spark, [f for b in at_hand for f in state["seen"].get(b, [])], found.select(*IDENTITY)).alias("seen")
     unseen = stored("new_applications", found.alias("found").join(
-        seen, [F.col(f"found.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in IDENTITY], "left_anti"))
-    candidates = unseen.unionByName(spark.read.parquet(state["waiting"])) if "waiting" in state else unseen
+        seen, [F.col(f"found.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in IDENTITY], "left_anti")
+        .withColumn("bucket", _bucket("advert_id")), ["bucket"])
+    seen_folders = dict(state["seen"])
+    for bucket in _buckets_of(unseen, "advert_id"):
+        seen_folders[bucket] = [*seen_folders.get(bucket, []), f"{out}/new_applications/bucket={bucket}"]
+    candidates = unseen.drop("bucket").unionByName(_read_all(spark, state["waiting"], found))
     known = upserted.select(F.col("id").alias("advert_id")).distinct()
     stored("waiting", candidates.where(F.col("advert_id").isNotNull()).join(known, "advert_id", "left_anti"))
-    rows = stored("unkeyed", key_applications(candidates, merged, upserted))
+    all_companies = companies.unionByName(added_companies)
+    rows = stored("unkeyed", key_applications(candidates, all_companies, upserted))
     top = spark.read.parquet(*state["fact"]) if state["fact"] else spark.createDataFrame([], "applicantid bigint")
     added = stored("ft_applicants", _next_keys(rows, top, "applicantid"))
 
     fact = [*state["fact"], f"{out}/ft_applicants"]
     versions.publish({
-        "dt_company": f"{out}/dt_company", "dt_advert": f"{out}/dt_advert", "latest": f"{out}/latest",
-        "waiting": f"{out}/waiting", "fact": fact,
-        "applied": [*state["applied"], f"{out}/applied"], "seen": [*state["seen"], f"{out}/new_applications"]})
+        "dt_company": [*state["dt_company"], f"{out}/dt_company"], "dt_advert": advert_folders, "fact": fact,
+        "waiting": [f"{out}/waiting"], "applied": [*state["applied"], f"{out}/applied"], "seen": seen_folders})
     summary = [
-        ("dt_company", merged.count(), merged.count() - companies.count()),
+        ("dt_company", all_companies.count(), added_companies.count()),
         ("dt_advert", upserted.count(), upserted.count() - adverts.count()),
         ("ft_applicants", spark.read.parquet(*fact).count(), added.count()),
     ]

@@ -63,13 +63,9 @@ def skill_cooccurrence(postings: DataFrame) -> DataFrame:
     """Per unordered pair of different skills: applicants listing both."""
     sets = applicant_elements(postings).select(F.array_sort(normalized_set(F.col("a.skills"))).alias("s"))
     sets = sets.where(F.size("s") > 1)
-    pairs = sets.select(F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.size("s") - 1),
-        lambda i: F.transform(F.slice("s", i + 1, F.size("s")),
-                              lambda b: F.struct(F.element_at("s", i).alias("a"), b.alias("b"))),
-    ))).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("skill_a"), F.col("p.b").alias("skill_b")).agg(
-        F.count(F.lit(1)).alias("applicants"))
+    first = sets.select("s", F.posexplode("s").alias("at", "skill_a"))
+    pairs = first.select("skill_a", F.explode(F.slice("s", F.col("at") + 2, F.size("s"))).alias("skill_b"))
+    return pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("applicants"))
 
 
 def _variants(df: DataFrame, raw: str, norm, norm_name: str, list_name: str, min_variants: int

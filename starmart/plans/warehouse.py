@@ -175,10 +175,11 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], names: dict[str, s
 # ---------------------------------------------------------------- managed warehouse
 
 def _code_version() -> str:
-    """Digest of the library's modules, so a changed build reloads the warehouse."""
+    """Digest of the modules that build the warehouse, so a changed build reloads it."""
     root = Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
+    for path in sorted([root / "schemas.py", root / "plans" / "model.py", Path(__file__).resolve(), *(
+            path for package in ("functions", "operators", "sources") for path in (root / package).glob("*.py"))]):
         digest.update(path.read_bytes())
     return digest.hexdigest()[:16]
 
@@ -284,9 +285,11 @@ def reload_table(spark: SparkSession, source_dir: str, table: str, load: Callabl
     The other tables stay as they are. A load that fails leaves the stored table readable.
     """
     wh = current_warehouse(spark, source_dir)
+    new = _new_folders(spark, wh.root, [table])
+    rows = load(Warehouse(spark, wh.root, folders=wh.folders | new))
+    # Read again, as another application may have published a table meanwhile.
     manifest = Versions(spark, wh.root).latest()
-    target = Warehouse(spark, wh.root, folders=wh.folders | _new_folders(spark, wh.root, [table]))
-    rows = load(target)
+    target = Warehouse(spark, wh.root, folders=manifest["folders"] | new)
     _publish(target, manifest["fingerprint"], manifest["counts"] | {table: rows})
     return target.table(table)
 
