@@ -3,9 +3,11 @@
 The tree predicts a text character by character. A context, the characters just
 before, gets a node only if what follows it diverges clearly from what follows its
 longest known ending; so contexts are long where that helps and short elsewhere.
-Each node's distribution is smoothed with that of its ending. For scoring the tree
-becomes a table of states, the longest known context being the state, and many
-stretches of text walk through it at once.
+Each node's distribution is smoothed with that of its ending. The branches of the tree,
+one for each pair of last characters, are grown side by side in Spark. For scoring, the
+tree is a sorted table of what its nodes say about the characters seen after them. It is
+sent to the texts in parts of bounded size, and each part scores the characters that
+follow its branches; so the tree grows with the corpus.
 
 A second, simpler score serves as a yardstick: words drawn independently, with
 their frequencies in the corpus. Frequent words, of bounded number, are sent to all
@@ -30,18 +32,20 @@ from starmart.workspace import shared_dir
 
 # Longest context, in UTF-8 bytes.
 DEPTH = 5
-# A context needs this share of all characters before it, which bounds the tree, whatever the corpus.
-LEAST_SHARE = 2.0 ** -17
+# A context is looked at from so many occurrences on, whatever the size of the corpus.
+LEAST_COUNT = 64
 # Divergence from the longest known ending, in nats, times the context's count.
 LEAST_DIVERGENCE = 8.0
+# Entries of the tree that are sent to the texts at once.
+PART_ENTRIES = 4_000_000
 # Frequent words sent to all tasks.
 MOST_SENT_WORDS = 1 << 17
 # Distinct words that a task counts before it passes them on.
 MOST_HELD_WORDS = 200_000
-# Stretches of text that are scored side by side.
-LANES = 4096
 
 SPACE, END = b" ", b"\n"
+# A byte that no text has. Its entry tells how much of a node's chances is left to the node's ending.
+REST = 255
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -54,12 +58,11 @@ def plain_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
-def context_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the ``DEPTH`` before it, packed into one integer, and how often it occurs.
+def context_grams(data: np.ndarray) -> np.ndarray:
+    """Each character with the ``DEPTH`` before it, packed into one integer.
 
     A context reaches back to the end before the text and is 0 beyond.
     """
-    data, _ = plain_stream(texts)
     data = np.concatenate([np.frombuffer(END, np.uint8), data])
     grams = data[1:].astype(np.int64)
     open_ = np.ones(len(grams), bool)
@@ -68,105 +71,122 @@ def context_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         before = np.concatenate([np.zeros(len(grams) - len(before), np.uint8), before])
         grams |= np.where(open_, before, 0).astype(np.int64) << (8 * back)
         open_ &= before != END[0]
-    return np.unique(grams, return_counts=True)
+    return grams
 
 
-class Tree(NamedTuple):
-    """States of the tree; ``steps`` and ``logs`` are indexed by a state's first cell plus a character's code."""
+def context_keys(grams: np.ndarray, depth: int) -> np.ndarray:
+    """The last ``depth`` characters of each context with the character after it, marked with the depth; -1 if it is shorter."""
+    keys = (grams & ((1 << 8 * (depth + 1)) - 1)) | depth << 8 * (DEPTH + 1)
+    return np.where((grams >> 8 * depth & 255 > 0) | (depth == 0), keys, -1)
 
-    codes: np.ndarray
-    steps: np.ndarray
+
+class Entries(NamedTuple):
+    """Part of the tree: for each known context and character after it (a sorted key) the log10 of its chance."""
+
+    keys: np.ndarray
     logs: np.ndarray
+    part: int
+    parts: int
+
+    def _add(self, logs: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Add the logs of those ``keys`` that have an entry; returns which."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = (self.keys[at] == keys) & (keys >= 0)
+        logs[places[known]] += self.logs[at[known]]
+        return known
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text."""
+        """log10 probability of the characters in each text that this part stands for."""
         data, sizes = plain_stream(texts)
         if not len(data):
             return np.zeros(0)
-        # Every lane starts DEPTH characters early, after which its state is the true one.
-        length = -(-len(data) // LANES)
-        stream = np.concatenate([np.full(DEPTH, END[0], np.uint8), data, np.zeros(length * LANES - len(data), np.uint8)])
-        cells = self.codes[stream]
-        starts = np.arange(LANES) * length
-        state = np.zeros(LANES, np.int64)
-        found = np.empty((length, LANES), np.float32)
-        for at in range(DEPTH + length):
-            cell = state + cells[starts + at]
-            if at >= DEPTH:
-                found[at - DEPTH] = self.logs[cell]
-            state = self.steps[cell]
-        return np.add.reduceat(found.T.reshape(-1)[:len(data)], np.cumsum(sizes) - sizes, dtype=np.float64)
-
-
-def build_tree(found: pd.DataFrame) -> Tree:
-    """Tree from counts (depth, context, symbol, n), which hold every prefix and ending of each context."""
-    # Characters that never occur share one code; it is the last.
-    seen = np.unique(found.symbol.to_numpy(np.int64))
-    codes = np.full(256, len(seen), np.int64)
-    codes[seen] = np.arange(len(seen))
-    width, unseen = len(seen) + 1, 256 - len(seen)
-    counts: dict[tuple[int, int], np.ndarray] = {(0, 0): np.zeros(width)}
-    for (depth, context), group in found.groupby(["depth", "context"]):
-        row = np.zeros(width)
-        row[codes[group.symbol]] = group.n
-        counts[depth, context] = row
-
-    def ending(known: dict, depth: int, context: int) -> tuple[int, int]:
-        while depth:
-            depth -= 1
-            context &= (1 << 8 * depth) - 1
-            if (depth, context) in known:
-                break
-        return depth, context
-
-    root = counts[0, 0] + 1
-    root[-1] = unseen
-    chances = {(0, 0): root / root.sum()}
-    for key in sorted(counts)[1:]:
-        row, shorter = counts[key], chances[ending(chances, *key)]
-        n, followers = row.sum(), np.count_nonzero(row)
-        there = row > 0
-        if (row[there] * np.log(row[there] / n / shorter[there])).sum() >= LEAST_DIVERGENCE:
-            chances[key] = (row + followers * shorter) / (n + followers)
-
-    # To be reached, a context needs its beginnings as states too.
-    states = sorted({(k, context >> 8 * (depth - k)) for depth, context in chances for k in range(depth + 1)})
-    number = {key: i for i, key in enumerate(states)}
-    steps, logs = np.zeros((len(states), width), np.int32), np.zeros((len(states), width), np.float32)
-    children: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for depth, context in states[1:]:
-        children.setdefault((depth - 1, context >> 8), []).append((codes[context & 255], number[depth, context]))
-    for i, key in enumerate(states):
-        if i:
-            steps[i] = steps[number[ending(number, *key)]]
-        for code, child in children.get(key, ()):
-            steps[i, code] = child
-        row = chances[key if key in chances else ending(chances, *key)].copy()
-        row[-1] /= unseen
-        logs[i] = np.log10(row)
-    return Tree(codes, (steps * width).reshape(-1), logs.reshape(-1))
-
-
-def learn_tree(documents: DataFrame, text_column: str = "text") -> Tree:
-    """Count all contexts of the texts in Spark and build the tree from the frequent ones."""
+        grams, place = np.unique(context_grams(data), return_inverse=True)
+        logs = np.zeros(len(grams))
+        left = np.flatnonzero((grams >> 8 & 0xFFFF) % self.parts == self.part)
+        for depth in range(DEPTH, -1, -1):
+            keys = context_keys(grams[left], depth)
+            known = self._add(logs, left, keys)
+            left, keys = left[~known], keys[~known]
+            # What a known context leaves to its ending for characters never seen after it.
+            self._add(logs, left, keys | REST)
+        return np.add.reduceat(logs[place], np.cumsum(sizes) - sizes)
+
+
+def _node(seen: np.ndarray, counts: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """Chances of all characters after a context, and the logs of those seen and of the rest; None if its ending does as well."""
+    n, followers = counts.sum(), len(seen)
+    if (counts * np.log(counts / n / ending[seen])).sum() < LEAST_DIVERGENCE:
+        return None
+    chances = followers * ending
+    chances[seen] += counts
+    chances /= n + followers
+    return chances, np.log10(np.append(chances[seen], followers / (n + followers)))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys from 0 on, sorted, with the sums of their counts."""
+    found, place = np.unique(keys, return_inverse=True)
+    sums = np.bincount(place, counts, len(found))
+    return found[found >= 0], sums[found >= 0]
+
+
+def grow(grams: np.ndarray, counts: np.ndarray, endings: dict[int, np.ndarray], depths: range
+         ) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and logs of the nodes of ``depths``; ``endings`` has the chances after known shorter contexts and gets the new ones."""
+    all_keys, all_logs = [], []
+    for depth in depths:
+        keys, n = _summed(context_keys(grams, depth), counts)
+        starts = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
+        ends = np.append(starts[1:], len(keys))
+        often = np.add.reduceat(n, starts) >= LEAST_COUNT if len(starts) else starts > 0
+        for start, end in zip(starts[often].tolist(), ends[often].tolist(), strict=True):
+            context = int(keys[start]) >> 8
+            shorter = next(endings[k] for k in (context & (1 << 8 * d) - 1 | d << 8 * DEPTH for d in range(depth - 1, -1, -1))
+                           if k in endings)
+            if found := _node(keys[start:end] & 255, n[start:end], shorter):
+                endings[context] = found[0].astype(np.float32)
+                all_keys += [keys[start:end], [context << 8 | REST]]
+                all_logs.append(found[1])
+    return (np.concatenate(all_keys), np.concatenate(all_logs)) if all_keys else (np.zeros(0, np.int64), np.zeros(0))
+
+
+def learn_tree(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """The tree's entries (``key`` and ``log``), from all contexts of the texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard in shards(batch.text):
-                grams, n = context_grams(shard)
+                grams, n = np.unique(context_grams(plain_stream(shard)[0]), return_counts=True)
                 yield pd.DataFrame({"gram": grams, "n": n})
 
     grams = documents.select(F.col(text_column).alias("text")).mapInPandas(count, "gram bigint, n bigint").groupBy(
         "gram").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    least = LEAST_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
-    endings = [F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1).alias("context"))
-               for d in range(DEPTH + 1)]
-    counts = grams.select(F.explode(F.array(*endings)).alias("at"), F.col("gram").bitwiseAND(255).alias("symbol"), "n")
-    # A context whose oldest character is 0 is a shorter one.
-    real = (F.col("at.depth") == 0) | (F.expr("shiftright(at.context, 8 * (at.depth - 1))") > 0)
-    counts = counts.where(real).groupBy("at", "symbol").agg(F.sum("n").alias("n"))
-    frequent = counts.groupBy("at").agg(F.sum("n").alias("all")).where(F.col("all") >= least)
-    return build_tree(counts.join(frequent, "at").select("at.depth", "at.context", "symbol", "n").toPandas())
+    # The shortest contexts have 65,536 grams at most; all branches start from them.
+    short = grams.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    root = np.ones(256)
+    np.add.at(root, short.gram.to_numpy(np.int64) & 255, short.n)
+    root /= root.sum()
+    endings = {0: root}
+    trunk = grow(short.gram.to_numpy(np.int64), short.n.to_numpy(), endings, range(1, 2))
+    first = pd.DataFrame({"key": np.append(np.arange(REST), trunk[0]), "log": np.append(np.log10(root[:REST]), trunk[1])})
+
+    def branch(group: pd.DataFrame) -> pd.DataFrame:
+        keys, logs = grow(group.gram.to_numpy(), group.n.to_numpy(), dict(endings), range(2, DEPTH + 1))
+        return pd.DataFrame({"key": keys, "log": logs})
+
+    tail = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+    branches = grams.groupBy(tail.alias("tail")).applyInPandas(branch, "key bigint, log double")
+    return documents.sparkSession.createDataFrame(first, "key bigint, log double").unionByName(branches).checkpoint(eager=True)
+
+
+def tree_parts(entries: DataFrame, most: int = PART_ENTRIES) -> Iterator[Entries]:
+    """The tree in parts of about ``most`` entries. Nodes of the shortest contexts are in every part."""
+    parts = 1 + entries.count() // most
+    depth = F.shiftright("key", 8 * (DEPTH + 1))
+    for part in range(parts):
+        tail = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+        rows = entries.where((depth < 2) | (tail % parts == part)).toPandas().sort_values("key")
+        yield Entries(rows.key.to_numpy(), rows.log.to_numpy(np.float32), part, parts)
 
 
 def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -202,8 +222,17 @@ def frequent_words(words: DataFrame, most: int) -> dict[bytes, int]:
     return dict(zip(map(bytes, rows.word), rows.n.tolist(), strict=True))
 
 
+def _scorer(part):
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(np.concatenate([Entries(*part.value).score(shard) for shard in shards(texts)]))
+
+    return score.asNondeterministic()
+
+
 def score_texts(documents: DataFrame, training: DataFrame, text_column: str = "text",
-                most_sent: int = MOST_SENT_WORDS) -> DataFrame:
+                most_sent: int = MOST_SENT_WORDS, most_entries: int = PART_ENTRIES) -> DataFrame:
     """Each document by the suffix tree and by single words, both learned from ``training``.
 
     Returns ``row`` (the document without its text), ``score`` and ``base_score`` (log10 probabilities),
@@ -217,13 +246,14 @@ def score_texts(documents: DataFrame, training: DataFrame, text_column: str = "t
     ends = training.count()
     tokens, kinds = known.n + ends, known.kinds + (ends > 0)
     scale = float(np.log10(tokens + kinds + 1))
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (frequent_words(words, most_sent), tuple(learn_tree(training, text_column))))
+    context = documents.sparkSession.sparkContext
+    parts = tree_parts(learn_tree(training, text_column), most_entries)
+    shared = context.broadcast((frequent_words(words, most_sent), tuple(next(parts))))
 
     @F.pandas_udf("score double, n_tokens bigint, n_known bigint, logs double, "
                   "rare array<struct<word:binary,times:bigint>>")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        frequent, tree = shared.value[0], Tree(*shared.value[1])
+        frequent, tree = shared.value[0], Entries(*shared.value[1])
         for texts in batches:
             rows = []
             for text in texts:
@@ -238,10 +268,21 @@ def score_texts(documents: DataFrame, training: DataFrame, text_column: str = "t
             yield out
 
     text = F.col("row")[text_column]
-    # The same text has the same rare words, so its hash can stand for the row.
+    # The same text has the same rare words and the same score, so its hash can stand for the row.
     found = documents.select(F.struct("*").alias("row")).select(
         F.col("row").dropFields(text_column).alias("row"), F.xxhash64(text, F.length(text)).alias("key"),
         look_up.asNondeterministic()(text).alias("found")).checkpoint(eager=True)
+    shared.unpersist()
+    for part in parts:
+        # One part is in memory at a time.
+        further = context.broadcast(tuple(part))
+        scores = documents.select(F.xxhash64(text_column, F.length(text_column)).alias("key"),
+                                  _scorer(further)(text_column).alias("score")).groupBy("key").agg(
+            F.max("score").alias("score")).withColumnRenamed("key", "scored")
+        total = F.col("found.score") + F.col("score")
+        found = found.join(scores, F.col("key") == F.col("scored")).select(
+            "row", "key", F.col("found").withField("score", total).alias("found")).checkpoint(eager=True)
+        further.unpersist()
     rare = found.select("key", F.explode("found.rare").alias("at")).select("key", "at.word", "at.times").join(
         words, "word").groupBy("key", "word").agg(F.max(F.struct("times", "n")).alias("at"))
     sums = rare.groupBy("key").agg(F.sum("at.times").alias("more"),

@@ -212,16 +212,45 @@ def test_quality_model_on_held_out_rows(spark):
     assert {r.score for r in quality_model.score_quality(docs, unlabelled).collect()} == {0.5}
 
 
-def test_tree_is_a_distribution(spark):
-    training = spark.createDataFrame([(i, prose(i, 400)) for i in range(150)], "doc_id bigint, text string")
-    tree = suffix_tree_lm.learn_tree(training)
-    width = tree.codes.max() + 1
-    chances = 10 ** tree.logs.reshape(-1, width).astype(float)
-    unseen = (tree.codes == width - 1).sum()
-    assert np.allclose(chances[:, :-1].sum(axis=1) + unseen * chances[:, -1], 1, atol=1e-4)
-    # Texts longer than a lane, and one after another, score like each on its own.
-    texts = [prose(500, 3000), "", prose(501), None]
-    assert np.allclose(tree.score(texts), np.concatenate([tree.score([t]) for t in texts]), atol=1e-2)
+def _plain_tree(texts):
+    """The chance of a byte after a context, by the tree's definition."""
+    streams = [b"\n" + b" ".join((t or "").encode().lower().split()) + b"\n" for t in texts]
+    counts = collections.defaultdict(collections.Counter)
+    for stream in streams:
+        for i in range(1, len(stream)):
+            for depth in range(min(i, 5) + 1):
+                counts[stream[i - depth:i]][stream[i]] += 1
+    known = {b"": [(counts[b""][c] + 1) / (counts[b""].total() + 256) for c in range(256)]}
+
+    def chances(context):
+        while context not in known:
+            context = context[1:]
+        return known[context]
+
+    for context in sorted(counts, key=len)[1:]:
+        seen, n, shorter = counts[context], counts[context].total(), chances(context[1:])
+        if n >= 64 and sum(k * math.log(k / n / shorter[c]) for c, k in seen.items()) >= 8:
+            known[context] = [(seen[c] + len(seen) * shorter[c]) / (n + len(seen)) for c in range(256)]
+    return lambda stream: sum(math.log10(chances(stream[max(0, i - 5):i])[stream[i]]) for i in range(1, len(stream)))
+
+
+def test_tree_scores_equal_plain_version(spark):
+    training = [prose(i, 200) for i in range(60)] + [None, ""]
+    entries = suffix_tree_lm.learn_tree(spark.createDataFrame([(t,) for t in training], "text string"))
+    texts = [prose(500, 300), "", prose(501), None, "Zq é unseen 12", "x"]
+    score = _plain_tree(training)
+    want = [score(b"\n" + b" ".join((t or "").encode().lower().split()) + b"\n") for t in texts]
+    for most in (1 << 30, entries.count() // 5):
+        parts = list(suffix_tree_lm.tree_parts(entries, most))
+        assert len(parts) == (1 if most == 1 << 30 else 6)
+        assert np.allclose(sum(part.score(texts) for part in parts), want, rtol=1e-4)
+
+
+def test_scores_dont_depend_on_the_parts(spark):
+    docs = odd_documents(spark, [*TEXTS, *(prose(i, 300) for i in range(20))])
+    one, many = ({(r.row.doc_id, round(r.score, 2), r.n_known) for r in suffix_tree_lm.score_texts(docs, docs, most_entries=n).collect()}
+                 for n in (1 << 30, 500))
+    assert one == many and len(one) > 20
 
 
 def test_tree_beats_single_words_on_held_out_documents(spark, data_dir):
