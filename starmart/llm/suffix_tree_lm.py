@@ -185,8 +185,11 @@ def tree_parts(entries: DataFrame, most: int = PART_ENTRIES) -> Iterator[Entries
     depth = F.shiftright("key", 8 * (DEPTH + 1))
     for part in range(parts):
         tail = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-        rows = entries.where((depth < 2) | (tail % parts == part)).toPandas().sort_values("key")
-        yield Entries(rows.key.to_numpy(), rows.log.to_numpy(np.float32), part, parts)
+        # Arrow keeps rows as plain numbers on the way.
+        rows = entries.where((depth < 2) | (tail % parts == part)).select("key", F.col("log").cast("float")).toArrow()
+        keys, logs = rows["key"].to_numpy(), rows["log"].to_numpy()
+        order = np.argsort(keys)
+        yield Entries(keys[order], logs[order], part, parts)
 
 
 def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
