@@ -9,6 +9,7 @@ digests, and those not found are appended. Texts themselves are never shuffled.
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from starmart.llm.frequent_keys import join_counted
 from starmart.sources.tables import read_source
 from starmart.workspace import area
 
+# What exact_copies returns, in SQL.
+REFERENCE_SQL = Path(__file__).with_name("exact_copies.sql").read_text()
+
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the text with each run of white space as one space; null counts as empty."""

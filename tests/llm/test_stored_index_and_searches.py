@@ -4,7 +4,6 @@ import hashlib
 import os
 import random
 import re
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -16,8 +15,6 @@ from starmart.llm.frequent_keys import join_counted
 from starmart.llm.hard_negatives import mine_hard_negatives
 from tests.llm.texts import odd_documents
 
-SQL = (Path(digest_index.__file__).parent / "exact_copies.sql").read_text()
-
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_exact_copies_equal_sql(spark, data_dir, folder):
@@ -25,8 +22,8 @@ def test_exact_copies_equal_sql(spark, data_dir, folder):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM '{path}/documents.parquet'")
     found = digest_index.exact_copies(spark, path)
-    assert found.columns == [c[0] for c in con.execute(SQL).description]
-    assert sorted(map(tuple, found.collect())) == sorted(con.execute(SQL).fetchall())
+    assert found.columns == [c[0] for c in con.execute(digest_index.REFERENCE_SQL).description]
+    assert sorted(map(tuple, found.collect())) == sorted(con.execute(digest_index.REFERENCE_SQL).fetchall())
 
 
 def test_index_remembers_documents(spark, scratch):
