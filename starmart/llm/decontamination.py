@@ -10,17 +10,20 @@ only the benchmark is sent to them, in blocks of bounded size.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.words import shards
 from starmart.sources.tables import read_source
+from starmart.workspace import area
 
 # A passage is this many consecutive words of an item, or the whole of a shorter item.
 WINDOW_WORDS = 13
@@ -31,6 +34,7 @@ BLOCK_CHARS = 16_000_000
 
 # Words hold digits, letters in lower case and everything beyond ASCII; the rest separates them.
 SEPARATE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -91,25 +95,44 @@ class Passages:
 
     def __init__(self, items: list[tuple[str, str]], window_words: int = WINDOW_WORDS):
         self.vocabulary: dict[bytes, int] = {}
-        numbered, owners, first = [], {}, {}
-        at = 0
-        for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(text)]
-            size = min(window_words, len(words))
-            for i in range(len(words) - size + 1 if words else 0):
-                passage = tuple(words[i:i + size])
-                owners.setdefault(passage, set()).add(item)
-                first.setdefault(passage, at + i)
-            numbered += [*words, 0]
-            at = len(numbered)
-        self.longest = max(np.diff(np.flatnonzero(np.r_[0, numbered] == 0)), default=1)
-        self.words = np.array([*numbered, *[0] * self.longest], np.int32)
-        self.starts = np.array(list(first.values()), np.int64)
-        self.sizes = np.array([len(p) for p in first], np.int64)
-        sets = {frozenset(o): None for o in owners.values()}
-        self.owner_sets = list(sets)
-        number = {o: i for i, o in enumerate(sets)}
-        self.owners = np.array([number[frozenset(o)] for o in owners.values()], np.int64)
+        texts = [np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(text)),
+                             np.int32) for _, text in items]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        self.longest = int(lengths.max(initial=0)) + 1
+        gap = np.zeros(1, np.int32)
+        self.words = np.concatenate([x for t in texts for x in (t, gap)] + [np.zeros(self.longest, np.int32)])
+
+        ids = sorted({item for item, _ in items})
+        number = {item: i for i, item in enumerate(ids)}
+        item_ids = np.array([number[item] for item, _ in items], np.int64)
+        firsts = np.cumsum(lengths + 1) - lengths - 1
+        sizes = np.minimum(lengths, window_words)
+        starts, widths, pairs, count = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            windows = lengths[own] - size + 1
+            at = np.arange(windows.sum()) + np.repeat(firsts[own] - np.cumsum(windows) + windows, windows)
+            # Equal passages are neighbours once sorted.
+            at = suffix_order(self.words, at, size)
+            same = agreement(self.words, at[:-1], self.words, at[1:], np.full(len(at) - 1, size)) == size
+            new = np.r_[True, ~same]
+            passage = np.cumsum(new) - 1 + count
+            pairs.append(np.unique(passage * len(ids) + item_ids[np.searchsorted(firsts, at, "right") - 1]))
+            starts.append(at[new])
+            widths.append(np.full(int(new.sum()), size))
+            count += int(new.sum())
+        self.starts, self.sizes = np.concatenate(starts), np.concatenate(widths)
+        self._own(np.concatenate(pairs), ids)
+
+    def _own(self, pairs: np.ndarray, ids: list[str]) -> None:
+        """Number the sets of items that share a passage; the first sets are the single items."""
+        passage, item = np.divmod(pairs, max(1, len(ids)))
+        bounds = np.searchsorted(passage, np.arange(len(self.starts) + 1))
+        self.owners = item[bounds[:-1]]
+        shared: dict[tuple[int, ...], int] = {}
+        for i in np.flatnonzero(np.diff(bounds) > 1).tolist():
+            self.owners[i] = len(ids) + shared.setdefault(tuple(item[bounds[i]:bounds[i + 1]].tolist()), len(shared))
+        self.owner_sets = [(i,) for i in ids] + [tuple(ids[k] for k in group) for group in shared]
 
     @cached_property
     def order(self) -> np.ndarray:
@@ -195,20 +218,36 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text_column: str =
     items = benchmark.where(F.length("text") > 0).select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = 1 + chars // BLOCK_CHARS
-    out = documents.select(F.struct("*").alias("row"))
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        passages = spark.sparkContext.broadcast(Passages([tuple(r) for r in part], window_words))
-        out = out.withColumn(f"found{block}", _finder(passages)(F.col("row")[text_column]))
 
-    def joined(name: str) -> Column:
-        return F.flatten(F.array(*[F.col(f"found{b}")[name] for b in range(blocks)]))
-
-    longest = F.greatest(*[F.struct(f"found{b}.longest", f"found{b}.longest_at") for b in range(blocks)], F.lit(None))
-    spans = F.array_sort(F.arrays_zip(joined("starts").alias("start"), joined("ends").alias("end")))
-    return out.select("row", "found0.n_words", spans.alias("spans"),
-                      F.array_sort(F.array_distinct(joined("items"))).alias("items"),
-                      longest["longest"].alias("longest"), longest["longest_at"].alias("longest_at"))
+    def sent(block: int) -> Broadcast:
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        return spark.sparkContext.broadcast(Passages([tuple(r) for r in part], window_words))
+
+    rows = documents.select(F.struct("*").alias("row"))
+    text = F.col("row")[text_column]
+    if blocks == 1:
+        return rows.withColumn("found", _finder(sent(0))(text)).select(
+            "row", "found.n_words", F.arrays_zip(F.col("found.starts").alias("start"), F.col("found.ends").alias("end")).alias("spans"),
+            "found.items", "found.longest", "found.longest_at")
+
+    # What a block finds is written before the next one is sent, so there is one in memory at a time.
+    folder = area(spark, "passages", uuid.uuid4().hex)
+    key = F.sha2(text, 256).alias("key")
+    for block in range(blocks):
+        passages = sent(block)
+        rows.select(key, _finder(passages)(text).alias("found")).where(F.size("found.items") > 0).write.parquet(
+            f"{folder}/block={block}")
+        passages.destroy()
+    once = spark.read.schema(f"key string, found struct<{FOUND}>, block int").parquet(folder).groupBy(
+        "key", "block").agg(F.any_value("found").alias("found"))
+    best = F.max(F.struct("found.longest", "found.longest_at")).alias("best")
+    spans = F.flatten(F.collect_list(F.arrays_zip(F.col("found.starts").alias("start"), F.col("found.ends").alias("end"))))
+    merged = once.groupBy("key").agg(F.array_sort(spans).alias("spans"), F.flatten(F.collect_list("found.items")).alias("items"), best)
+    none = F.array()
+    return rows.withColumn("key", key).join(merged, "key", "left").select(
+        "row", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
+        F.coalesce("spans", none).alias("spans"), F.array_sort(F.array_distinct(F.coalesce("items", none))).alias("items"),
+        F.coalesce("best.longest", F.lit(0)).alias("longest"), F.coalesce("best.longest_at", F.lit(-1)).alias("longest_at"))
 
 
 def _finder(passages):

@@ -6,8 +6,9 @@ of the sorted keys. Intervals of different rules are nested or apart, never
 crossing. URLs and rules are sorted together and swept once: for each nesting
 depth the sweep remembers the rule host that was opened last. That is the stack
 of active rules; its entries which the current key has left are recognised by
-their prefix. URLs are dealt over buckets by hash and every bucket sweeps the
-whole rule list, so one host with very many URLs is spread evenly.
+their prefix. URLs are dealt over buckets by their domain, the last two labels, and
+a bucket sweeps only the rules of its domains and of top-level hosts. A domain with
+very many URLs is spread over several buckets, which all get its rules.
 """
 
 from __future__ import annotations
@@ -47,6 +48,15 @@ def reversed_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), END), F.lit(END))
 
 
+def _domain(key: Column) -> Column:
+    """The first two labels of a reversed key. A rule of two labels or more shares it with all that it fits."""
+    return F.substring_index(key, END, 2)
+
+
+def _bucket(domain: Column, part: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(domain) + part, F.lit(buckets)).cast("int")
+
+
 def apply_rules(urls: DataFrame, rules: DataFrame, url_column: str = "url", default: str = DEFAULT_VERDICT,
                 buckets: int | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to each row of ``urls``.
@@ -60,8 +70,7 @@ def apply_rules(urls: DataFrame, rules: DataFrame, url_column: str = "url", defa
     """
     buckets = buckets or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     url = F.col(url_column)
-    points = urls.select(F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path"),
-                         F.pmod(F.xxhash64(F.struct("*")), F.lit(buckets)).cast("int").alias("bucket"))
+    points = urls.select(F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path"))
     points = points.withColumn("key", reversed_key(F.col("host")))
 
     entry = F.struct(
@@ -74,8 +83,20 @@ def apply_rules(urls: DataFrame, rules: DataFrame, url_column: str = "url", defa
     if not depths:
         return points.select("row", "host", "path", F.lit(None).cast("string").alias("rule"),
                              F.lit(default).alias("verdict"))
-    starts = opened.select("key", "depth", F.struct("key", "rules").alias("opened"),
-                           F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
+
+    # Domains with more than a bucket's share of the URLs, fewer than there are buckets, get several.
+    total = urls.count()
+    hosts = urls.select(_domain(reversed_key(url_host(url))).alias("domain"))
+    wide = F.broadcast(hosts.groupBy("domain").count().where(F.col("count") * buckets > total).select(
+        "domain", F.ceil(F.col("count") * buckets / total).alias("parts")))
+    points = points.withColumn("domain", _domain(F.col("key"))).join(wide, "domain", "left")
+    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
+    points = points.withColumn("bucket", _bucket(F.col("domain"), part, buckets)).drop("domain", "parts")
+    parts = F.when(F.col("depth") < 2, buckets).otherwise(F.coalesce("parts", F.lit(1)))
+    starts = opened.withColumn("domain", _domain(F.col("key"))).join(wide, "domain", "left").select(
+        "key", "depth", "domain", F.struct("key", "rules").alias("opened"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
+    starts = starts.withColumn("bucket", _bucket(F.col("domain"), F.col("part"), buckets)).drop("domain", "part")
 
     swept = Window.partitionBy("bucket").orderBy("key", F.col("depth").isNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

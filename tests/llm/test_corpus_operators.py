@@ -82,6 +82,12 @@ def test_url_rules_equal_plain_check(spark):
         path = rest[end:].partition("?")[0].partition("#")[0]
         assert (x.host, x.path) == (rest[:end].lower(), path), x
         assert (x.rule, x.verdict) == judge(x.host, x.path), x
+    # However the work is spread, one domain with most of the URLs included, the verdicts are the same.
+    listed = spark.createDataFrame(rules, url_rules.RULE_SCHEMA)
+    many = table.unionByName(spark.range(3000).selectExpr(
+        "int(1000 + id) AS page_id", "concat('http://', id % 50, '.b.a.com/e/', id) AS url", "'clash' AS host", "1 AS depth"))
+    one, spread = (sorted(map(repr, url_rules.apply_rules(many, listed, buckets=n).collect())) for n in (1, 60))
+    assert one == spread and len(one) == 3000 + len(urls)
     none = url_rules.apply_rules(table, spark.createDataFrame([], url_rules.RULE_SCHEMA))
     assert none.where("verdict = 'allow' AND rule IS NULL").count() == len(urls)
 

@@ -71,6 +71,20 @@ def test_contamination_in_blocks(spark, monkeypatch):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_blocks_of_a_benchmark_find_what_one_does(spark, monkeypatch):
+    items = [(i % 30, prose(i, 5 + i % 40)) for i in range(40)] + [(50, prose(3, 8)), (None, "é 日本 ÀB-c"), (51, None)]
+    texts = [f"{prose(100 + i)} {items[i][1]} {items[(i * 7) % 40][1]}" for i in range(40)] + ["É é 日本 Àb c", "", None]
+    docs = odd_documents(spark, texts)
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+
+    def judged():
+        return sorted(map(repr, decontamination.judge_documents(docs, benchmark).drop("longest_at", "spans").collect()))
+
+    whole = judged()
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 1500)
+    assert judged() == whole and len(whole) == len(texts) + 2
+
+
 def test_ids_equal_tiktoken():
     ranks = byte_bpe.rank_file()
     encode, table = byte_bpe.compiled(ranks), byte_bpe.token_table(ranks)
