@@ -1,9 +1,9 @@
 """Quality rules that compare a document's make-up with that of its language.
 
 Two histograms describe a text: its classes of characters, and how often the most
-common words of the known languages occur among its words. Each language's reference
-is the sum over its documents. A text that lies far from every reference, by
-Jensen-Shannon distance, is not prose. Texts too short for a stable histogram are
+common words of its language occur among its words. Both the words and the references
+are counted over all documents of a language, so any language can be judged. A text
+that lies far from its reference, by Jensen-Shannon distance, is not prose. Texts too short for a stable histogram are
 not judged by it. Everything is computed by Spark's own functions, row by row.
 """
 
@@ -23,20 +23,22 @@ MOST_REPEATED = 0.2
 RUN_WORDS = 5
 # Histograms of texts with fewer words than this are not judged.
 LEAST_JUDGED_WORDS = 50
-# A text goes when its mean distance from the nearest language is greater.
+# A text goes when its mean distance from its language is greater.
 MOST_DISTANCE = 0.2
 # A language needs so many words for a reference: chance then moves it by less than a quarter of MOST_DISTANCE.
 LEAST_REFERENCE_WORDS = 5000
-# The most common words of English, German, Spanish and French.
-COMMON_WORDS = (
-    "the of and to in is that for it was on are with as be this "
-    "der die und den von das mit sich des auf für ist im dem nicht ein eine als "
-    "de la que el en y a los se del las un por con no una su para al "
-    "et les le des du est une pour qui dans sur par au avec"
-).split()
-WORDS = list(dict.fromkeys(COMMON_WORDS))
+# A language's common words: its most frequent ones, each with at least this share of all words. Rarer words
+# would add more chance than knowledge to the histogram of a short text.
+COMMON_WORDS = 20
+COMMON_SHARE = 0.005
 CLASSES = ["white space", "capitals", "other letters", "digits", "rest"]
-Histogram = list[float]
+# Code of the first common word; that before it stands for all other words.
+FIRST_CODE = 33
+
+
+def text_words(text: Column) -> Column:
+    bare = F.btrim(text, F.lit(SPACES))
+    return F.when(bare != "", F.split(bare, f"[{SPACES}]+")).otherwise(F.array().cast("array<string>"))
 
 
 def _without(text: Column, pattern: str) -> Column:
@@ -61,56 +63,95 @@ def _repeat_words(out: DataFrame) -> DataFrame:
     return out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint"))
 
 
-def text_statistics(documents: DataFrame, text_column: str = "text") -> DataFrame:
+def common_words(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
+                 least_words: int = LEAST_REFERENCE_WORDS) -> DataFrame:
+    """(language, words, shares): the common words of each language and their shares, and last that of all others.
+
+    Words are compared in lower case and have a letter. Languages with fewer than ``least_words`` are left out,
+    as are documents without a language. Counts are added up before they are shuffled.
+    """
+    counts = documents.where(F.col(language_column).isNotNull()).select(
+        F.col(language_column).alias("language"), F.explode(text_words(F.lower(text_column))).alias("word")).groupBy(
+        "language", "word").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total")).where(F.col("total") >= least_words)
+    is_common = (F.col("n") >= COMMON_SHARE * F.col("total")) & F.rlike("word", F.lit(r"\p{L}"))
+    entry = F.struct((-F.col("n") / F.col("total")).alias("share"), "word")
+    # Only common words are gathered, at most 200; a language's other words are dropped as they come.
+    listed = F.slice(F.array_sort(F.collect_list(F.when(is_common, entry))), 1, COMMON_WORDS)
+    found = counts.join(F.broadcast(totals), "language").groupBy("language").agg(listed.alias("listed"))
+    shares = F.transform("listed", lambda x: -x["share"])
+    rest = F.aggregate(shares, F.lit(1.0), lambda a, x: a - x)
+    return found.select("language", F.transform("listed", lambda x: x["word"]).alias("words"),
+                        F.concat(shares, F.array(F.greatest(F.lit(0.0), rest))).alias("shares"))
+
+
+def _by_language(references: DataFrame) -> DataFrame:
+    """(language, references): what texts of a language are held against; those without one, against all."""
+    entry = F.struct("*")
+    every = references.agg(F.array_sort(F.collect_list(entry)).alias("references"))
+    return references.select("language", F.array(entry).alias("references")).unionByName(
+        every.select(F.lit(None).cast("string").alias("language"), "references"))
+
+
+def _with_references(rows: DataFrame, references: DataFrame, language: Column) -> DataFrame:
+    table = _by_language(references).withColumnRenamed("language", "known")
+    return rows.join(F.broadcast(table), language.eqNullSafe(F.col("known")), "left").drop("known")
+
+
+def text_statistics(documents: DataFrame, common: DataFrame, text_column: str = "text",
+                    language_column: str = "lang") -> DataFrame:
     """``row`` (the document as it came) with counts and histograms of its text; a null text counts as empty.
 
     ``n_repeat_words`` are the words within runs of five words that occur twice or more, ``n_dup_lines`` the
-    lines with a word that equal an earlier one. ``classes`` counts characters by class, and ``common`` how
-    often each common word occurs, and last all other words.
+    lines with a word that equal an earlier one. ``classes`` counts characters by class. ``common`` has a list
+    for each language in ``common`` that the text is held against: how often each of its common words occurs,
+    and last all other words.
     """
-    out = documents.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    bare = F.btrim("text", F.lit(SPACES))
-    out = out.withColumn("words", F.when(bare != "", F.split(bare, f"[{SPACES}]+")).otherwise(
-        F.array().cast("array<string>")))
+    out = _with_references(documents.select(F.struct("*").alias("row")), common.select("language", "words"),
+                           F.col("row")[language_column])
+    out = out.withColumn("text", F.coalesce(F.col("row")[text_column], F.lit("")))
+    out = out.withColumn("words", text_words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(f"[^{SPACES}]")))
     # Common words as a string with one character for each.
-    known = F.array(*[F.lit(w) for w in WORDS])
-    codes = F.array_join(F.transform(F.filter("words", lambda w: F.lower(w).isin(WORDS)),
-                                     lambda w: F.char(F.array_position(known, F.lower(w)) + 32)), "")
+    other = chr(FIRST_CODE - 1)
+    codes = F.transform("references", lambda known: F.replace(F.array_join(F.transform("words", lambda w: F.char(
+        F.array_position(known["words"], F.lower(w)) + (FIRST_CODE - 1))), ""), F.lit(other), F.lit("")))
     out = out.select(
-        "row", "text", F.array_join("words", "").alias("solid"), codes.alias("codes"), lines.alias("lines"),
+        "row", "text", "references", F.array_join("words", "").alias("solid"), codes.alias("codes"), lines.alias("lines"),
         F.size("words").cast("bigint").alias("n_words"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     out = _repeat_words(out.withColumn("marks", _without(F.col("solid"), r"\p{L}+")))
     capitals = F.length(_without(F.col("solid"), r"\P{Lu}+"))
     digits = F.length("marks") - F.length(_without(F.col("marks"), "[0-9]+"))
     size = F.length("solid")
-    common = [F.length("codes") - F.length(F.replace("codes", F.lit(chr(33 + i)), F.lit(""))) for i in range(len(WORDS))]
+
+    def counted(found: Column, known: Column) -> Column:
+        times = F.transform(known["words"], lambda _, i: F.length(found) - F.length(
+            F.replace(found, F.char(i + FIRST_CODE), F.lit(""))))
+        return F.concat(times, F.array(F.col("n_words").cast("int") - F.length(found)))
+
     return out.select(
         "row", "n_words", size.cast("bigint").alias("word_chars"),
         F.regexp_count("marks", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"), "n_repeat_words",
         F.array(F.length("text") - size, capitals, size - F.length("marks") - capitals, digits,
                 F.length("marks") - digits).alias("classes"),
-        F.array(*common, F.col("n_words").cast("int") - F.length("codes")).alias("common"))
+        F.zip_with("codes", "references", counted).alias("common"))
 
 
-def language_references(statistics: DataFrame, language: Column,
-                        least_words: int = LEAST_REFERENCE_WORDS) -> list[tuple[str, Histogram, Histogram]]:
-    """Language and its two histograms, for each language with ``least_words`` or more, however rare it is."""
-    sizes = {"classes": len(CLASSES), "common": len(WORDS) + 1}
-    sums = [F.array(*[F.sum(F.col(name)[i]) for i in range(n)]).alias(name) for name, n in sizes.items()]
-    found = statistics.groupBy(language.alias("language")).agg(F.sum("n_words").alias("n"), *sums)
-    rows = found.where(F.col("language").isNotNull() & (F.col("n") >= least_words)).collect()
-    shares = lambda counts: [c / max(1, sum(counts)) for c in counts]
-    return sorted((r.language, shares(r.classes), shares(r.common)) for r in rows)
+def class_shares(statistics: DataFrame, language: Column) -> DataFrame:
+    """(language, classes): the share of each class of characters in a language's texts."""
+    sums = [F.sum(F.col("classes")[i]) for i in range(len(CLASSES))]
+    found = statistics.where(language.isNotNull()).groupBy(language.alias("language")).agg(F.array(*sums).alias("sums"))
+    total = F.greatest(F.lit(1), F.aggregate("sums", F.lit(0).cast("bigint"), lambda a, x: a + x))
+    return found.select("language", F.transform("sums", lambda x: x / total).alias("classes"))
 
 
-def divergence(counts: Column, reference: Histogram) -> Column:
+def divergence(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance, 0 to 1, of a histogram of counts from a reference that adds up to 1."""
     total = F.aggregate(counts, F.lit(0), lambda a, x: a + x)
     own = F.transform(counts, lambda x: x / total)
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    both = F.zip_with(own, F.array(*[F.lit(float(x)) for x in reference]), lambda p, q: part(p, q) + part(q, p))
+    both = F.zip_with(own, reference, lambda p, q: part(p, q) + part(q, p))
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(both, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
@@ -118,25 +159,27 @@ def judge_quality(documents: DataFrame, text_column: str = "text", language_colu
                   most_distance: float = MOST_DISTANCE) -> DataFrame:
     """Add ``distance``, ``base_failed`` and ``kept`` to the statistics of each document.
 
-    ``distance`` is the mean of both histograms' distances from the nearest language. It is null, and the
+    ``distance`` is the mean of both histograms' distances from the text's language. It is null, and the
     text kept, where the text is too short to tell or its language has no reference; a text without a
-    language is held against all references there are. Empty and null texts fail for lack of words.
+    language is held against all references there are, and the nearest counts. Empty and null texts fail
+    for lack of words.
     """
     shared_dir(documents.sparkSession)
-    counted = text_statistics(documents.select(
-        *[c for c in documents.columns if c not in (text_column, language_column)], language_column, text_column),
-        text_column).withColumn("row", F.col("row").dropFields(text_column)).checkpoint(eager=True)
-    references = language_references(counted, F.col("row")[language_column])
-    distances = [(divergence(F.col("classes"), c) + divergence(F.col("common"), w)) / 2 for _, c, w in references]
-    nearest = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    documents = documents.select(*[c for c in documents.columns if c not in (text_column, language_column)],
+                                 F.col(language_column).cast("string").alias(language_column), text_column)
+    common = common_words(documents, text_column, language_column).checkpoint(eager=True)
+    counted = text_statistics(documents, common, text_column, language_column).withColumn(
+        "row", F.col("row").dropFields(text_column)).checkpoint(eager=True)
     language = F.col("row")[language_column]
-    comparable = language.isNull() | language.isin([name for name, _, _ in references])
+    references = common.select("language", "shares").join(class_shares(counted, language), "language")
+    distances = F.zip_with("common", "references", lambda words, known: (
+        divergence(F.col("classes"), known["classes"]) + divergence(words, known["shares"])) / 2)
     failed = (F.col("n_words") < LEAST_WORDS) | (
         F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    judged = counted.withColumn("distance", F.when(
-        (F.col("n_words") >= LEAST_JUDGED_WORDS) & comparable, nearest)).withColumn(
-        "base_failed", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= most_distance, F.lit(True)))
+    judged = _with_references(counted, references, language).withColumn("distance", F.when(
+        F.col("n_words") >= LEAST_JUDGED_WORDS, F.array_min(distances))).withColumn("base_failed", failed)
+    return judged.drop("references").withColumn(
+        "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= most_distance, F.lit(True)))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

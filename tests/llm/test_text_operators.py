@@ -135,14 +135,14 @@ def test_quality_rules(spark):
         assert r.base_failed == (got[0] < 10 or got[4] > 0.2 * got[0])
     assert not judged[len(TEXTS)].kept and not judged[2].kept
     assert all(judged[i].kept for i in range(len(TEXTS) + 3, len(texts)))
-    plan = quality_rules.text_statistics(docs)._jdf.queryExecution().executedPlan().toString()
+    plan = quality_rules.judge_quality(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
 
 
 def test_rare_languages_have_their_own_reference(spark):
     r = random.Random(6)
-    rows = [(i, " ".join(r.choice(quality_rules.WORDS) for _ in range(60)), "x") for i in range(300)]
+    rows = [(i, " ".join(r.choice("the of and to in is that it for".split()) for _ in range(60)), "x") for i in range(300)]
     # A language of two long texts, one of a single short text, and a text without a language.
     rows += [(300, prose(1, 3000), "y"), (301, prose(2, 3000), "y"), (302, prose(3).upper(), "z"), (303, prose(4).upper() + " 1$" * 9, None)]
     judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
@@ -152,6 +152,45 @@ def test_rare_languages_have_their_own_reference(spark):
     assert found[303].distance > 0.1
 
 
+def _distance(text, texts):
+    """Mean Jensen-Shannon distance of a text's characters and common words from those of all texts."""
+    def classes(ts):
+        solid = "".join("".join(t.split()) for t in ts)
+        kinds = collections.Counter("capital" if c.isupper() else "letter" if c.isalpha() else "digit" if c in "0123456789"
+                                    else "rest" for c in solid)
+        return kinds + collections.Counter(space=sum(map(len, ts)) - len(solid))
+
+    words = collections.Counter(w for t in texts for w in t.lower().split())
+    common = [w for w, n in words.items() if n >= 0.005 * words.total() and any(map(str.isalpha, w))]
+    common = set(sorted(common, key=lambda w: (-words[w], w))[:20])
+
+    def frequent(ts):
+        return collections.Counter(w if w in common else None for t in ts for w in t.lower().split())
+
+    def apart(a, b):
+        p, q = ({k: n / x.total() for k, n in x.items()} for x in (a, b))
+        return math.sqrt(sum(x[k] * math.log2(2 * x[k] / (x[k] + y.get(k, 0))) for x, y in ((p, q), (q, p)) for k in x) / 2)
+
+    return (apart(classes([text]), classes(texts)) + apart(frequent([text]), frequent(texts))) / 2
+
+
+def test_distances_from_languages_equal_plain_version(spark):
+    # Languages made up of invented words, none of which the library could know.
+    r = random.Random(8)
+    words = {n: [prose(1000 * n + i, 1).title() if i % 9 == 0 else prose(1000 * n + i, 1) + "ky"[n] for i in range(300)] for n in (0, 1)}
+    rows = [(i, " ".join(r.choices(words[i % 2], [1 / (k + 1) for k in range(300)], k=r.randrange(60, 200))) + " 12 | –", f"l{i % 2}")
+            for i in range(160)]
+    texts = {name: [t for _, t, n in rows if n == name] for name in ("l0", "l1")}
+    unlabelled = [(1000 + i, t, None) for i, t, _ in rows[:4]]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows + unlabelled, "doc_id bigint, text string, lang string"))
+    found = {x.row.doc_id: x.distance for x in judged.collect()}
+    assert len(found) == 164
+    for i, text, name in rows:
+        assert found[i] == pytest.approx(_distance(text, texts[name]), abs=1e-6)
+    for i, text, _ in unlabelled:
+        assert found[i] == pytest.approx(min(_distance(text, t) for t in texts.values()), abs=1e-6)
+
+
 def test_language_mixtures(spark):
     words = {"x": "the of and that with have".split(), "y": "der und nicht für auch über".split(), "z": "que los para una más ción".split()}
     r = random.Random(1)
