@@ -138,7 +138,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     differ = F.bit_count(F.col("node").bitwiseXOR(F.col("low")))
     near, far = placed("low", max_bits // 2), placed("node", max_bits - max_bits // 2)
-    return near.join(far, "anchor").where((F.col("low") < F.col("node")) & (differ <= max_bits)).select("node", "low")
+    # Spark takes the rows at the anchors for as few as the fingerprints, and would send them all to every task.
+    return near.join(far.hint("merge"), "anchor").where((F.col("low") < F.col("node")) & (differ <= max_bits)).select("node", "low")
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -34,6 +34,13 @@ def _groups(ids, prints, most=3):
     return [least[g] for g in group]
 
 
+def test_rows_at_anchors_are_not_sent_to_every_task(spark):
+    prints = spark.range(50).select((F.col("id") * 2654435761).alias("fingerprint"))
+    links = simhash.fingerprint_links(prints)
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     r = random.Random(3)
     texts = [None, "", "one word", "One  word"]
