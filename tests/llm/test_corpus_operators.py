@@ -41,6 +41,22 @@ def test_rows_at_anchors_are_not_sent_to_every_task(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_corpus_stage_keeps_rows_at_anchors_from_the_driver(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, prose(i % 40)) for i in range(80)], "doc_id bigint, text string")
+    collected = []
+    plain = simhash.fingerprint_links
+
+    def links(*args):
+        found = plain(*args)
+        found.collect()
+        collected.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(simhash, "fingerprint_links", links)
+    assert stages.one_of_each_group(spark, docs, "").count() == 40
+    assert collected and "Broadcast" not in collected[0]
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     r = random.Random(3)
     texts = [None, "", "one word", "One  word"]
