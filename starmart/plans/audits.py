@@ -49,15 +49,18 @@ _VERSION_COLUMNS = ["activedays", "applyurl", "benefits", "publicationdatetime",
 
 
 def advert_versions(wh: Warehouse) -> DataFrame:
-    """Advert ids on several rows and the columns (sorted) whose values differ."""
+    """Advert ids on several rows and the columns (sorted) whose values differ.
+
+    The ids are counted first, so only rows of repeated ones are compared.
+    """
     a = wh.table("dt_advert")
-    aggs = [F.count(F.lit(1)).alias("versions")]
-    for c in _VERSION_COLUMNS:
-        # A null counts as a value of its own.
-        aggs.append((F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"_{c}"))
-    g = a.groupBy("id").agg(*aggs).where(F.col("versions") > 1)
-    names = F.array(*[F.when(F.col(f"_{c}") > 1, F.lit(c)) for c in _VERSION_COLUMNS])
-    return g.select("id", "versions", F.array_sort(F.filter(names, lambda x: x.isNotNull())).alias("differing"))
+    repeated = a.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
+    rows = a.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    # A null counts as a value of its own.
+    differs = [(F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in _VERSION_COLUMNS]
+    names = F.array(*[F.when(d, F.lit(c)) for c, d in zip(_VERSION_COLUMNS, differs, strict=True)])
+    return rows.groupBy("id").agg(F.count(F.lit(1)).alias("versions"),
+                                  F.array_sort(F.filter(names, lambda x: x.isNotNull())).alias("differing"))
 
 
 def dropped_applications(wh: Warehouse, staged: DataFrame) -> DataFrame:

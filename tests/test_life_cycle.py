@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checks import orphan_count
 from starmart.operators.graph import connected_components
-from starmart.plans import ingest, model, reports, warehouse, warehouse_analytics as wa
+from starmart.plans import audits, ingest, model, reports, warehouse, warehouse_analytics as wa
 from starmart.schemas import POSTING_SCHEMA
 from starmart.sources.json_lines import parse_lines
 
@@ -54,6 +54,21 @@ def test_failed_table_load_leaves_the_old_one(spark, scratch):
     assert warehouse.current_warehouse(spark, scratch).table("dt_company").count() == before
 
 
+def test_advert_versions_compare_only_repeated_ids(spark, scratch):
+    columns = ("id string, activedays string, applyurl string, benefits string, publicationdatetime string, "
+               "status string, title string")
+    rows = [("A", "1", "u", None, "p", "s", "t"), ("A", None, "u", None, "p", "s", "T"), ("B", "1", "u", "b", "p", "s", "t"),
+            ("C", None, "u", "b", "p", "s", "t"), ("C", None, "u", "b", "p", "s", "t"), (None, "1", "u", "b", "p", "s", "t"),
+            (None, "2", "u", "b", "p", "s", "t")]
+    wh = warehouse.Warehouse(spark, scratch)
+    spark.createDataFrame(rows, columns).write.parquet(wh.path("dt_advert"))
+    found = audits.advert_versions(wh)
+    assert {r.id: (r.versions, r.differing) for r in found.collect()} == {
+        "A": (2, ["activedays", "title"]), "C": (2, []), None: (2, ["activedays"])}
+    # An Expand would copy every row for each column.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 KEYS = """
 import sys
 from pyspark.sql import SparkSession, functions as F
