@@ -69,6 +69,16 @@ def test_advert_versions_compare_only_repeated_ids(spark, scratch):
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_first_table_load_builds_the_fact_once(spark, scratch, monkeypatch):
+    _write(_postings(spark, 3), scratch)
+    loads, load_fact = [], warehouse.load_fact
+    monkeypatch.setattr(warehouse, "load_fact", lambda *a: loads.append(1) or load_fact(*a))
+    assert warehouse.load_fact_table(spark, scratch).count() == 3
+    assert len(loads) == 1
+    assert warehouse.load_fact_table(spark, scratch).count() == 3
+    assert len(loads) == 2
+
+
 KEYS = """
 import sys
 from pyspark.sql import SparkSession, functions as F
