@@ -21,8 +21,11 @@ from starmart.plans.people import SESSION_COLUMNS, application_sessions, applica
 from starmart.streaming.upsert import read_table, upsert
 
 
-def feed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None = 1) -> DataFrame:
-    """Stream of feed rows from Parquet files arriving under ``landing`` (declared schema)."""
+def feed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of feed rows from Parquet files arriving under ``landing`` (declared schema).
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
     reader = spark.readStream.schema(schema).format("parquet").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -32,7 +35,11 @@ def feed_stream(spark: SparkSession, landing: str, schema, files_per_batch: int
 def _start(stream: DataFrame, root: str, checkpoint: str, summary: Callable[[DataFrame], DataFrame],
            merge: Callable[[DataFrame], DataFrame], bucket_by: list[str], dedup: bool = True,
            available_now: bool = True) -> StreamingQuery:
-    """Keep ``summary`` of all deliveries so far in the table at ``root``."""
+    """Keep ``summary`` of all deliveries so far in the table at ``root``.
+
+    ``stream`` should have no other columns than ``summary`` and ``delivery_id``
+    need, as every batch reads, shuffles and hands over all of them.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(summary(batch), f"{checkpoint} {batch_id}", root, bucket_by, merge)
@@ -57,7 +64,7 @@ def _daily_sum(rows: DataFrame) -> DataFrame:
 
 def start_daily_applications(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
     """Count each delivery's applications on their application day, once per delivery."""
-    return _start(stream, root, checkpoint, _daily_counts, _daily_sum, ["day"], **kw)
+    return _start(stream.select("delivery_id", "applicants"), root, checkpoint, _daily_counts, _daily_sum, ["day"], **kw)
 
 
 def daily_applications(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +125,8 @@ def _late_sum(rows: DataFrame) -> DataFrame:
 
 def start_late_arrivals(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
     """Per UTC arrival day: deliveries, late ones (over a day after capture), largest lag."""
-    return _start(stream, root, checkpoint, _late_counts, _late_sum, ["arrival_day"], **kw)
+    times = stream.select("delivery_id", "ingested_at", "captured_at")
+    return _start(times, root, checkpoint, _late_counts, _late_sum, ["arrival_day"], **kw)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -140,3 +140,14 @@ def test_readers_before_any_batch(spark, scratch):
     assert sfeed.latest_status(spark, scratch).count() == 0
     assert sfeed.late_arrivals(spark, scratch).count() == 0
     assert sfeed.sessions(spark, scratch).count() == 0
+
+
+def test_a_batch_takes_all_deliveries_that_have_arrived(spark, scratch):
+    feed = _feed(spark, FEED)
+    landing = os.path.join(scratch, "landing")
+    feed.repartition(4, "delivery_id").write.parquet(landing)
+    query = sfeed.start_late_arrivals(sfeed.feed_stream(spark, landing, feed.schema), os.path.join(scratch, "sink"),
+                                      os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+    assert sum(r.deliveries for r in sfeed.late_arrivals(spark, os.path.join(scratch, "sink")).collect()) == 5
