@@ -6,6 +6,7 @@ Feed rows and names here are made up for the tests.
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.surrogate import assign_surrogate_keys, key_rows
@@ -267,6 +268,18 @@ def test_keys_when_copies_hold_a_third_of_the_rows(spark):
     assert again.exceptAll(kr.rows).count() == 0
 
 
+@pytest.mark.parametrize("copies", [0, 150_000])
+def test_rows_that_take_ranges_of_keys(spark, copies):
+    rows = spark.range(150_000).select("id", (F.col("id") % 4).alias("n"))
+    df = rows.unionByName(spark.range(copies).select(F.lit(-1).cast("bigint").alias("id"), F.lit(3).cast("bigint").alias("n")))
+    kr = key_rows(df, "k", buckets=4, size="n")
+    assert kr.copy_safe == bool(copies) and kr.count == 225_000 + 3 * copies
+    keys = kr.rows.where("n > 0").select(F.explode(F.sequence("k", (F.col("k") + F.col("n") - 1).cast("int"))).alias("k"))
+    stats = keys.agg(F.min("k"), F.max("k"), F.count("*"), F.count_distinct("k")).first()
+    assert tuple(stats) == (1, kr.count, kr.count, kr.count)
+    assert key_rows(df.repartition(5), "k", buckets=4, size="n").rows.exceptAll(kr.rows).count() == 0
+
+
 def test_change_runs_split_a_hot_key_over_partitions(spark):
     from starmart.operators.history import change_runs, type2_history
 

@@ -79,6 +79,24 @@ def test_first_table_load_builds_the_fact_once(spark, scratch, monkeypatch):
     assert len(loads) == 2
 
 
+def test_applications_stay_with_their_posting_until_they_have_keys(spark, scratch):
+    people = [(30, "1600000000", "F", None, ["sql", None, "r"]), None, (None, "n/a", None, "L", None), (0, None, "F", "L", [])]
+    # Two spellings share a checksum, and one advert has two versions.
+    rows = [(f"P{i}", company, "Cork", "IT", title, None, (30, None, advert, "1600000000", "Active"), people)
+            for i, (company, title, advert) in enumerate([("Acme", "t", "A0"), ("ACME", "t", "A1"), ("Acme", "u", "A1")])]
+    postings = spark.createDataFrame(rows, POSTING_SCHEMA)
+    wh = warehouse.Warehouse(spark, scratch)
+    warehouse.refresh(wh, postings)
+    stored = spark.read.parquet(wh.staging("ft_applicants"))
+    assert stored.groupBy("postingid").count().sort("postingid").collect() == [("P0", 1), ("P1", 2), ("P2", 2)]
+    fact = wh.table("ft_applicants")
+    want = model.fact_rows(model.stage_applications(postings), wh.table("dt_advert"), wh.table("dt_company"),
+                           wh.table("dt_date"))
+    got = fact.select(want.columns)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    assert sorted(r.applicantid for r in fact.collect()) == list(range(1, want.count() + 1))
+
+
 KEYS = """
 import sys
 from pyspark.sql import SparkSession, functions as F
