@@ -3,7 +3,9 @@
 import os
 import subprocess
 import sys
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,17 @@ def test_applications_stay_with_their_posting_until_they_have_keys(spark, scratc
     assert sorted(r.applicantid for r in fact.collect()) == list(range(1, want.count() + 1))
 
 
+def _codecs(folder):
+    files = [pq.ParquetFile(p).metadata for p in Path(folder).rglob("*.parquet")]
+    return {f.row_group(0).column(0).compression for f in files if f.num_row_groups}
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch):
+    wh = warehouse.Warehouse(spark, scratch)
+    warehouse.refresh(wh, _postings(spark, 3))
+    assert _codecs(scratch) == {"ZSTD"}
+
+
 KEYS = """
 import sys
 from pyspark.sql import SparkSession, functions as F
