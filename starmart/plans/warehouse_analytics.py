@@ -270,7 +270,8 @@ def export_partitioned_fact(wh: Warehouse, target: str) -> DataFrame:
                    F.coalesce("month", F.lit(0)).alias("month"))
     written = out.select("year", "month").distinct()
     (out.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("year", "month").parquet(target))
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("compression", "zstd")
+     .partitionBy("year", "month").parquet(target))
     back = wh.spark.read.parquet(target).join(F.broadcast(written), ["year", "month"], "left_semi")
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 

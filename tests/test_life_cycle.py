@@ -110,6 +110,13 @@ def test_stored_tables_are_compressed_with_zstd(spark, scratch):
     assert _codecs(scratch) == {"ZSTD"}
 
 
+def test_monthly_export_is_compressed_with_zstd(spark, scratch):
+    wh = warehouse.Warehouse(spark, f"{scratch}/tables")
+    warehouse.refresh(wh, _postings(spark, 3))
+    assert wa.export_partitioned_fact(wh, f"{scratch}/months").first().rows == 3
+    assert _codecs(f"{scratch}/months") == {"ZSTD"}
+
+
 KEYS = """
 import sys
 from pyspark.sql import SparkSession, functions as F
