@@ -111,3 +111,8 @@ def test_schema_profile_and_groups(spark):
     assert not any(f == "f5" for f, _, _ in rows)
     groups = {r.file_name: r.files_in_group for r in schema_groups(types, "file_name").collect()}
     assert groups == {"f1": 2, "f2": 2, "f3": 1, "f4": 1}
+
+
+def test_numbers_of_a_line_are_quoted_once(spark):
+    records = ingest_posting_lines(spark.createDataFrame([("f", 1, "{}")], "file_name string, line_number int, line string"))
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("$1$3$2$3") == 1
