@@ -22,7 +22,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import star_roots
@@ -160,11 +160,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prints = found.groupBy("fingerprint").agg(F.min("id").alias("first_id")).repartition(tasks, "fingerprint")
     roots = star_roots(fingerprint_links(prints.select("fingerprint"), max_bits))
-    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    # These tables have a row for each text or group. Spark would send them through the driver while they look small.
+    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.select("fingerprint", "root").join(groups, "root")
-    return found.join(members, "fingerprint").select("id", "text_hash", "fingerprint", "root", "component_id")
+    members = rooted.select("fingerprint", "root").join(groups.hint("merge"), "root")
+    return found.join(members.hint("merge"), "fingerprint").select(
+        "id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -173,13 +175,14 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
 
     The row with the smallest id stays; rows without an id give way to others.
     """
-    order = [F.col("id").isNull().alias("no_id"), F.col("id"), F.col("text_hash")]
+
+    def order(row_id: Column, text_hash: Column) -> Column:
+        return F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"), text_hash.alias("text_hash"))
+
     kept = near_duplicates(documents, id_column, text_column, shingle_words, max_bits).groupBy("root").agg(
-        F.min(F.struct(*order)).alias("kept")).select("kept.id", "kept.text_hash")
-    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("_id"),
-                            F.xxhash64(F.col(text_column)).alias("_hash"))
-    same = F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("text_hash"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]).select("row.*")
+        F.min(order(F.col("id"), F.col("text_hash"))).alias("key")).select("key")
+    rows = documents.select(F.struct("*").alias("row"), order(F.col(id_column), F.xxhash64(text_column)).alias("key"))
+    return rows.dropDuplicates(["key"]).join(kept.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,6 +57,13 @@ def test_corpus_stage_keeps_rows_at_anchors_from_the_driver(spark, monkeypatch):
     assert collected and "Broadcast" not in collected[0]
 
 
+def test_near_duplicates_are_joined_without_the_driver(spark):
+    docs = spark.createDataFrame([(i, prose(i % 40)) for i in range(80)], "doc_id bigint, text string")
+    for found, rows in ((simhash.near_duplicates(docs), 80), (stages.one_of_each_group(spark, docs, ""), 40)):
+        assert len(found.collect()) == rows
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     r = random.Random(3)
     texts = [None, "", "one word", "One  word"]
