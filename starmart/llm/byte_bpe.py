@@ -19,7 +19,7 @@ import base64
 import codecs
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -160,14 +160,12 @@ def read_ranks(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if rank}
 
 
-@lru_cache(maxsize=2)
 def compiled(ranks: bytes) -> Callable[[str | None], bytes]:
     """Encoder of whole texts for a rank file's content."""
     pieces, transducer = regex.compile(PIECES).findall, Transducer(read_ranks(ranks))
     return lambda text: b"".join(map(transducer.__getitem__, pieces(text or "")))
 
 
-@lru_cache(maxsize=2)
 def token_table(ranks: bytes) -> list[bytes]:
     known = read_ranks(ranks)
     table = [b""] * (max(known.values(), default=-1) + 1)
@@ -176,6 +174,24 @@ def token_table(ranks: bytes) -> list[bytes]:
     return table
 
 
+class Vocabulary:
+    """A rank file's content, with the tables made of it when first used.
+
+    Tasks get it as a broadcast and so keep the tables as long as that, not for the rest of their Python worker's life.
+    """
+
+    def __init__(self, ranks: bytes):
+        self.ranks = ranks
+
+    @cached_property
+    def encoder(self) -> Callable[[str | None], bytes]:
+        return compiled(self.ranks)
+
+    @cached_property
+    def table(self) -> list[bytes]:
+        return token_table(self.ranks)
+
+
 def decode_stream(ids: Iterable[int], table: list[bytes], chunk: int = 1 << 16) -> Iterator[str]:
     """Text of a stream of ids, in parts that never cut a character."""
     characters = codecs.getincrementaldecoder("utf-8")("replace")
@@ -202,11 +218,11 @@ def encode_documents(documents: DataFrame, ranks: bytes, text_column: str = "tex
     give back, worked out in the same pass. Null and empty texts have no tokens. Text that spells a special
     token is ordinary text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     @F.pandas_udf("ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, table = compiled(shared.value), token_table(shared.value)
+        encoder, table = shared.value.encoder, shared.value.table
         # Results leave in small parts, so a worker never holds those of a whole batch.
         for texts in batches:
             for shard in shards(texts):
@@ -220,11 +236,11 @@ def encode_documents(documents: DataFrame, ranks: bytes, text_column: str = "tex
 
 def decode_documents(encoded: DataFrame, ranks: bytes, ids_column: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of packed ids that were stored; null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = token_table(shared.value)
+        table = shared.value.table
         for packed in batches:
             yield packed.map(lambda ids: decoded_text(ids, table))
 

@@ -28,6 +28,8 @@ SMOOTHING = 0.1
 CANDIDATES = 6
 # Rounds of expectation-maximisation over these, and after each one that is dropped.
 ROUNDS, FURTHER_ROUNDS = 10, 4
+# Characters whose mixtures are sought at once: each of their runs takes a row of numbers for the candidates.
+MIXTURE_CHARS = 250_000
 UNKNOWN = "und"
 
 # Class of each UTF-8 byte: lower case for letters, one value for all that is no letter.
@@ -149,7 +151,7 @@ def identify(documents: DataFrame, names: list[str], logs: np.ndarray, text_colu
         names, logs = model.value
         for texts in batches:
             languages, shares = [], []
-            for shard in shards(texts):
+            for shard in shards(texts, MIXTURE_CHARS):
                 found = mixtures(shard, logs)[0] if len(names) else np.zeros((len(shard), 0))
                 for row in found:
                     order = np.argsort(-row, kind="stable")[:np.count_nonzero(row)]

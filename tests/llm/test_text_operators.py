@@ -1,11 +1,13 @@
 """Operators on single texts, against plain versions of what they compute."""
 
+import base64
 import collections
 import hashlib
 import math
 import random
 import re
 import time
+import weakref
 
 import numpy as np
 import pytest
@@ -123,6 +125,14 @@ def _statistics(text):
             len(repeated))
 
 
+def test_token_tables_are_freed_with_their_vocabulary():
+    vocabulary = byte_bpe.Vocabulary(b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)))
+    assert byte_bpe.decoded_text(vocabulary.encoder("a word"), vocabulary.table) == "a word"
+    encoder = weakref.ref(vocabulary.encoder)
+    del vocabulary
+    assert encoder() is None
+
+
 def test_quality_rules(spark):
     noise = " ".join(f"{w.upper()}!!###" for w in prose(3).split())
     texts = [*TEXTS, noise, "# | <b> $5 & 7% *", "w " * 30, *[f"the {prose(i)} of and" for i in range(20, 60)]]
