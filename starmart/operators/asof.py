As-of join moves applications and snapshots once

Symptom: advert_status_at_application shuffled 326 MB over 0.07 GB of input and took 808 CPU seconds a GB.
Evidence: the rows were sampled and sorted into ranges, stored, and then shuffled a second time to carry states forward.
Fix: rows go to the task of their key in one shuffle; only keys above a task's share are still split into ranges.
Effect: at 1 GB of input CPU 692 -> 456 s, shuffle 3.26 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 2903 -> 1694 s, shuffle 19.47 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.77 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 742 -> 472 s, shuffle 3.26 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -1,8 +1,8 @@
 """As-of join: each event with the last state of its key at that time.
 
-Events and states are put in one order and split into ranges, so a key with very many
-of both is spread over several tasks. In each range the last state is carried forward;
-one row per range carries it into the next.
+Events and states are put together once, by key, and the last state is carried forward in order
+of time. Only a key with more rows than a task should hold takes another way: its rows are split
+into ranges, and one row per range carries the last state into the next.
 """
 
 from __future__ import annotations
@@ -10,28 +10,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.history import HOT_KEY_FLOOR
 from starmart.workspace import shared_dir
 
+# Keys are first counted in groups, by hash: this many for each partition.
+GROUPS_A_PARTITION = 16
+
 
 def join_last_state(events: DataFrame, states: DataFrame, key: str, event_time: str, state_order: list[str],
-                    values: list[str], ranges: int | None = None) -> DataFrame:
+                    values: list[str], ranges: int | None = None, floor: int = HOT_KEY_FLOOR) -> DataFrame:
     """``events`` with the ``values`` of the last row of ``states`` with the same ``key`` at or before ``event_time``.
 
     States are ordered by ``state_order``, whose first column is their time; all its columns are in turn
     compared from the smallest on. Events without a key, a time or a state before it get nulls. States
-    without a key or time don't count.
+    without a key or time don't count. A key with more than one of ``ranges`` equal shares of the rows, and
+    more than ``floor``, is spread over several tasks.
+    """
+    n = ranges or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = states.where(F.col(key).isNotNull() & F.col(state_order[0]).isNotNull())
+    hot = _hot_keys(events.select(key).unionAll(known.select(key)), key, n, floor)
+    if not hot:
+        return _join_by_key(events, known, key, event_time, state_order, values)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    rest = _join_by_key(events.where(~is_hot), known.where(~is_hot), key, event_time, state_order, values)
+    return rest.unionAll(_join_by_range(events.where(is_hot), known.where(is_hot), key, event_time, state_order, values, n))
+
+
+def _hot_keys(keys: DataFrame, key: str, n: int, floor: int) -> list:
+    """Keys with more than an ``n``-th of the rows and more than ``floor``: fewer than ``n``.
+
+    Single keys are counted only in groups that are large enough to hold one.
     """
+    group = F.pmod(F.hash(key), F.lit(n * GROUPS_A_PARTITION))
+    present = keys.where(F.col(key).isNotNull())
+    sizes = present.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n")).collect()
+    most = max(floor, sum(s["n"] for s in sizes) / n)
+    large = [s["group"] for s in sizes if s["n"] > most]
+    if not large:
+        return []
+    found = present.where(group.isin(large)).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+    return [r[0] for r in found.collect()]
+
+
+def _join_by_key(events: DataFrame, known: DataFrame, key: str, event_time: str, state_order: list[str],
+                 values: list[str]) -> DataFrame:
+    """The join with all rows of a key in one task."""
+    time, *ties = state_order
+    # Events that can't have a state need no company, so they are spread by their content.
+    alone = F.when(F.col(key).isNull() | F.col(event_time).isNull(), F.xxhash64(*events.columns))
+    rows = events.withColumn("_alone", alone).unionByName(known.select(
+        key, F.col(time).alias(event_time), F.struct(F.lit(0).alias("tie"), *ties).alias("_tie"),
+        F.struct(*values).alias("_state")), allowMissingColumns=True)
+    # At one time states come first.
+    in_order = Window.partitionBy(key, "_alone").orderBy(event_time, F.col("_state").isNull(), "_tie").rowsBetween(
+        Window.unboundedPreceding, 0)
+    done = rows.withColumn("_last", F.last("_state", ignorenulls=True).over(in_order)).where(F.col("_state").isNull())
+    return done.select(*events.columns, *[F.col("_last")[v].alias(v) for v in values])
+
+
+def _join_by_range(events: DataFrame, known: DataFrame, key: str, event_time: str, state_order: list[str],
+                   values: list[str], n: int) -> DataFrame:
+    """The join with the rows of a key spread over ``n`` ranges."""
     spark = events.sparkSession
     shared_dir(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     time, *ties = state_order
     tie = F.struct(*ties) if ties else F.struct(F.lit(0).alias("tie"))
     found = F.struct(*values)
     at = events.select(F.col(key).alias("_key"), F.col(event_time).alias("_time"), F.struct(*events.columns).alias("_event"))
-    known = states.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
-        F.col(key).alias("_key"), F.col(time).alias("_time"), tie.alias("_tie"), found.alias("_state"))
+    past = known.select(F.col(key).alias("_key"), F.col(time).alias("_time"), tie.alias("_tie"), found.alias("_state"))
     # At one time states come first; equal events are put in any order, but always in the same one.
-    rows = known.unionByName(at, allowMissingColumns=True).withColumn("_is_event", F.col("_event").isNotNull()) \
+    rows = past.unionByName(at, allowMissingColumns=True).withColumn("_is_event", F.col("_event").isNotNull()) \
         .withColumn("_spread", F.xxhash64("_event"))
     order = ["_key", "_time", "_is_event", "_tie", "_spread"]
     placed = rows.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)

@@ -73,7 +73,9 @@ def status_at_application(postings: DataFrame, feed: DataFrame) -> DataFrame:
                               F.explode("applicants").alias("a")).where(F.col("a").isNotNull()).select(
         "posting_id", "advert_id", F.col("a.firstName").alias("first_name"), F.col("a.lastName").alias("last_name"),
         F.when(epoch_text_to_date(text).isNotNull(), F.timestamp_seconds(epoch_seconds(text))).alias("applied_at"))
-    states = snapshots(feed).select("advert_id", "captured_at", "delivery_id", F.col("adverts.status").alias("status"))
+    # Only these fields are moved when copies are dropped.
+    told = feed.select("captured_at", "delivery_id", F.struct("adverts.id", "adverts.status").alias("adverts"))
+    states = snapshots(told).select("advert_id", "captured_at", "delivery_id", F.col("adverts.status").alias("status"))
     return join_last_state(applied, states, "advert_id", "applied_at", SNAPSHOT_ORDER, ["delivery_id", "status"])
 
 
