@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START, epoch_seconds, epoch_text_to_date
 from starmart.functions.keys import NO_DATA
 from starmart.operators.checks import key_violations, orphan_count, union_all
-from starmart.operators.lookup import join_dimension
+from starmart.operators.lookup import join_dimension, maybe_broadcast
 from starmart.plans import model
 from starmart.plans.warehouse import Warehouse, current_warehouse
 from starmart.sources.tables import read_source
+from starmart.workspace import shared_dir
 
 KEYS_CHECKED = [("dt_company", "companyid"), ("dt_company", "firmidcrc32"), ("dt_advert", "advertid"),
                 ("dt_advert", "id"), ("dt_date", "dateid"), ("ft_applicants", "applicantid")]
@@ -51,11 +52,15 @@ _VERSION_COLUMNS = ["activedays", "applyurl", "benefits", "publicationdatetime",
 def advert_versions(wh: Warehouse) -> DataFrame:
     """Advert ids on several rows and the columns (sorted) whose values differ.
 
-    The ids are counted first, so only rows of repeated ones are compared.
+    The ids are counted first, so only rows of repeated ones are compared. Spark's own estimate takes
+    every id for repeated and would move all rows of a large dimension to find them, so the repeated
+    ones are stored and their real number decides.
     """
+    shared_dir(wh.spark)
     a = wh.table("dt_advert")
-    repeated = a.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
-    rows = a.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    repeated = a.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("versions")).where(
+        F.col("versions") > 1).select("_id").checkpoint()
+    rows = a.join(maybe_broadcast(repeated, repeated.count()), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
     # A null counts as a value of its own.
     differs = [(F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in _VERSION_COLUMNS]
     names = F.array(*[F.when(d, F.lit(c)) for c, d in zip(_VERSION_COLUMNS, differs, strict=True)])

@@ -71,6 +71,22 @@ def test_advert_versions_compare_only_repeated_ids(spark, scratch):
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_few_repeated_adverts_move_no_other_rows(spark, scratch):
+    wh = warehouse.Warehouse(spark, scratch)
+    spark.range(1000).selectExpr("concat('A', least(id, 997)) AS id", *[f"'x' AS {c}" for c in audits._VERSION_COLUMNS]) \
+        .write.parquet(wh.path("dt_advert"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands for a dimension that Spark estimates as too large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = audits.advert_versions(wh)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("A997", 3, [])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_first_table_load_builds_the_fact_once(spark, scratch, monkeypatch):
     _write(_postings(spark, 3), scratch)
     loads, load_fact = [], warehouse.load_fact
